@@ -4,12 +4,14 @@ discovery and the per-run summary and history."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators import discovery, extract, fetchlog, frontier, normalize, quality
 from jobloom.plans.common import DEFAULT_AS_OF, DEFAULT_MAX_PAGES, Data, raw_jobs
+from jobloom.session import materialize
 from jobloom.sources import tables as T
 
 RUN_KEY = ["source_code", "run_id"]
@@ -21,66 +23,72 @@ class Run:
     Each property builds a lazy plan; nothing is computed until an action.
     """
 
-    def __init__(self, data: Data, max_pages: int = DEFAULT_MAX_PAGES, as_of: dt.date = DEFAULT_AS_OF):
+    def __init__(self, data: Data, max_pages: int = DEFAULT_MAX_PAGES, as_of: dt.date = DEFAULT_AS_OF,
+                 keep: bool = False):
         self.data = data
         self.max_pages = max_pages
         self.as_of = as_of
+        self.keep = keep
 
-    @property
+    def _kept(self, df: DataFrame) -> DataFrame:
+        """Materialize a stage shared by several later stages (when ``keep``)."""
+        return materialize(df) if self.keep else df
+
+    @cached_property
     def sites(self) -> DataFrame:
         return self.data.sites
 
-    @property
+    @cached_property
     def links(self) -> DataFrame:
         return extract.listing_links(self.data.pages("listing"), self.sites)
 
-    @property
+    @cached_property
     def known(self) -> DataFrame:
         return frontier.known_ids(self.data.table(T.JOBS), self.sites)
 
-    @property
+    @cached_property
     def flagged(self) -> DataFrame:
         job_links = self.links.where(F.col("link_type") == "job")
-        return frontier.mark_known(job_links, self.known)
+        return self._kept(frontier.mark_known(job_links, self.known))
 
-    @property
+    @cached_property
     def sites_with_jobs(self) -> DataFrame:
         return self.known.select("source_code").distinct()
 
-    @property
+    @cached_property
     def cutoff(self) -> DataFrame:
-        return frontier.incremental_cutoff(self.data.pages("listing"), self.flagged, self.sites,
-                                           self.sites_with_jobs, self.max_pages)
+        return self._kept(frontier.incremental_cutoff(self.data.pages("listing"), self.flagged, self.sites,
+                                                      self.sites_with_jobs, self.max_pages))
 
-    @property
+    @cached_property
     def frontier(self) -> DataFrame:
-        return frontier.dedupe_frontier(self.flagged, self.cutoff, self.sites)
+        return self._kept(frontier.dedupe_frontier(self.flagged, self.cutoff, self.sites))
 
-    @property
+    @cached_property
     def url_summary(self) -> DataFrame:
-        return fetchlog.fetch_summary(self.data.table(T.FETCHES))
+        return self._kept(fetchlog.fetch_summary(self.data.table(T.FETCHES)))
 
-    @property
+    @cached_property
     def attached(self) -> DataFrame:
         return frontier.attach_pages(self.frontier, self.data.pages("job"), self.url_summary)
 
-    @property
+    @cached_property
     def raw_jobs(self) -> DataFrame:
-        return raw_jobs(self.data)
+        return self._kept(raw_jobs(self.data))
 
-    @property
+    @cached_property
     def summaries(self) -> DataFrame:
         return extract.job_summaries(self.data.pages("company"), self.sites)
 
-    @property
+    @cached_property
     def extra(self) -> DataFrame:
-        return discovery.discover_extra_jobs(self.summaries, self.raw_jobs)
+        return self._kept(discovery.discover_extra_jobs(self.summaries, self.raw_jobs))
 
-    @property
+    @cached_property
     def extra_records(self) -> DataFrame:
-        return discovery.prefer_detail(self.extra, self.raw_jobs)
+        return self._kept(discovery.prefer_detail(self.extra, self.raw_jobs))
 
-    @property
+    @cached_property
     def worklist(self) -> DataFrame:
         return discovery.run_worklist(self.frontier, self.extra)
 
@@ -139,8 +147,8 @@ class Run:
             status.alias("status"))
 
 
-def _run(spark: SparkSession, root: str) -> Run:
-    return Run(Data(spark, root))
+def _run(spark: SparkSession, root: str, keep: bool = False) -> Run:
+    return Run(Data(spark, root), keep=keep)
 
 
 def listing_seeds(spark: SparkSession, root: str, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
@@ -207,7 +215,7 @@ def run_worklist(spark: SparkSession, root: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per run: pages, jobs found, created, updated, errors, retries and status."""
-    return _run(spark, root).summary()
+    return _run(spark, root, keep=True).summary()
 
 
 def classify_fetches(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +249,7 @@ def run_history_rows(run: Run) -> DataFrame:
 
 def record_runs(spark: SparkSession, root: str) -> DataFrame:
     """Run history after appending (or updating) one row per archived run."""
-    run = _run(spark, root)
+    run = _run(spark, root, keep=True)
     new = run_history_rows(run).select(
         "run_id", "status", "jobs_found", "jobs_created", "jobs_updated",
         F.col("jobs_error").alias("error_count"), "started_at", "finished_at")
@@ -258,7 +266,7 @@ def append_run_events(spark: SparkSession, root: str) -> DataFrame:
     Events are keyed by (site, run, message), so appending a run twice keeps
     one copy of each event.
     """
-    summary = _run(spark, root).summary()
+    summary = _run(spark, root, keep=True).summary()
     started = summary.select(
         *RUN_KEY, F.lit("run_started").alias("message"), F.lit("INFO").alias("level"),
         F.to_json(F.struct("source_code", "run_id")).alias("context"))
