@@ -277,3 +277,59 @@ def append_run_events(spark: SparkSession, root: str) -> DataFrame:
     events = started.unionByName(finished).withColumn("component", F.lit("ingest"))
     return events.dropDuplicates([*RUN_KEY, "message"]).select(
         *RUN_KEY, "message", "level", "component", "context")
+
+
+# --- DuckDB statements of the expected results (used by the tests) -------------------
+
+_OUTCOME_SQL = """CASE WHEN failure IN ('timeout', 'network', 'no_response') OR http_status >= 500 THEN 'transient'
+            WHEN http_status = 429 THEN 'rate_limited'
+            WHEN http_status BETWEEN 400 AND 499 THEN 'permanent'
+            WHEN http_status < 400 THEN 'success'
+            ELSE 'transient' END"""
+
+CLASSIFY_FETCHES_SQL = f"""
+SELECT source_code, run_id, url, attempt, http_status, failure, outcome,
+       outcome IN ('transient', 'rate_limited') AS retryable
+FROM (SELECT *, {_OUTCOME_SQL} AS outcome FROM fetch_attempts) t
+"""
+
+_LAST_ATTEMPT_SQL = f"""
+WITH rows AS (SELECT DISTINCT * FROM fetch_attempts),
+classified AS (SELECT *, {_OUTCOME_SQL} AS outcome FROM rows),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_code, run_id, url
+                               ORDER BY attempt DESC, attempted_at DESC, outcome DESC) AS rn,
+         count(DISTINCT attempt) OVER (PARTITION BY source_code, run_id, url) AS n_attempts
+  FROM classified)
+"""
+
+FETCH_SUMMARY_SQL = _LAST_ATTEMPT_SQL + """
+SELECT source_code, run_id, url, CAST(n_attempts AS INTEGER) AS attempts,
+       CAST(n_attempts - 1 AS INTEGER) AS retries, outcome AS final_outcome, outcome = 'success' AS loaded,
+       CAST(sum(n_attempts - 1) OVER (PARTITION BY source_code, run_id) AS BIGINT) AS run_retries
+FROM ranked WHERE rn = 1
+"""
+
+FETCH_HEALTH_SQL = _LAST_ATTEMPT_SQL + """
+SELECT source_code, run_id, count(*) AS urls,
+       count(*) FILTER (WHERE outcome = 'success') AS loaded,
+       count(*) FILTER (WHERE outcome = 'permanent') AS permanent,
+       count(*) FILTER (WHERE outcome IN ('transient', 'rate_limited')) AS exhausted,
+       CAST(sum(n_attempts - 1) AS BIGINT) AS retries
+FROM ranked WHERE rn = 1 GROUP BY source_code, run_id
+"""
+
+RETRY_QUEUE_SQL = _LAST_ATTEMPT_SQL + """
+, queued AS (
+  SELECT *, CAST(CASE WHEN outcome = 'rate_limited' THEN least(20 * pow(2, attempt - 1), 120)
+                      ELSE least(5 * pow(2, attempt - 1), 60) END AS INTEGER) AS wait_seconds
+  FROM ranked WHERE rn = 1 AND outcome IN ('transient', 'rate_limited') AND attempt <= 3)
+SELECT source_code, run_id, url, attempt, outcome, wait_seconds,
+       attempted_at + to_seconds(wait_seconds) AS due_at
+FROM queued
+"""
+
+KNOWN_JOB_IDS_SQL = """
+SELECT DISTINCT s.code AS source_code, j.website_job_id
+FROM job_posts j JOIN job_sites s ON j.source_id = s.id
+"""

@@ -214,3 +214,125 @@ def publish_tables(spark: SparkSession, root: str, run_id: str = DEFAULT_PUBLISH
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- DuckDB statements of the expected results (used by the tests) -------------------
+
+SOURCE_SCAN_SQL = """
+SELECT j.id, j.website_job_id, j.source_url, j.title, j.company_id, j.status, j.published_at, j.salary_min,
+       j.salary_max, j.updated_at
+FROM job_posts j JOIN job_sites s ON j.source_id = s.id
+WHERE s.code = 'karyab'
+"""
+
+JOB_EXPORT_VIEW_SQL = """
+WITH sk AS (
+  SELECT l.job_id, list_sort(list(t.name)) AS skills
+  FROM job_skill_links l JOIN skill_terms t ON l.skill_id = t.id
+  GROUP BY l.job_id)
+SELECT j.id, s.code AS source, j.website_job_id, j.title, e.name AS company_name, c.name AS category_name,
+       sc.name AS sub_category_name, w.code AS employment_type, p.province, p.city, j.salary_min, j.salary_max,
+       j.status, sk.skills, j.scraped_at, j.updated_at
+FROM job_posts j
+JOIN job_sites s ON j.source_id = s.id
+LEFT JOIN employers e ON j.company_id = e.id
+LEFT JOIN job_categories c ON j.category_id = c.id
+LEFT JOIN job_categories sc ON j.sub_category_id = sc.id
+LEFT JOIN work_types w ON j.employment_type_id = w.id
+LEFT JOIN places p ON j.location_id = p.id
+LEFT JOIN sk ON sk.job_id = j.id
+WHERE s.code = 'karyab'
+"""
+
+COMPANY_EXPORT_VIEW_SQL = """
+SELECT e.id, s.code AS source, e.website_company_id, e.name, e.industry, e.company_size, e.founded_year, e.website,
+       p.province, p.city, e.benefits, e.scraped_at
+FROM employers e
+JOIN job_sites s ON e.source_id = s.id
+LEFT JOIN places p ON e.location_id = p.id
+WHERE s.code = 'karyab'
+"""
+
+RECENT_FIRST_SQL = """
+SELECT row_number() OVER (ORDER BY j.scraped_at DESC, j.id ASC) AS rank, j.id, j.scraped_at
+FROM job_posts j JOIN job_sites s ON j.source_id = s.id
+WHERE s.code = 'karyab'
+"""
+
+LIST_PAGE_SQL = """
+SELECT position, id, website_job_id
+FROM (SELECT row_number() OVER (ORDER BY id) AS position, id, website_job_id FROM job_posts) t
+WHERE position BETWEEN 201 AND 300
+"""
+
+UNRESOLVED_ERRORS_SQL = """
+SELECT rank, id, stage, error_type, created_at
+FROM (SELECT row_number() OVER (ORDER BY created_at DESC, id ASC) AS rank, id, stage, error_type, created_at
+      FROM error_log WHERE NOT resolved) t
+WHERE rank <= 100
+"""
+
+LAST_SUCCESSFUL_RUN_SQL = """
+SELECT source_id, id AS run_id, finished_at, jobs_found
+FROM (SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY finished_at DESC, id DESC) AS rn
+      FROM run_history WHERE status = 'SUCCESS' AND finished_at IS NOT NULL) t
+WHERE rn = 1
+"""
+
+EXPORT_MANIFEST_SQL = """
+SELECT s.code AS source, TIMESTAMP '2027-01-01 00:00:00' AS exported_at,
+       (SELECT count(*) FROM job_posts j WHERE j.source_id = s.id) AS job_count,
+       (SELECT count(*) FROM employers e WHERE e.source_id = s.id) AS company_count
+FROM job_sites s
+"""
+
+RESOLVE_ERRORS_SQL = """
+SELECT id, stage, CASE WHEN stage = 'CRAWL' THEN true ELSE resolved END AS resolved
+FROM error_log
+"""
+
+DELETE_ENTITIES_SQL = """
+WITH gone AS (SELECT id FROM employers WHERE website_company_id = '1000')
+SELECT j.id AS job_id,
+       CASE WHEN j.company_id IN (SELECT id FROM gone) THEN NULL ELSE j.company_id END AS company_id,
+       (SELECT count(*) FROM gone) AS deleted_companies
+FROM job_posts j
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+WITH v AS (
+  SELECT 'job_posts' AS table_name, id AS row_id, 'length' AS rule, 'title' AS column_name FROM job_posts WHERE length(title) > 300
+  UNION ALL SELECT 'job_posts', id, 'length', 'source_url' FROM job_posts WHERE length(source_url) > 1000
+  UNION ALL SELECT 'job_posts', id, 'length', 'website_job_id' FROM job_posts WHERE length(website_job_id) > 150
+  UNION ALL SELECT 'employers', id, 'length', 'name' FROM employers WHERE length(name) > 255
+  UNION ALL SELECT 'employers', id, 'length', 'source_url' FROM employers WHERE length(source_url) > 1000
+  UNION ALL SELECT 'job_posts', id, 'enum', 'status' FROM job_posts
+            WHERE status NOT IN ('ACTIVE', 'EXPIRED', 'FILLED', 'UNKNOWN')
+  UNION ALL SELECT 'job_posts', id, 'enum', 'work_mode' FROM job_posts
+            WHERE work_mode NOT IN ('ON_SITE', 'REMOTE', 'HYBRID', 'UNKNOWN')
+  UNION ALL SELECT 'employers', id, 'enum', 'company_size' FROM employers
+            WHERE company_size NOT IN ('SIZE_1_10', 'SIZE_11_50', 'SIZE_51_200', 'SIZE_201_500', 'SIZE_500_PLUS', 'UNKNOWN')
+  UNION ALL SELECT 'job_posts', id, 'unique', 'website_job_id' FROM job_posts j
+            WHERE (SELECT count(*) FROM job_posts k WHERE k.source_id = j.source_id AND k.website_job_id = j.website_job_id) > 1
+  UNION ALL SELECT 'job_skill_links', id, 'unique', 'skill_id' FROM job_skill_links l
+            WHERE (SELECT count(*) FROM job_skill_links m WHERE m.job_id = l.job_id AND m.skill_id = l.skill_id) > 1
+  UNION ALL SELECT 'job_posts', id, 'orphan', 'source_id' FROM job_posts
+            WHERE source_id IS NOT NULL AND source_id NOT IN (SELECT id FROM job_sites)
+  UNION ALL SELECT 'job_posts', id, 'orphan', 'company_id' FROM job_posts
+            WHERE company_id IS NOT NULL AND company_id NOT IN (SELECT id FROM employers)
+  UNION ALL SELECT 'job_posts', id, 'orphan', 'category_id' FROM job_posts
+            WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT id FROM job_categories)
+  UNION ALL SELECT 'job_posts', id, 'orphan', 'employment_type_id' FROM job_posts
+            WHERE employment_type_id IS NOT NULL AND employment_type_id NOT IN (SELECT id FROM work_types)
+  UNION ALL SELECT 'job_posts', id, 'orphan', 'location_id' FROM job_posts
+            WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT id FROM places)
+  UNION ALL SELECT 'employers', id, 'orphan', 'source_id' FROM employers
+            WHERE source_id IS NOT NULL AND source_id NOT IN (SELECT id FROM job_sites)
+  UNION ALL SELECT 'employers', id, 'orphan', 'location_id' FROM employers
+            WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT id FROM places)
+  UNION ALL SELECT 'job_skill_links', id, 'orphan', 'job_id' FROM job_skill_links
+            WHERE job_id IS NOT NULL AND job_id NOT IN (SELECT id FROM job_posts)
+  UNION ALL SELECT 'job_skill_links', id, 'orphan', 'skill_id' FROM job_skill_links
+            WHERE skill_id IS NOT NULL AND skill_id NOT IN (SELECT id FROM skill_terms))
+SELECT DISTINCT * FROM v
+"""
