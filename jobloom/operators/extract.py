@@ -7,6 +7,10 @@ ordered ``map<string,string>`` (document order is kept), pick the first
 entry whose key contains a substring and parse that payload with an
 explicit schema.  Everything runs as built-in expressions per row; no
 Python runs per page.
+
+The jobs take raw captures (the archive may hold several per page).  Each
+capture is parsed where it was read; then the latest capture of each page
+is kept (``latest_capture``), so only parsed fields are shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from jobloom.functions.vocab import (
     ON_SITE_TEXT,
     REMOTE_TEXT,
 )
+from jobloom.sources.archive import html_digest, latest_capture
 
 STATE_OPEN = '<script id="ng-state" type="application/json">'
 STATE_CLOSE = "</script>"
@@ -143,24 +148,42 @@ def with_payload(pages: DataFrame, key_substring: Column | str) -> DataFrame:
     return out
 
 
-def page_payloads(current: DataFrame) -> DataFrame:
-    """Payload of each job and company page, or why it is missing."""
-    pages = current.where(F.col("kind").isin("job", "company"))
+def _parsed_captures(captures: DataFrame, kinds: tuple[str, ...], key_substring: Column | str) -> DataFrame:
+    """Per capture of the given page kinds: its payload (or error) and the
+    fields that rank captures; the HTML is dropped."""
+    pages = captures.where(F.col("kind").isin(*kinds)).withColumn("html_digest", html_digest())
+    return with_payload(pages, key_substring).drop("html")
+
+
+def page_payloads(captures: DataFrame) -> DataFrame:
+    """Payload of each current job and company page, or why it is missing."""
     sub = F.when(F.col("kind") == "job", F.lit(JOB_DETAIL_KEY)).otherwise(F.lit(COMPANY_DETAIL_KEY))
-    return with_payload(pages, sub)
+    parsed = _parsed_captures(captures, ("job", "company"), sub).select(
+        "source_code", "run_id", "url", "kind", "payload_key", "payload", "error",
+        "fetched_at", "landed_at", "html_digest")
+    return latest_capture(parsed).drop("html_digest")
 
 
 # --- jobs ---------------------------------------------------------------------
 
-def raw_jobs(current: DataFrame, sites: DataFrame) -> DataFrame:
-    """One raw job per job page with a job-detail payload.
+def raw_jobs(captures: DataFrame, sites: DataFrame) -> DataFrame:
+    """One raw job per current job page with a job-detail payload.
 
     ``sites`` supplies ``base_url`` by ``source_code`` (pages of unknown
     sites keep a NULL base URL).  Lineage columns ``fetched_at`` and
     ``landed_at`` are kept for later "latest record" choices.
     """
-    pages = with_payload(current.where(F.col("kind") == "job"), JOB_DETAIL_KEY).where(F.col("error").isNull())
-    pages = pages.drop("html")
+    records = latest_capture(job_records(captures, sites))
+    return records.where(F.col("error").isNull()).drop("error", "html_digest")
+
+
+def job_records(captures: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per capture of a job page: the raw job fields and ``error`` (the
+    payload problem, NULL when the job-detail payload was found).
+
+    Row-wise only, so it also runs on a stream of captures.
+    """
+    pages = _parsed_captures(captures, ("job",), JOB_DETAIL_KEY)
     p = F.col("_p")
     link = p.getField("company").getField("companyLink")
     company = p.getField("company")
@@ -204,7 +227,7 @@ def raw_jobs(current: DataFrame, sites: DataFrame) -> DataFrame:
         F.when(F.size(languages) > 0, languages).alias("raw_languages"),
         p.getField("expireTime").getField("date").alias("raw_expires_at"),
         F.lit("detail").alias("record_source"),
-        "fetched_at", "landed_at",
+        "fetched_at", "landed_at", "html_digest", "error",
     )
 
 
@@ -227,13 +250,15 @@ def with_base_url(df: DataFrame, sites: DataFrame) -> DataFrame:
 
 # --- companies ----------------------------------------------------------------
 
-def raw_companies(current: DataFrame) -> DataFrame:
-    """One raw company profile per company page with a company-detail payload."""
-    pages = with_payload(current.where(F.col("kind") == "company"), COMPANY_DETAIL_KEY).where(F.col("error").isNull())
+def raw_companies(captures: DataFrame) -> DataFrame:
+    """One raw company profile per current company page with a
+    company-detail payload."""
+    pages = _parsed_captures(captures, ("company",), COMPANY_DETAIL_KEY)
+    pages = latest_capture(pages).where(F.col("error").isNull())
     p = F.col("_p")
     ref = p.getField("company")
     ref_label = F.when(ref.isNotNull(), label(ref))
-    df = pages.drop("html").withColumn("_p", F.from_json("payload", COMPANY_DETAIL_SCHEMA, _STRICT_JSON))
+    df = pages.withColumn("_p", F.from_json("payload", COMPANY_DETAIL_SCHEMA, _STRICT_JSON))
     return df.select(
         "source_code", "run_id", "url",
         ref.getField("id").alias("website_company_id"),
@@ -258,17 +283,18 @@ RAW_COMPANY_COLUMNS = (
 
 # --- summaries on company pages --------------------------------------------------
 
-def job_summaries(current: DataFrame, sites: DataFrame) -> DataFrame:
-    """Partial job records listed on company pages, one per item with an id.
+def job_summaries(captures: DataFrame, sites: DataFrame) -> DataFrame:
+    """Partial job records listed on current company pages, one per item
+    with an id.
 
     ``pos`` is the item's 0-based index in the payload array.  A page without
     the list, or whose list is not a JSON array, gives no rows.
     """
-    pages = with_payload(current.where(F.col("kind") == "company"), COMPANY_JOBS_KEY).where(
-        F.col("error").isNull() & F.ltrim(F.col("payload")).startswith("[")
-    )
+    pages = latest_capture(_parsed_captures(captures, ("company",), COMPANY_JOBS_KEY).select(
+        "source_code", "run_id", "url", "payload", "error", "fetched_at", "landed_at", "html_digest"))
+    pages = pages.where(F.col("error").isNull() & F.ltrim(F.col("payload")).startswith("["))
     items = F.from_json("payload", COMPANY_JOBS_SCHEMA, _STRICT_JSON)
-    df = with_base_url(pages.drop("html"), sites).select(
+    df = with_base_url(pages, sites).select(
         "source_code", "run_id", "url", "base_url", "fetched_at", "landed_at",
         F.posexplode(items).alias("pos", "_j"),
     ).where(F.col("_j").isNotNull() & F.col("_j.id").isNotNull())
@@ -321,7 +347,7 @@ def _attr(tag: Column, name: str) -> Column:
     return F.when(found, value)
 
 
-def listing_links(current: DataFrame, sites: DataFrame, job_card_class: str = "desktop-job-card",
+def listing_links(captures: DataFrame, sites: DataFrame, job_card_class: str = "desktop-job-card",
                   company_prefix: str = "/companies/") -> DataFrame:
     """Ordered job and company links of listing pages.
 
@@ -331,12 +357,14 @@ def listing_links(current: DataFrame, sites: DataFrame, job_card_class: str = "d
     link is an href starting with ``company_prefix``.  Hrefs are
     entity-decoded, resolved against the site's base URL and stripped of
     query and fragment; the first occurrence of each URL per page and type
-    is kept, ``link_pos`` counting kept links from 0.
+    is kept, ``link_pos`` counting kept links from 0.  Only the latest
+    capture of each listing page counts.
     """
-    pages = current.where(F.col("kind") == "listing")
+    pages = captures.where(F.col("kind") == "listing")
     clean = F.regexp_replace(F.regexp_replace(F.col("html"), _COMMENT, ""), _SCRIPT, "")
     df = with_base_url(pages, sites).select(
-        "source_code", "run_id", F.col("url").alias("page_url"), "keyword", "page_no", "base_url",
+        "source_code", "run_id", "url", "keyword", "page_no", "base_url", "fetched_at", "landed_at",
+        html_digest().alias("html_digest"),
         F.regexp_extract_all(clean, F.lit(_ANCHOR), 0).alias("_tags"),
     )
     token = rf"(?i)(^|\s){job_card_class}(\s|$)"
@@ -352,6 +380,7 @@ def listing_links(current: DataFrame, sites: DataFrame, job_card_class: str = "d
         )
 
     df = df.withColumn("_anchors", F.transform("_tags", anchor)).drop("_tags")
+    df = latest_capture(df).withColumnRenamed("url", "page_url")
     jobs = F.array_distinct(F.filter(F.transform("_anchors", lambda a: a.getField("job")), lambda x: x.isNotNull()))
     companies = F.array_distinct(
         F.filter(F.transform("_anchors", lambda a: a.getField("company")), lambda x: x.isNotNull()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobloom.operators import extract, normalize, quality
 from jobloom.session import apply_required_conf
 from jobloom.sources import tables as T
-from jobloom.sources.archive import current_pages
+from jobloom.sources.archive import current_pages, page_index
 
 # Reference date for validation ("now" of a reproducible run).
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
@@ -37,12 +37,23 @@ class Data:
         return self.table(T.SITES)
 
     def pages(self, *kinds: str) -> DataFrame:
-        """Current pages (latest capture per site, run and URL) of the given kinds."""
+        """Current pages (latest capture per site, run and URL) of the given
+        kinds, HTML included."""
         return current_pages(self.table(T.PAGES), kinds or None)
 
+    def captures(self, *kinds: str) -> DataFrame:
+        """Every capture of the given page kinds (extraction keeps the
+        latest one per page after parsing)."""
+        pages = self.table(T.PAGES)
+        return pages.where(F.col("kind").isin(*kinds)) if kinds else pages
+
+    def page_index(self, *kinds: str) -> DataFrame:
+        """Current pages of the given kinds without their HTML."""
+        return page_index(self.table(T.PAGES), kinds or None)
+
 
 def raw_jobs(data: Data) -> DataFrame:
-    return extract.raw_jobs(data.pages("job"), data.sites)
+    return extract.raw_jobs(data.captures("job"), data.sites)
 
 
 def norm_jobs(data: Data) -> DataFrame:
@@ -60,7 +71,7 @@ def valid_jobs(data: Data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 
 
 def raw_companies(data: Data) -> DataFrame:
-    return extract.raw_companies(data.pages("company"))
+    return extract.raw_companies(data.captures("company"))
 
 
 def validated_companies(data: Data) -> DataFrame:

@@ -40,7 +40,7 @@ class Run:
 
     @cached_property
     def links(self) -> DataFrame:
-        return extract.listing_links(self.data.pages("listing"), self.sites)
+        return extract.listing_links(self.data.captures("listing"), self.sites)
 
     @cached_property
     def known(self) -> DataFrame:
@@ -57,7 +57,7 @@ class Run:
 
     @cached_property
     def cutoff(self) -> DataFrame:
-        return self._kept(frontier.incremental_cutoff(self.data.pages("listing"), self.flagged, self.sites,
+        return self._kept(frontier.incremental_cutoff(self.data.page_index("listing"), self.flagged, self.sites,
                                                       self.sites_with_jobs, self.max_pages))
 
     @cached_property
@@ -70,7 +70,7 @@ class Run:
 
     @cached_property
     def attached(self) -> DataFrame:
-        return frontier.attach_pages(self.frontier, self.data.pages("job"), self.url_summary)
+        return frontier.attach_pages(self.frontier, self.data.page_index("job"), self.url_summary)
 
     @cached_property
     def raw_jobs(self) -> DataFrame:
@@ -78,7 +78,7 @@ class Run:
 
     @cached_property
     def summaries(self) -> DataFrame:
-        return extract.job_summaries(self.data.pages("company"), self.sites)
+        return extract.job_summaries(self.data.captures("company"), self.sites)
 
     @cached_property
     def extra(self) -> DataFrame:

@@ -62,7 +62,7 @@ class Batch:
     def profiles(self) -> DataFrame:
         """Normalized, validated company pages referenced by a batch record."""
         runs = self.records.select(*RUN_KEY).distinct()
-        pages = self.data.pages("company").join(runs, RUN_KEY, "left_semi")
+        pages = self.data.captures("company").join(runs, RUN_KEY, "left_semi")
         checked = quality.validate_companies(normalize.normalize_companies(extract.raw_companies(pages)))
         wanted = self.records.select(*RUN_KEY, F.col("raw_company_url").alias("url")).distinct()
         return materialize(checked.join(wanted, [*RUN_KEY, "url"], "left_semi"))
