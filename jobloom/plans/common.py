@@ -45,7 +45,7 @@ class Data:
         """Every capture of the given page kinds (extraction keeps the
         latest one per page after parsing)."""
         pages = self.table(T.PAGES)
-        return pages.where(F.col("kind").isin(*kinds)) if kinds else pages
+        return T.spread(pages.where(F.col("kind").isin(*kinds)) if kinds else pages)
 
     def page_index(self, *kinds: str) -> DataFrame:
         """Current pages of the given kinds without their HTML."""

@@ -11,7 +11,6 @@ replays every archived run in start order.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from jobloom.operators import extract, merge, normalize, quality
 from jobloom.operators.merge import latest_records
 from jobloom.plans.common import DEFAULT_AS_OF, Data, norm_jobs, valid_jobs
 from jobloom.plans.crawl import RUN_KEY, Run
-from jobloom.session import checkpoint_dir, materialize
+from jobloom.session import materialize, scratch_path
 from jobloom.sources import tables as T
 
 # Timestamp stamped on rows a reproducible run writes.
@@ -34,15 +33,23 @@ class Batch:
     job records of known sites) to the tables of ``data``."""
 
     def __init__(self, data: Data, records: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                 tables: dict[str, DataFrame] | None = None):
+                 tables: dict[str, DataFrame] | None = None, run_starts: DataFrame | None = None):
         self.data = data
         self._input = records
         self.run_ts = run_ts
         self.tables = tables or {}
+        self.run_starts = run_starts
+
+    def in_replay_order(self, df: DataFrame) -> DataFrame:
+        """Attach ``run_started_at`` when runs are replayed in start order,
+        so a later-starting run's record is the one applied last."""
+        if self.run_starts is None:
+            return df
+        return df.join(self.run_starts.select(*RUN_KEY, "run_started_at"), RUN_KEY, "left")
 
     @cached_property
     def records(self) -> DataFrame:
-        return materialize(self._input)
+        return materialize(self.in_replay_order(self._input))
 
     def stored(self, name: str) -> DataFrame:
         return self.tables[name] if name in self.tables else self.data.table(name)
@@ -65,7 +72,7 @@ class Batch:
         pages = self.data.captures("company").join(runs, RUN_KEY, "left_semi")
         checked = quality.validate_companies(normalize.normalize_companies(extract.raw_companies(pages)))
         wanted = self.records.select(*RUN_KEY, F.col("raw_company_url").alias("url")).distinct()
-        return materialize(checked.join(wanted, [*RUN_KEY, "url"], "left_semi"))
+        return materialize(self.in_replay_order(checked.join(wanted, [*RUN_KEY, "url"], "left_semi")))
 
     @cached_property
     def good_profiles(self) -> DataFrame:
@@ -266,7 +273,7 @@ def upsert_jobs(spark: SparkSession, root: str, out_root: str | None = None) ->
     merged table is written and read back."""
     b = _batch(spark, root)
     merged = b.jobs
-    path = f"{out_root or checkpoint_dir(spark)}/merged/{_token()}/{T.JOBS}"
+    path = f"{out_root or scratch_path(spark, 'merged')}/{T.JOBS}"
     merged.write.mode("errorifexists").parquet(path)
     back = spark.read.parquet(path)
     codes = F.broadcast(b.sites.select(F.col("id").alias("source_id"), F.col("code").alias("source_code")))
@@ -305,10 +312,6 @@ def resolve_companies(spark: SparkSession, root: str) -> DataFrame:
 
 # --- whole runs ------------------------------------------------------------------------
 
-def _token() -> str:
-    return uuid.uuid4().hex
-
-
 def run_records(run: Run, include_extra: bool) -> DataFrame:
     """Valid normalized records of the runs' worklists (listed jobs, and
     extra jobs when discovery is on)."""
@@ -324,11 +327,27 @@ def run_records(run: Run, include_extra: bool) -> DataFrame:
     return checked.where(F.col("valid")).join(codes, "source_code", "left_semi")
 
 
-def apply_runs(data: Data, include_extra: bool, run_ts: dt.datetime, out_root: str) -> dict[str, DataFrame]:
+def run_start_times(data: Data) -> DataFrame:
+    """Start time of each archived run of a known site: its first fetch."""
+    codes = F.broadcast(data.sites.select(F.col("code").alias("source_code")))
+    return (data.table(T.PAGES).join(codes, "source_code", "left_semi").groupBy(*RUN_KEY)
+            .agg(F.min("fetched_at").alias("run_started_at")))
+
+
+def apply_runs(data: Data, include_extra: bool, run_ts: dt.datetime, out_root: str,
+               replay: bool = False) -> dict[str, DataFrame]:
     """Apply the archived runs' worklists as one batch and write the next
-    tables, errors and history under ``out_root``; returns them read back."""
-    run = Run(data)
-    batch = Batch(data, run_records(run, include_extra), run_ts)
+    tables, errors and history under ``out_root``; returns them read back.
+
+    With ``replay`` the runs count as applied one after another in start
+    order: where two runs carry a record for the same row, the later-starting
+    run's record wins.  Every merge is a keyed last-writer-wins upsert or an
+    insert of unseen keys, so folding the runs in order equals one batch
+    ordered that way, and no job loops over runs on the driver.
+    """
+    run = Run(data, keep=True)
+    starts = materialize(run_start_times(data)) if replay else None
+    batch = Batch(data, run_records(run, include_extra), run_ts, run_starts=starts)
     tables = batch.next_tables()
     history = run.summary(include_extra)
     out = {}
@@ -354,7 +373,7 @@ def ingest_run(spark: SparkSession, root: str, out_root: str | None = None,
     """Ingest the archived crawl runs (listed jobs only) into the stored
     tables; writes the next tables and reports their row counts."""
     data = Data(spark, root)
-    out_root = out_root or f"{checkpoint_dir(spark)}/ingest/{_token()}"
+    out_root = out_root or scratch_path(spark, "ingest")
     return _report(apply_runs(data, False, run_ts, out_root))
 
 
@@ -363,36 +382,18 @@ def historical_discovery_run(spark: SparkSession, root: str, out_root: str | Non
     """Like ``ingest_run`` but also ingests jobs found only in company-page
     summaries, active and expired."""
     data = Data(spark, root)
-    out_root = out_root or f"{checkpoint_dir(spark)}/ingest/{_token()}"
+    out_root = out_root or scratch_path(spark, "ingest")
     return _report(apply_runs(data, True, run_ts, out_root))
 
 
 def rebuild_from_archive(spark: SparkSession, root: str, out_root: str | None = None,
                          run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Replay every archived run in start order against the stored tables.
+    """Replay every archived run in start order against the stored tables
+    and write the rebuilt tables; reports their row counts.
 
-    The run list (one row per run) is the only thing read on the driver.
-    Each run's batch is applied to the tables the previous run wrote; each
-    step writes its tables, which also cuts the lineage between steps.
+    Runs are not looped over: the replay is one batch in which a
+    later-starting run's record wins (see ``apply_runs``).
     """
     data = Data(spark, root)
-    out_root = out_root or f"{checkpoint_dir(spark)}/rebuild/{_token()}"
-    codes = F.broadcast(data.sites.select(F.col("code").alias("source_code")))
-    runs = (data.table(T.PAGES).join(codes, "source_code", "left_semi").groupBy(*RUN_KEY)
-            .agg(F.min("fetched_at").alias("started_at")).orderBy("started_at", *RUN_KEY).collect())
-    run = Run(data)
-    all_records = run_records(run, include_extra=False)
-    tables: dict[str, DataFrame] = {}
-    for step, r in enumerate(runs):
-        records = all_records.where((F.col("source_code") == r["source_code"]) & (F.col("run_id") == r["run_id"]))
-        batch = Batch(data, records, run_ts, tables)
-        nxt = batch.next_tables()
-        written = {}
-        for name, df in nxt.items():
-            path = f"{out_root}/step={step:05d}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            written[name] = spark.read.parquet(path)
-        tables = written
-    if not tables:
-        return _report({name: data.table(name) for name in (T.JOBS, T.COMPANIES)})
-    return _report(tables)
+    out_root = out_root or scratch_path(spark, "rebuild")
+    return _report(apply_runs(data, False, run_ts, out_root, replay=True))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,23 +48,37 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (local runs and tests) a fresh folder is made and registered.
+    (local runs and tests) a fresh local folder is made once per
+    application and registered with the Spark context.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="jobloom-ckpt-", dir=os.environ.get("TMPDIR"))
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="jobloom-ckpt-", dir=os.environ.get("TMPDIR")))
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def scratch_path(spark: SparkSession, *parts: str) -> str:
+    """A new, unique folder name under the shared checkpoint folder."""
+    return "/".join([checkpoint_dir(spark), *parts, uuid.uuid4().hex])
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue from it.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder
+    and continue from the written table.
 
-    This cuts the lineage (and plan) of multi-stage jobs and lets a job
-    survive lost executors without recomputing earlier stages.
+    Used for intermediate results that several later stages read: the work
+    runs once (one job, unlike ``checkpoint()`` which computes a plan a
+    second time to save it), the lineage is cut so a lost executor does not
+    recompute earlier stages, and later scans get column pruning and real
+    size statistics for join planning.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "stages")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
