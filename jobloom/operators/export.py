@@ -1,9 +1,10 @@
 """Export views: stored jobs and companies of one site, denormalized.
 
-Small fixed dimensions (sites, categories, employment types, places, skill
-terms) are broadcast; companies and skill links grow with the data and are
-joined by shuffle (AQE may still broadcast them at run time when they turn
-out small).  Skill names are collected per job before the join, so a job's
+The site table (a fixed handful of rows) is broadcast explicitly.  Every
+other table is joined without a hint: Spark broadcasts a side only when its
+measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (AQE checks
+again at run time) and falls back to a shuffle join beyond it, so a
+dimension that grows with the data never overflows executor memory.  Skill names are collected per job before the join, so a job's
 list is bounded by its own links.
 """
 
@@ -40,7 +41,7 @@ def of_site(table: DataFrame, sites: DataFrame, site_code: str | None) -> DataFr
 
 def skill_names(links: DataFrame, skills: DataFrame) -> DataFrame:
     """Per job, the names of its linked skills, sorted in binary order."""
-    names = F.broadcast(skills.select(F.col("id").alias("skill_id"), F.col("name").alias("_skill")))
+    names = skills.select(F.col("id").alias("skill_id"), F.col("name").alias("_skill"))
     return (links.select("job_id", "skill_id").join(names, "skill_id")
             .groupBy("job_id").agg(F.sort_array(F.collect_list("_skill")).alias("skills")))
 
@@ -52,12 +53,11 @@ def job_export_view(jobs: DataFrame, sites: DataFrame, companies: DataFrame, cat
     employment type, place and skill names; dangling references give NULL."""
     cat = categories.select("id", "name")
     company = companies.select(F.col("id").alias("company_id"), F.col("name").alias("company_name"))
-    category = F.broadcast(cat.select(F.col("id").alias("category_id"), F.col("name").alias("category_name")))
-    sub_category = F.broadcast(cat.select(F.col("id").alias("sub_category_id"),
-                                          F.col("name").alias("sub_category_name")))
-    employment = F.broadcast(employment_types.select(F.col("id").alias("employment_type_id"),
-                                                     F.col("code").alias("employment_type")))
-    place = F.broadcast(places.select(F.col("id").alias("location_id"), "province", "city"))
+    category = cat.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    sub_category = cat.select(F.col("id").alias("sub_category_id"), F.col("name").alias("sub_category_name"))
+    employment = employment_types.select(F.col("id").alias("employment_type_id"),
+                                         F.col("code").alias("employment_type"))
+    place = places.select(F.col("id").alias("location_id"), "province", "city")
     job_rows = of_site(jobs, sites, site_code)
     out = (job_rows.join(company, "company_id", "left")
            .join(category, "category_id", "left")
@@ -70,7 +70,7 @@ def job_export_view(jobs: DataFrame, sites: DataFrame, companies: DataFrame, cat
 
 def company_export_view(companies: DataFrame, sites: DataFrame, places: DataFrame, site_code: str | None) -> DataFrame:
     """Each stored company of a site with its site code and place."""
-    place = F.broadcast(places.select(F.col("id").alias("location_id"), "province", "city"))
+    place = places.select(F.col("id").alias("location_id"), "province", "city")
     return of_site(companies, sites, site_code).join(place, "location_id", "left").select(*COMPANY_EXPORT_COLUMNS)
 
 

@@ -27,6 +27,9 @@ def _violation(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
 
 
 def _orphans(child: DataFrame, table: str, fk: str, parent: DataFrame, small_parent: bool) -> DataFrame:
+    """Child rows whose foreign key names no parent.  ``small_parent`` marks
+    the fixed site table, broadcast explicitly; other parents are left to
+    Spark's size-checked join choice."""
     parent_ids = parent.select(F.col("id").alias(fk)).distinct()
     if small_parent:
         parent_ids = F.broadcast(parent_ids)
@@ -62,13 +65,13 @@ def check_constraints(jobs: DataFrame, companies: DataFrame, links: DataFrame, s
     parts += [
         _orphans(jobs, "job_posts", "source_id", sites, True),
         _orphans(jobs, "job_posts", "company_id", companies, False),
-        _orphans(jobs, "job_posts", "category_id", categories, True),
-        _orphans(jobs, "job_posts", "employment_type_id", employment_types, True),
-        _orphans(jobs, "job_posts", "location_id", places, True),
+        _orphans(jobs, "job_posts", "category_id", categories, False),
+        _orphans(jobs, "job_posts", "employment_type_id", employment_types, False),
+        _orphans(jobs, "job_posts", "location_id", places, False),
         _orphans(companies, "employers", "source_id", sites, True),
-        _orphans(companies, "employers", "location_id", places, True),
+        _orphans(companies, "employers", "location_id", places, False),
         _orphans(links, "job_skill_links", "job_id", jobs, False),
-        _orphans(links, "job_skill_links", "skill_id", skills, True),
+        _orphans(links, "job_skill_links", "skill_id", skills, False),
     ]
     out = parts[0]
     for p in parts[1:]:

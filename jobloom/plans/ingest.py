@@ -107,9 +107,9 @@ class Batch:
 
     def with_dimension_keys(self, records: DataFrame) -> DataFrame:
         """Replace place, category and employment-type names with ids."""
-        place = F.broadcast(merge.place_ids(self.places.drop("is_new")))
-        cat = F.broadcast(merge.root_category_ids(self.categories.drop("is_new", "parent_name")))
-        emp = F.broadcast(merge.employment_type_ids(self.employment_types.drop("is_new")))
+        place = merge.place_ids(self.places.drop("is_new"))
+        cat = merge.root_category_ids(self.categories.drop("is_new", "parent_name"))
+        emp = merge.employment_type_ids(self.employment_types.drop("is_new"))
         keyed = records.withColumn("_province", F.coalesce("province", F.lit(""))).withColumn(
             "_city", F.coalesce("city", F.lit("")))
         keyed = keyed.join(place, (keyed["_province"] == place["province"]) & (keyed["_city"] == place["city"]) &
@@ -126,7 +126,7 @@ class Batch:
         place = merge.place_ids(self.places.drop("is_new"))
         prof = self.good_profiles.withColumn("_province", F.coalesce("province", F.lit(""))).withColumn(
             "_city", F.coalesce("city", F.lit("")))
-        prof = prof.join(F.broadcast(place), (prof["_province"] == place["province"]) &
+        prof = prof.join(place, (prof["_province"] == place["province"]) &
                          (prof["_city"] == place["city"]), "left").drop(place["province"]).drop(place["city"])
         return materialize(merge.upsert_companies(self.stored(T.COMPANIES), prof, self.run_ts))
 
@@ -256,9 +256,9 @@ def resolve_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
     the stored tables (NULL where a name is absent)."""
     data = Data(spark, root)
     b = Batch(data, norm_jobs(data))
-    place = F.broadcast(merge.place_ids(data.table(T.PLACES)))
-    cat = F.broadcast(merge.root_category_ids(data.table(T.CATEGORIES)))
-    emp = F.broadcast(merge.employment_type_ids(data.table(T.EMPLOYMENT_TYPES)))
+    place = merge.place_ids(data.table(T.PLACES))
+    cat = merge.root_category_ids(data.table(T.CATEGORIES))
+    emp = merge.employment_type_ids(data.table(T.EMPLOYMENT_TYPES))
     recs = b.records.withColumn("_province", F.coalesce("province", F.lit(""))).withColumn(
         "_city", F.coalesce("city", F.lit("")))
     recs = recs.join(place, (recs["_province"] == place["province"]) & (recs["_city"] == place["city"]) &
