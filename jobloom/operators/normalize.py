@@ -36,7 +36,8 @@ def normalize_jobs(raw: DataFrame) -> DataFrame:
             kind = "array<string>" if name in ("raw_technologies", "raw_languages", "raw_skills", "raw_benefits") else "string"
             raw = raw.withColumn(name, F.lit(None).cast(kind))
     salary_min, salary_max = salary_bounds("raw_salary")
-    passthrough = [c for c in ("fetched_at", "landed_at", "pos", "phase", "seq") if c in raw.columns]
+    passthrough = [c for c in ("fetched_at", "landed_at", "html_digest", "pos", "phase", "seq", "error")
+                   if c in raw.columns]
     return raw.select(
         "source_code", "run_id", "url",
         strip_unicode(empty_if_null("website_job_id")).alias("website_job_id"),
