@@ -31,7 +31,9 @@ class Run:
         self.keep = keep
 
     def _kept(self, df: DataFrame) -> DataFrame:
-        """Materialize a stage shared by several later stages (when ``keep``)."""
+        """Materialize a stage that several later stages read (when
+        ``keep``): parsed pages are parsed once, and the window stages of
+        the frontier are not recomputed by every consumer."""
         return materialize(df) if self.keep else df
 
     @cached_property

@@ -30,15 +30,24 @@ DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, 0, 0, 0)
 
 class Batch:
     """The next stored tables after applying ``records`` (valid normalized
-    job records of known sites) to the tables of ``data``."""
+    job records of known sites) to the tables of ``data``.
+
+    With ``company_checks`` (whole runs), a record whose company cannot be
+    resolved (its profile's founding year is out of range, or its name
+    matches several stored companies) is rejected as an error row and
+    writes nothing.  Without it, such a record is still upserted, with the
+    company its name resolves to.
+    """
 
     def __init__(self, data: Data, records: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                 tables: dict[str, DataFrame] | None = None, run_starts: DataFrame | None = None):
+                 tables: dict[str, DataFrame] | None = None, run_starts: DataFrame | None = None,
+                 company_checks: bool = True):
         self.data = data
         self._input = records
         self.run_ts = run_ts
         self.tables = tables or {}
         self.run_starts = run_starts
+        self.company_checks = company_checks
 
     def in_replay_order(self, df: DataFrame) -> DataFrame:
         """Attach ``run_started_at`` when runs are replayed in start order,
@@ -165,7 +174,9 @@ class Batch:
     def companies(self) -> DataFrame:
         """Companies after profile upserts and new name-only rows."""
         after_profiles = self.company_upsert
-        recs = self.resolved.where(F.col("company_error").isNull())
+        recs = self.resolved
+        if self.company_checks:
+            recs = recs.where(F.col("company_error").isNull())
         names = recs.where(F.col("target_id").isNull()).select("source_id", F.col("company_name").alias("name"))
         _, companies = merge.name_only_companies(after_profiles, names, self.sites.select(
             F.col("id").alias("source_id"), "base_url"), self.run_ts)
@@ -175,8 +186,12 @@ class Batch:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        """Records that pass company resolution, one (the latest) per job key."""
-        recs = self.with_dimension_keys(self.resolved.where(F.col("company_error").isNull()))
+        """Records to upsert (those that pass company resolution, when it is
+        checked), one (the latest) per job key."""
+        resolved = self.resolved
+        if self.company_checks:
+            resolved = resolved.where(F.col("company_error").isNull())
+        recs = self.with_dimension_keys(resolved)
         return materialize(latest_records(recs, ["source_id", "website_job_id"]))
 
     @cached_property
@@ -216,9 +231,9 @@ class Batch:
 
 # --- merge jobs over all valid records of the archive ------------------------------
 
-def _batch(spark: SparkSession, root: str) -> Batch:
+def _batch(spark: SparkSession, root: str, company_checks: bool = True) -> Batch:
     data = Data(spark, root)
-    return Batch(data, valid_jobs(data, DEFAULT_AS_OF))
+    return Batch(data, valid_jobs(data, DEFAULT_AS_OF), company_checks=company_checks)
 
 
 def merge_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -271,7 +286,7 @@ def resolve_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
 def upsert_jobs(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Stored jobs after the type-1 upsert of every valid parsed job; the
     merged table is written and read back."""
-    b = _batch(spark, root)
+    b = _batch(spark, root, company_checks=False)
     merged = b.jobs
     path = f"{out_root or scratch_path(spark, 'merged')}/{T.JOBS}"
     merged.write.mode("errorifexists").parquet(path)
@@ -283,7 +298,7 @@ def upsert_jobs(spark: SparkSession, root: str, out_root: str | None = None) ->
 
 def sync_job_skills(spark: SparkSession, root: str) -> DataFrame:
     """Skill links after syncing each job to the skills of its latest valid record."""
-    b = _batch(spark, root)
+    b = _batch(spark, root, company_checks=False)
     links = b.job_skills
     jobs = b.jobs.select(F.col("id").alias("job_id"), "source_id", "website_job_id")
     codes = F.broadcast(b.sites.select(F.col("id").alias("source_id"), F.col("code").alias("source_code")))

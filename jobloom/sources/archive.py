@@ -77,11 +77,21 @@ def latest_capture(rows: DataFrame, key: tuple[str, ...] = PAGE_KEY) -> DataFram
 
 def page_index(captures: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """Latest capture per page without its HTML: key, kind, listing
-    coordinates and times."""
+    coordinates and times.
+
+    The HTML column is never read (Parquet prunes it), so this is cheap even
+    over the whole archive.  Captures tied on both times are told apart by
+    their listing coordinates only; the HTML would not change any column
+    this returns.
+    """
     if kinds is not None:
         captures = captures.where(F.col("kind").isin(*kinds))
-    rows = captures.select(*[c for c in PAGE_COLUMNS if c != "html"], html_digest().alias("html_digest"))
-    return latest_capture(rows)
+    meta = [c for c in PAGE_COLUMNS if c != "html"]
+    order = Window.partitionBy(*PAGE_KEY).orderBy(
+        F.col("fetched_at").desc(), F.col("landed_at").desc(), F.col("kind").desc(),
+        F.col("keyword").desc(), F.col("page_no").desc())
+    return (captures.select(*meta).withColumn("_rank", F.row_number().over(order))
+            .where(F.col("_rank") == 1).drop("_rank"))
 
 
 def page_archive_scan(pages: DataFrame) -> DataFrame:
