@@ -150,6 +150,10 @@ class Run:
 
 
 def _run(spark: SparkSession, root: str, keep: bool = False) -> Run:
+    """The run plan of a data folder.  ``keep`` materializes the stages
+    that the asked-for result reads more than once (listing links feed both
+    the cutoff and the frontier; parsed job pages feed both discovery and
+    the detail-or-summary choice), so no page is parsed twice."""
     return Run(Data(spark, root), keep=keep)
 
 
@@ -181,13 +185,13 @@ def incremental_cutoff(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_frontier(spark: SparkSession, root: str) -> DataFrame:
     """The first listed URL of each job id in a run, in crawl order."""
-    return _run(spark, root).frontier.select("source_code", "run_id", "website_job_id", "url", "keyword", "page_no",
-                                             "seq_no")
+    return _run(spark, root, keep=True).frontier.select(
+        "source_code", "run_id", "website_job_id", "url", "keyword", "page_no", "seq_no")
 
 
 def attach_pages(spark: SparkSession, root: str) -> DataFrame:
     """Each frontier URL paired with its captured page, or a crawl error."""
-    return _run(spark, root).attached.select("source_code", "run_id", "url", "fetched", "error", "fetched_at")
+    return _run(spark, root, keep=True).attached.select("source_code", "run_id", "url", "fetched", "error", "fetched_at")
 
 
 def company_frontier(spark: SparkSession, root: str) -> DataFrame:
@@ -205,14 +209,14 @@ def discover_extra_jobs(spark: SparkSession, root: str) -> DataFrame:
 
 def prefer_detail_over_summary(spark: SparkSession, root: str) -> DataFrame:
     """Each extra job's chosen record: its own detail page, else its summary."""
-    return _run(spark, root).extra_records.select(
+    return _run(spark, root, keep=True).extra_records.select(
         "source_code", "run_id", "website_job_id", F.col("job_url").alias("source_url"), "chosen",
         F.col("raw_title").alias("title"))
 
 
 def run_worklist(spark: SparkSession, root: str) -> DataFrame:
     """The ordered jobs a run processes: listed, then active, then expired extras."""
-    return _run(spark, root).worklist
+    return _run(spark, root, keep=True).worklist
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
