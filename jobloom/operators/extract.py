@@ -166,24 +166,24 @@ def page_payloads(captures: DataFrame) -> DataFrame:
 
 # --- jobs ---------------------------------------------------------------------
 
-def raw_jobs(captures: DataFrame, sites: DataFrame) -> DataFrame:
+def raw_jobs(captures: DataFrame, sites: DataFrame, detail_key: str = JOB_DETAIL_KEY) -> DataFrame:
     """One raw job per current job page with a job-detail payload.
 
     ``sites`` supplies ``base_url`` by ``source_code`` (pages of unknown
     sites keep a NULL base URL).  Lineage columns ``fetched_at`` and
     ``landed_at`` are kept for later "latest record" choices.
     """
-    records = latest_capture(job_records(captures, sites))
+    records = latest_capture(job_records(captures, sites, detail_key))
     return records.where(F.col("error").isNull()).drop("error", "html_digest")
 
 
-def job_records(captures: DataFrame, sites: DataFrame) -> DataFrame:
+def job_records(captures: DataFrame, sites: DataFrame, detail_key: str = JOB_DETAIL_KEY) -> DataFrame:
     """Per capture of a job page: the raw job fields and ``error`` (the
     payload problem, NULL when the job-detail payload was found).
 
     Row-wise only, so it also runs on a stream of captures.
     """
-    pages = _parsed_captures(captures, ("job",), JOB_DETAIL_KEY)
+    pages = _parsed_captures(captures, ("job",), detail_key)
     p = F.col("_p")
     link = p.getField("company").getField("companyLink")
     company = p.getField("company")
@@ -250,10 +250,10 @@ def with_base_url(df: DataFrame, sites: DataFrame) -> DataFrame:
 
 # --- companies ----------------------------------------------------------------
 
-def raw_companies(captures: DataFrame) -> DataFrame:
+def raw_companies(captures: DataFrame, detail_key: str = COMPANY_DETAIL_KEY) -> DataFrame:
     """One raw company profile per current company page with a
     company-detail payload."""
-    pages = _parsed_captures(captures, ("company",), COMPANY_DETAIL_KEY)
+    pages = _parsed_captures(captures, ("company",), detail_key)
     pages = latest_capture(pages).where(F.col("error").isNull())
     p = F.col("_p")
     ref = p.getField("company")
@@ -283,14 +283,14 @@ RAW_COMPANY_COLUMNS = (
 
 # --- summaries on company pages --------------------------------------------------
 
-def job_summaries(captures: DataFrame, sites: DataFrame) -> DataFrame:
+def job_summaries(captures: DataFrame, sites: DataFrame, list_key: str = COMPANY_JOBS_KEY) -> DataFrame:
     """Partial job records listed on current company pages, one per item
     with an id.
 
     ``pos`` is the item's 0-based index in the payload array.  A page without
     the list, or whose list is not a JSON array, gives no rows.
     """
-    pages = latest_capture(_parsed_captures(captures, ("company",), COMPANY_JOBS_KEY).select(
+    pages = latest_capture(_parsed_captures(captures, ("company",), list_key).select(
         "source_code", "run_id", "url", "payload", "error", "fetched_at", "landed_at", "html_digest"))
     pages = pages.where(F.col("error").isNull() & F.ltrim(F.col("payload")).startswith("["))
     items = F.from_json("payload", COMPANY_JOBS_SCHEMA, _STRICT_JSON)
