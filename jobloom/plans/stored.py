@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from jobloom.operators import export, maintenance
 from jobloom.operators.ranking import global_rank, top_rows
 from jobloom.plans.common import DEFAULT_SITE, Data, raw_jobs
+from jobloom.session import materialize
 from jobloom.sources import sinks
 from jobloom.sources import tables as T
 
@@ -132,36 +133,57 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 # --- file exports ---------------------------------------------------------------
 
-def export_site(data: Data, out_root: str, site_code: str, exported_at: dt.datetime) -> dict[str, str]:
-    """Write one site's jobs and companies as JSON lines and flat CSV tables,
-    plus the header, under ``<out_root>/<site>_<yyyyMMdd_HHmmss>/``."""
-    folder = f"{out_root.rstrip('/')}/{sinks.export_folder_name(site_code, exported_at)}"
-    jobs = _job_export(data, site_code)
-    companies = _company_export(data, site_code)
-    header = export.export_manifest(data.sites.where(F.col("code") == site_code), data.table(T.JOBS),
-                                    data.table(T.COMPANIES), exported_at)
-    paths = {
-        "jobs_json": f"{folder}/jobs.jsonl",
-        "companies_json": f"{folder}/companies.jsonl",
-        "header": f"{folder}/header.json",
-        "jobs_csv": f"{folder}/jobs.csv",
-        "companies_csv": f"{folder}/companies.csv",
-    }
+def _export_folder(out_root: str, site_code: str, exported_at: dt.datetime) -> str:
+    return f"{out_root.rstrip('/')}/{sinks.export_folder_name(site_code, exported_at)}"
+
+
+def _export_header(data: Data, site_code: str, exported_at: dt.datetime) -> DataFrame:
+    return export.export_manifest(data.sites.where(F.col("code") == site_code), data.table(T.JOBS),
+                                  data.table(T.COMPANIES), exported_at)
+
+
+def write_json_export(jobs: DataFrame, companies: DataFrame, header: DataFrame, folder: str) -> dict[str, str]:
+    """Jobs and companies as JSON lines, and the header, under ``folder``."""
+    paths = {"jobs_json": f"{folder}/jobs.jsonl", "companies_json": f"{folder}/companies.jsonl",
+             "header": f"{folder}/header.json"}
     sinks.write_json_lines(jobs, paths["jobs_json"])
     sinks.write_json_lines(companies, paths["companies_json"])
     sinks.write_json_lines(header, paths["header"])
+    return paths
+
+
+def write_flat_export(jobs: DataFrame, companies: DataFrame, folder: str) -> dict[str, str]:
+    """Jobs and companies as CSV files with header rows, arrays flattened."""
+    paths = {"jobs_csv": f"{folder}/jobs.csv", "companies_csv": f"{folder}/companies.csv"}
     sinks.write_csv(export.flatten_arrays(jobs), paths["jobs_csv"])
     sinks.write_csv(export.flatten_arrays(companies), paths["companies_csv"])
     return paths
 
 
+def export_site(data: Data, out_root: str, site_code: str, exported_at: dt.datetime) -> dict[str, str]:
+    """Write one site's jobs and companies as JSON lines and flat CSV tables,
+    plus the header, under ``<out_root>/<site>_<yyyyMMdd_HHmmss>/``.
+
+    Both formats are written from one materialized copy of each export
+    view, so the star joins behind the views run once.
+    """
+    folder = _export_folder(out_root, site_code, exported_at)
+    jobs = materialize(_job_export(data, site_code))
+    companies = materialize(_company_export(data, site_code))
+    paths = write_json_export(jobs, companies, _export_header(data, site_code, exported_at), folder)
+    paths.update(write_flat_export(jobs, companies, folder))
+    return paths
+
+
 def json_export(spark: SparkSession, root: str, site_code: str = DEFAULT_SITE,
                 exported_at: dt.datetime = DEFAULT_EXPORTED_AT, out_root: str | None = None) -> DataFrame:
-    """Write a site's export as JSON lines and read the job file back: each
-    job's id, ``salary_min`` as written and the number of keys in its object."""
+    """Write a site's export as JSON lines (with its header) and read the job
+    file back: each job's id, ``salary_min`` as written and the number of
+    keys in its object."""
     data = Data(spark, root)
-    out_root = out_root or sinks.work_root(spark, "exports")
-    paths = export_site(data, out_root, site_code, exported_at)
+    folder = _export_folder(out_root or sinks.work_root(spark, "exports"), site_code, exported_at)
+    paths = write_json_export(_job_export(data, site_code), _company_export(data, site_code),
+                              _export_header(data, site_code, exported_at), folder)
     text = spark.read.text(paths["jobs_json"])
     return text.select(F.get_json_object("value", "$.id").alias("id"),
                        F.get_json_object("value", "$.salary_min").alias("salary_min"),
@@ -172,10 +194,10 @@ def flat_export(spark: SparkSession, root: str, site_code: str = DEFAULT_SITE,
                 exported_at: dt.datetime = DEFAULT_EXPORTED_AT, out_root: str | None = None) -> DataFrame:
     """Write a site's flat (spreadsheet-ready) files and read the job file back."""
     data = Data(spark, root)
-    out_root = out_root or sinks.work_root(spark, "exports")
-    paths = export_site(data, out_root, site_code, exported_at)
-    schema = export.flatten_arrays(_job_export(data, site_code)).schema
-    back = sinks.read_csv(spark, paths["jobs_csv"], schema)
+    folder = _export_folder(out_root or sinks.work_root(spark, "exports"), site_code, exported_at)
+    jobs = _job_export(data, site_code)
+    paths = write_flat_export(jobs, _company_export(data, site_code), folder)
+    back = sinks.read_csv(spark, paths["jobs_csv"], export.flatten_arrays(jobs).schema)
     return back.select("id", "benefits", "technologies", "languages", "skills")
 
 
