@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobloom.plans import ingest
+from jobloom.plans.common import Data
+from jobloom.plans.crawl import RUN_KEY, Run
 from jobloom.sources import tables as T
+from tests.helpers import spark_rows
 
 FOLDER = "sf0.01"
 MERGED = (T.PLACES, T.CATEGORIES, T.EMPLOYMENT_TYPES, T.SKILLS, T.COMPANIES, T.JOBS, T.JOB_SKILLS)
@@ -70,3 +73,37 @@ def test_second_run_creates_nothing(spark, first_run, tmp_path_factory):
         assert again[name] == counts[name], name
     created = read(spark, again_out, "run_summaries").agg(F.sum("jobs_created")).first()[0]
     assert created == 0
+
+
+def test_rebuild_equals_applying_runs_one_by_one(spark, data_root, tmp_path_factory):
+    root = f"{data_root}/{FOLDER}"
+    data = Data(spark, root)
+    out = str(tmp_path_factory.mktemp("rebuild"))
+    ingest.rebuild_from_archive(spark, root, out_root=out).collect()
+    rebuilt = {name: read(spark, out, name) for name in MERGED}
+
+    # The replay done the slow way: each run alone, in start order, applied
+    # to the tables the previous run left.
+    fold = str(tmp_path_factory.mktemp("fold"))
+    records = ingest.run_records(Run(data), include_extra=False)
+    tables = {}
+    for step, r in enumerate(ingest.run_start_times(data).orderBy("run_started_at", *RUN_KEY).collect()):
+        batch = ingest.Batch(data, records.where((F.col("source_code") == r.source_code) &
+                                                 (F.col("run_id") == r.run_id)), tables=tables)
+        written = {}
+        for name, df in batch.next_tables().items():
+            df.write.parquet(f"{fold}/{step}/{name}")
+            written[name] = spark.read.parquet(f"{fold}/{step}/{name}")
+        tables = written
+
+    def jobs_view(t):
+        companies = t[T.COMPANIES].select(F.col("id").alias("company_id"), F.col("name").alias("company_name"))
+        return spark_rows(t[T.JOBS].join(companies, "company_id", "left").select(
+            "source_id", "website_job_id", "source_url", "title", "status", "salary_min", "salary_max",
+            "published_at", "location_id", "category_id", "employment_type_id", "company_name"))
+
+    assert jobs_view(rebuilt) == jobs_view(tables)
+    compared = {T.PLACES: ("province", "city"), T.SKILLS: ("normalized_name", "name"),
+                T.CATEGORIES: ("name", "parent_id"), T.COMPANIES: ("source_id", "name", "website_company_id")}
+    for name, cols in compared.items():
+        assert spark_rows(rebuilt[name].select(*cols)) == spark_rows(tables[name].select(*cols)), name
