@@ -107,3 +107,23 @@ def test_rebuild_equals_applying_runs_one_by_one(spark, data_root, tmp_path_fact
                 T.CATEGORIES: ("name", "parent_id"), T.COMPANIES: ("source_id", "name", "website_company_id")}
     for name, cols in compared.items():
         assert spark_rows(rebuilt[name].select(*cols)) == spark_rows(tables[name].select(*cols)), name
+
+
+def test_discovery_run_adds_the_discovered_jobs(spark, first_run, tmp_path_factory):
+    root, out, _ = first_run
+    data = Data(spark, root)
+    with_extra = str(tmp_path_factory.mktemp("discovery"))
+    ingest.historical_discovery_run(spark, root, out_root=with_extra).collect()
+    keys = ["source_id", "website_job_id"]
+    listed = read(spark, out, T.JOBS).select(*keys)
+    both = read(spark, with_extra, T.JOBS).select(*keys)
+    assert listed.join(both, keys, "left_anti").count() == 0
+    codes = data.sites.select(F.col("id").alias("source_id"), F.col("code").alias("source_code"))
+    records = ingest.run_records(Run(data), include_extra=True)
+    missing = records.join(codes, "source_code").join(both, keys, "left_anti")
+    # Only records whose company could not be resolved are left out.
+    rejected = ingest.Batch(data, records).resolved.where(F.col("company_error").isNotNull()).select(*keys)
+    assert missing.select(*keys).join(rejected, keys, "left_anti").count() == 0
+    assert both.count() > listed.count()
+    summaries = read(spark, with_extra, "run_summaries").collect()
+    assert all(r.jobs_created + r.jobs_updated + r.jobs_error == r.jobs_found for r in summaries)
