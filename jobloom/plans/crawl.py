@@ -29,6 +29,7 @@ class Run:
         self.max_pages = max_pages
         self.as_of = as_of
         self.keep = keep
+        self._checked: dict[bool, DataFrame] = {}
 
     def _kept(self, df: DataFrame) -> DataFrame:
         """Materialize a stage that several later stages read (when
@@ -94,22 +95,37 @@ class Run:
     def worklist(self) -> DataFrame:
         return discovery.run_worklist(self.frontier, self.extra)
 
+    def checked(self, include_extra: bool = True) -> DataFrame:
+        """Normalized, validated records of the worklist: the listed jobs
+        whose page loaded and parsed (``part`` 'listed') and, with
+        discovery, the chosen record of each extra job (``part`` 'extra').
+        Computed once per plan; the run summary and ingestion both read it."""
+        if include_extra not in self._checked:
+            listed = (self.attached.where(F.col("fetched")).select(*RUN_KEY, "url")
+                      .join(self.raw_jobs, [*RUN_KEY, "url"]))
+            records = normalize.normalize_jobs(listed).withColumn("part", F.lit("listed"))
+            if include_extra:
+                extra = self.extra_records.withColumnRenamed("job_url", "url").drop(
+                    "company_page", "expired", "chosen", "phase")
+                records = records.unionByName(
+                    normalize.normalize_jobs(extra).withColumn("part", F.lit("extra")), allowMissingColumns=True)
+            self._checked[include_extra] = self._kept(quality.validate_jobs(records, self.as_of))
+        return self._checked[include_extra]
+
     def outcomes(self, include_extra: bool = True) -> DataFrame:
         """One row per worklist job: its record's job id and whether it is valid.
 
         Listed jobs need a fetched page with a payload; extra jobs always
         have a record (detail or summary).
         """
-        listed = (self.attached.where(F.col("fetched")).select(*RUN_KEY, "url")
-                  .join(self.raw_jobs, [*RUN_KEY, "url"]))
-        listed_checked = quality.validate_jobs(normalize.normalize_jobs(listed), self.as_of).select(
+        checked = self.checked(include_extra)
+        listed_checked = checked.where(F.col("part") == "listed").select(
             *RUN_KEY, "url", F.col("website_job_id").alias("record_id"), "valid")
         work = discovery.run_worklist(self.frontier, self.extra if include_extra else None)
         phase0 = work.where(F.col("phase") == discovery.PHASE_LISTED).join(listed_checked, [*RUN_KEY, "url"], "left")
         parts = phase0
         if include_extra:
-            extra = self.extra_records.withColumnRenamed("job_url", "url")
-            extra_checked = quality.validate_jobs(normalize.normalize_jobs(extra), self.as_of).select(
+            extra_checked = checked.where(F.col("part") == "extra").select(
                 *RUN_KEY, F.col("website_job_id").alias("_wid"), F.col("website_job_id").alias("record_id"), "valid")
             phase12 = work.where(F.col("phase") != discovery.PHASE_LISTED).join(
                 extra_checked, (work["source_code"] == extra_checked["source_code"]) &

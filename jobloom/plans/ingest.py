@@ -330,16 +330,8 @@ def resolve_companies(spark: SparkSession, root: str) -> DataFrame:
 def run_records(run: Run, include_extra: bool) -> DataFrame:
     """Valid normalized records of the runs' worklists (listed jobs, and
     extra jobs when discovery is on)."""
-    listed = (run.attached.where(F.col("fetched")).select(*RUN_KEY, "url")
-              .join(run.raw_jobs, [*RUN_KEY, "url"]))
-    records = normalize.normalize_jobs(listed)
-    if include_extra:
-        extra = run.extra_records.withColumnRenamed("job_url", "url").drop(
-            "company_page", "expired", "chosen", "phase")
-        records = records.unionByName(normalize.normalize_jobs(extra), allowMissingColumns=True)
-    checked = quality.validate_jobs(records, run.as_of)
     codes = F.broadcast(run.sites.select(F.col("code").alias("source_code")))
-    return checked.where(F.col("valid")).join(codes, "source_code", "left_semi")
+    return run.checked(include_extra).where(F.col("valid")).join(codes, "source_code", "left_semi").drop("part")
 
 
 def run_start_times(data: Data) -> DataFrame:
