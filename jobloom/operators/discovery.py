@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.vocab import EXPIRED_TEXT
+from jobloom.operators.ranking import global_rank
 
 RUN_KEY = ["source_code", "run_id"]
 
@@ -69,17 +70,25 @@ def run_worklist(frontier: DataFrame, extra: DataFrame | None) -> DataFrame:
     Listed jobs keep their frontier ``seq_no``; extras are ranked by id as a
     number, then as text, after all rows of the earlier phases (offsets come
     from per-run, per-phase counts).
+
+    One run can hold a large share of all extra jobs, so extras are not
+    ranked with a window per run: one range-partitioned sort over all runs
+    numbers them (``global_rank``), and each row's rank in its (run, phase)
+    is its number minus the group's first number.
     """
     listed = frontier.select(*RUN_KEY, F.lit(PHASE_LISTED).alias("phase"), "website_job_id", "url",
                              F.col("seq_no").alias("_rank"))
-    by_id = Window.partitionBy(*RUN_KEY, "phase").orderBy(
-        F.col("website_job_id").try_cast("bigint").asc_nulls_last(), F.col("website_job_id"))
     if extra is None:
         return listed.select(*RUN_KEY, F.col("_rank").cast("bigint").alias("position"), F.col("phase").cast("int"),
                              "website_job_id", "url")
     phase = F.when(F.col("expired"), F.lit(PHASE_EXPIRED_EXTRA)).otherwise(F.lit(PHASE_ACTIVE_EXTRA))
-    extras = extra.select(*RUN_KEY, phase.alias("phase"), "website_job_id",
-                          F.col("job_url").alias("url")).withColumn("_rank", F.row_number().over(by_id))
+    extras = extra.select(*RUN_KEY, phase.alias("phase"), "website_job_id", F.col("job_url").alias("url"),
+                          F.col("website_job_id").try_cast("bigint").alias("_num"))
+    numbered = global_rank(extras, F.col("source_code"), F.col("run_id"), F.col("phase"),
+                           F.col("_num").asc_nulls_last(), F.col("website_job_id"), name="_g")
+    firsts = numbered.groupBy(*RUN_KEY, "phase").agg(F.min("_g").alias("_first"))
+    extras = numbered.join(firsts, [*RUN_KEY, "phase"]).select(
+        *RUN_KEY, "phase", "website_job_id", "url", (F.col("_g") - F.col("_first") + 1).alias("_rank"))
     rows = listed.unionByName(extras)
     counts = rows.groupBy(*RUN_KEY, "phase").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*RUN_KEY).orderBy("phase").rowsBetween(Window.unboundedPreceding, -1)
