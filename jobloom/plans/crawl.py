@@ -255,6 +255,40 @@ def fetch_health(spark: SparkSession, root: str) -> DataFrame:
     return fetchlog.fetch_health(Data(spark, root).table(T.FETCHES))
 
 
+def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per run of a registered site: how many of the site's keywords have
+    listing captures, how many current pages of each kind were captured,
+    and how many fetched URLs finally loaded.
+
+    Shows runs that crawled only part of their keyword list or lost many
+    pages to fetch failures.  Pages are read without their HTML.
+    """
+    data = Data(spark, root)
+    sites = data.sites
+    known = F.broadcast(sites.select(F.col("code").alias("source_code")))
+    pages = data.page_index().join(known, "source_code", "left_semi")
+    counts = pages.groupBy(*RUN_KEY).agg(
+        F.count_if(F.col("kind") == "listing").alias("listing_pages"),
+        F.count_if(F.col("kind") == "job").alias("job_pages"),
+        F.count_if(F.col("kind") == "company").alias("company_pages"))
+    keywords = F.broadcast(frontier.keyword_positions(sites).where(F.col("keyword").isNotNull())
+                           .select("source_code", "keyword"))
+    seen = (pages.where(F.col("kind") == "listing").join(keywords, ["source_code", "keyword"], "left_semi")
+            .groupBy(*RUN_KEY).agg(F.count_distinct("keyword").alias("keywords_seen")))
+    total = F.broadcast(sites.select(
+        F.col("code").alias("source_code"),
+        F.coalesce(F.size(F.array_distinct(F.filter("keywords", lambda k: k.isNotNull()))), F.lit(0))
+        .alias("keywords_total")))
+    fetched = fetchlog.fetch_health(data.table(T.FETCHES)).select(*RUN_KEY, "urls", "loaded")
+    out = counts.join(total, "source_code").join(seen, RUN_KEY, "left").join(fetched, RUN_KEY, "left")
+    return out.select(
+        *RUN_KEY, F.col("keywords_total").cast("int"),
+        F.coalesce("keywords_seen", F.lit(0)).cast("int").alias("keywords_seen"),
+        F.col("listing_pages").cast("bigint"), F.col("job_pages").cast("bigint"), F.col("company_pages").cast("bigint"),
+        F.coalesce("urls", F.lit(0)).cast("bigint").alias("urls_attempted"),
+        F.coalesce("loaded", F.lit(0)).cast("bigint").alias("urls_loaded"))
+
+
 def retry_queue(spark: SparkSession, root: str, base_seconds: int = fetchlog.DEFAULT_BASE_SECONDS,
                 max_retries: int = fetchlog.DEFAULT_MAX_RETRIES) -> DataFrame:
     """URLs that may still be retried, with the time each is due."""
@@ -355,3 +389,34 @@ KNOWN_JOB_IDS_SQL = """
 SELECT DISTINCT s.code AS source_code, j.website_job_id
 FROM job_posts j JOIN job_sites s ON j.source_id = s.id
 """
+
+CRAWL_COVERAGE_SQL = _LAST_ATTEMPT_SQL + """
+, fetched AS (
+  SELECT source_code, run_id, count(*) AS urls, count(*) FILTER (WHERE outcome = 'success') AS loaded
+  FROM ranked WHERE rn = 1 GROUP BY source_code, run_id),
+cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+           PARTITION BY source_code, run_id, url
+           ORDER BY fetched_at DESC, landed_at DESC, kind DESC NULLS LAST, keyword DESC NULLS LAST,
+                    page_no DESC NULLS LAST) AS pick
+         FROM crawl_pages) t
+  WHERE pick = 1 AND source_code IN (SELECT code FROM job_sites)),
+kw AS (SELECT DISTINCT code AS source_code, k AS keyword FROM job_sites, unnest(keywords) AS u(k) WHERE k IS NOT NULL),
+seen AS (
+  SELECT c.source_code, c.run_id, count(DISTINCT c.keyword) AS keywords_seen
+  FROM cur c JOIN kw ON c.source_code = kw.source_code AND c.keyword = kw.keyword
+  WHERE c.kind = 'listing' GROUP BY c.source_code, c.run_id),
+counts AS (
+  SELECT source_code, run_id,
+         count(*) FILTER (WHERE kind = 'listing') AS listing_pages,
+         count(*) FILTER (WHERE kind = 'job') AS job_pages,
+         count(*) FILTER (WHERE kind = 'company') AS company_pages
+  FROM cur GROUP BY source_code, run_id)
+SELECT c.source_code, c.run_id, CAST(coalesce(len(list_distinct(s.keywords)), 0) AS INTEGER) AS keywords_total,
+       CAST(coalesce(seen.keywords_seen, 0) AS INTEGER) AS keywords_seen,
+       c.listing_pages, c.job_pages, c.company_pages,
+       coalesce(f.urls, 0) AS urls_attempted, coalesce(f.loaded, 0) AS urls_loaded
+FROM counts c JOIN job_sites s ON s.code = c.source_code
+LEFT JOIN seen ON seen.source_code = c.source_code AND seen.run_id = c.run_id
+LEFT JOIN fetched f ON f.source_code = c.source_code AND f.run_id = c.run_id
+"""
