@@ -8,13 +8,12 @@ folder; ``work_root`` derives one from the session's ``spark.checkpoint.dir``
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobloom.session import checkpoint_dir
+from jobloom.session import scratch_path
 
 TIMESTAMP_ISO = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 DATE_ISO = "yyyy-MM-dd"
@@ -23,7 +22,7 @@ RUN_MARKER = "_RUN_FINISHED"
 
 def work_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one output."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}/{uuid.uuid4().hex}"
+    return scratch_path(spark, purpose)
 
 
 def export_folder_name(source: str, exported_at: dt.datetime) -> str:
