@@ -60,7 +60,7 @@ def by_document(docs: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
     own, starts = np.unique(docs[order], return_index=True)
     offsets = pa.py_buffer((np.r_[starts, len(order)] * found.itemsize).astype("<i4").tobytes())
     packed = pa.Array.from_buffers(pa.binary(), len(own), [None, offsets, pa.py_buffer(found[order].tobytes())])
-    return pa.record_batch([pa.array(own, pa.int64()), packed], names=["doc_id", "found"])
+    return pa.record_batch([pa.array(own, pa.int64()), packed], names=["doc_id", "_found"])
 
 
 def matched(packed: DataFrame, settled: Callable[[bytes, bytes], np.ndarray], match: Callable[[np.ndarray, np.ndarray, bytes, bytes], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -68,7 +68,7 @@ def matched(packed: DataFrame, settled: Callable[[bytes, bytes], np.ndarray], ma
 
     ``match(part, docs, hashes, places)`` gets all entries of a task and returns the documents and
     values of those that match; ``settled(hashes, places)`` gives the values of entries settled before.
-    The result has ``doc_id`` and ``found``, an array of packed values.
+    The result has ``doc_id`` and ``_found``, an array of packed values.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,5 +85,5 @@ def matched(packed: DataFrame, settled: Callable[[bytes, bytes], np.ndarray], ma
             if len(docs):
                 yield by_document(docs, found)
 
-    found = packed.repartition(part_count(packed), "part").mapInArrow(run, "doc_id long, found binary")
-    return found.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
+    found = packed.repartition(part_count(packed), "part").mapInArrow(run, "doc_id long, _found binary")
+    return found.groupBy("doc_id").agg(F.collect_list("_found").alias("_found"))

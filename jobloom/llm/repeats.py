@@ -87,7 +87,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             hashes, row, place = hashed(batch)
-            found = [np.frombuffer(b"".join(own), "<u4") for own in batch.column("found").to_pylist()]
+            found = [np.frombuffer(b"".join(own), "<u4") for own in batch.column("_found").to_pylist()]
             wanted = np.concatenate(found) | np.repeat(np.arange(len(found), dtype=np.uint64), [len(own) for own in found]) << np.uint64(32)
             blocks = whole_windows(row, block)
             anchor = np.zeros(len(row) + block + 1, np.int64)
@@ -115,7 +115,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         later = ids > for_each(first, np.minimum.reduceat(ids, first), len(ids))
         return ids[later], place[later]
 
-    near = docs.select("doc_id", "text").join(anchors(docs, window), "doc_id")
+    # with all columns, so that Spark exchanges the texts once for this join and for a later one
+    near = docs.join(anchors(docs, window), "doc_id")
     return matched(near.mapInArrow(run, PACKED), lambda _, places: np.frombuffer(places, "<u4"), match)
 
 
@@ -125,7 +126,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Each word goes that lies in a window of 13 words which also starts in a document with a smaller
     ``doc_id``.  Windows are judged on the texts as they come in.  A text without such words stays as
     it is, a null text stays null and has no words.  Rows that repeat an id count as one document;
-    rows without an id stay whole.  A column named ``cut`` is replaced.
+    rows without an id stay whole.  Columns named ``cut`` and ``_found`` are replaced.
     """
 
     @F.pandas_udf("text string, n_words long, n_removed long")
@@ -144,11 +145,12 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             out.append((kept, n_words, int(gone.sum())))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    known = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    found = repeated_windows(known, window).withColumnRenamed("doc_id", "found_id")
-    row = docs.select(F.col("doc_id").alias("own_id"), "text", F.struct(*(name for name in docs.columns if name not in ("text", "cut"))).alias("row"))
-    done = row.join(found, F.col("own_id") == F.col("found_id"), "left").select("row", cut.asNondeterministic()("text", "found").alias("cut"))
-    columns = [F.col("cut.text").alias("text") if name == "text" else F.col(f"row.`{name}`") for name in docs.columns if name != "cut"]
+    docs = docs.drop("cut", "_found")
+    known, unknown = docs.filter("doc_id IS NOT NULL"), docs.filter("doc_id IS NULL").withColumn("_found", F.lit(None).cast("array<binary>"))
+    found = repeated_windows(known, window)
+    joined = known.join(found, "doc_id", "left").select(*docs.columns, "_found").unionByName(unknown)
+    done = joined.withColumn("cut", cut.asNondeterministic()("text", "_found"))
+    columns = [F.col("cut.text").alias("text") if name == "text" else F.col(f"`{name}`") for name in docs.columns]
     return done.select(*columns, F.struct("cut.n_words", "cut.n_removed").alias("cut"))
 
 

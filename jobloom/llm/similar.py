@@ -97,7 +97,7 @@ def shared_prefixes(docs: DataFrame) -> DataFrame:
     def unpacked(column: pd.Series) -> pd.Series:
         return pd.Series([np.unique(np.frombuffer(b"".join(own), "<i8")) for own in column], dtype=object)
 
-    return found.select("doc_id", unpacked.asNondeterministic()("found").alias("tokens"))
+    return found.select("doc_id", unpacked.asNondeterministic()("_found").alias("tokens"))
 
 
 def tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
