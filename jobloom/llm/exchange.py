@@ -20,8 +20,8 @@ PACKED_SCHEMA = pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("docs
 
 
 def part_count(docs: DataFrame) -> int:
-    """How many parts the hash range has: the session's shuffle partitions."""
-    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """How many parts the hash range has: twice the session's shuffle partitions, as a task unpacks a whole part."""
+    return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def part_of(hashes: np.ndarray, count: int) -> np.ndarray:

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,20 +41,18 @@ CONTAINMENT = 0.8
 #: Blocks begin every STEP words; a notice of up to STEP words lies whole in one of them.
 BLOCK, STEP = 64, 32
 
-LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words(text: str = "text") -> Column:
-    """The text's words: ASCII letters in lower case, digits and everything beyond ASCII (null: none)."""
-    lowered = F.translate(F.coalesce(F.col(text), F.lit("")), LETTERS, LETTERS.lower())
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    """The text's words in lower case: runs of ASCII letters, digits and everything beyond ASCII (null: none)."""
+    return F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(WORD), F.lit(0))
 
 
 def phrase_places(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES) -> DataFrame:
     """Every place where a phrase's words stand one after another: doc_id, label, place (in words, from 0)."""
-    last_words = sorted({phrase.split()[-1] for _, phrase in phrases})
-    texts = docs.filter(F.col("text").rlike(f"(?i){'|'.join(last_words)}")).select("doc_id", words().alias("words"))
+    longest = {max(phrase.split(), key=len) for _, phrase in phrases}
+    texts = docs.filter(reduce(or_, (F.contains(F.lower("text"), F.lit(word)) for word in sorted(longest)))).select("doc_id", words().alias("words"))
     names = F.array(*(F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, phrase.split())).alias("words")) for label, phrase in phrases))
     places = texts.select("doc_id", "words", F.posexplode("words").alias("place", "word")).filter(F.col("word").isin([phrase.split()[0] for _, phrase in phrases]))
     named = places.select("doc_id", "words", "place", F.inline(names).alias("label", "phrase"))
@@ -64,8 +64,7 @@ def rare_first(texts: DataFrame, vocabulary: Sequence[str]) -> dict[str, int]:
 
     ``texts`` has the array column ``words``.  Only the counts of the given words leave the executors.
     """
-    wanted = F.array(*map(F.lit, vocabulary))
-    found = texts.select(F.explode(F.filter("words", lambda word: F.array_contains(wanted, word))).alias("word"))
+    found = texts.select(F.explode("words").alias("word")).filter(F.col("word").isin(list(vocabulary)))
     counts = {row["word"]: row["count"] for row in found.groupBy("word").count().collect()}
     return {word: rank for rank, word in enumerate(sorted(vocabulary, key=lambda word: (counts.get(word, 0), word)))}
 
@@ -88,9 +87,10 @@ def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES
             entries.append(F.struct(F.lit(number).alias("notice"), F.lit(label).alias("label"), F.lit(rank[word]).alias("rank"), F.lit(position).alias("at"), F.lit(needed).alias("needed"), ranks.alias("notice_ranks")))
     index = docs.sparkSession.range(1).select(F.inline(F.array(*entries)))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(STEP))
-    blocks = texts.select("doc_id", F.explode(F.transform(starts, lambda at: F.struct(at.alias("start"), F.slice("words", at + 1, BLOCK).alias("words")))).alias("block"))
-    blocks = blocks.filter(F.arrays_overlap("block.words", F.array(*map(F.lit, sorted(first_words)))))
+    hits = texts.select("doc_id", "words", F.posexplode("words").alias("place", "word")).filter(F.col("word").isin(sorted(first_words)))
+    own = F.floor(F.col("place") / STEP).cast("int") * STEP
+    starts = hits.select("doc_id", "words", F.explode(F.array(own, own - STEP)).alias("start")).filter("start >= 0")
+    blocks = starts.select("doc_id", F.struct("start", F.slice("words", F.col("start") + 1, BLOCK).alias("words")).alias("block"))
     order = F.create_map(*(F.lit(item) for pair in rank.items() for item in pair))
     ranked = F.array_sort(F.array_distinct(F.filter(F.transform("block.words", lambda word: F.try_element_at(order, word)), lambda r: r.isNotNull())))
     probes = blocks.select("doc_id", "block.start", ranked.alias("ranks")).select("doc_id", "start", "ranks", F.posexplode("ranks").alias("block_at", "rank"))

@@ -4,11 +4,12 @@ A document is the set of its 5-word shingles, and two documents link when they
 share at least 80 % of the shingles that either has.  Such sets also share some of their
 smallest hashes: at least m of the first n - ceil(0.8 n) + m (the prefix of n shingles).
 
-Documents are partitioned by the smallest prefix shingle that they share with
-another one, so near-copies mostly fall into the same group.  The token-group matrix
-says which groups hold each shingle in some prefix.  A document opens only the groups
-that hold enough of its prefix and have documents of a fitting size, and is compared
-exactly there.
+As linked documents share m prefix shingles, each can do without its m - 1 most
+frequent ones: the rarest that they share remains.  That leaves out passages found in
+many documents.  Documents are partitioned by the most frequent shingle that remains,
+so near-copies mostly fall into the same group.  The token-group matrix says which
+groups hold each shingle.  A document opens only the groups that hold one of its own
+and have documents of a fitting size, and is compared exactly there.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def needed(size: int, percent: int = PERCENT) -> int:
 
 def least_shared(size: int | Column) -> int | Column:
     """How many prefix shingles a set of this size shares with any linked one that is not smaller."""
-    return 1 + (F.floor(size / 20) if isinstance(size, Column) else size // 20)
+    return 1 + (F.floor(size / 10).cast("int") if isinstance(size, Column) else size // 10)
 
 
 def summaries(docs: DataFrame) -> DataFrame:
@@ -151,14 +152,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     classes = sizes.filter("n_shingles > 0").groupBy("n_shingles", "a", "b").agg(F.min("doc_id").alias("first"))
     firsts = classes.select(F.col("first").alias("doc_id"), "n_shingles")
 
-    tokens = shared_prefixes(docs).join(firsts, "doc_id")
-    tokens = materialize(tokens.select("doc_id", "n_shingles", F.array_min("tokens").alias("group"), F.explode("tokens").alias("token")))
-    limits = [F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")]
-    matrix = tokens.groupBy("token", "group").agg(*limits)
+    shared = materialize(shared_prefixes(docs).join(firsts, "doc_id").select("doc_id", "n_shingles", F.explode("tokens").alias("token")))
+    frequent = shared.groupBy("token").count().filter("count > 1")
+    ordered = shared.join(frequent, "token").groupBy("doc_id", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("count", "token")), asc=False).alias("tokens"))
+    spare = least_shared(F.ceil(F.col("n_shingles") * PERCENT / 100))
+    rare = ordered.select("doc_id", "n_shingles", F.slice("tokens.token", spare, F.size("tokens")).alias("tokens")).filter(F.size("tokens") > 0)
+    tokens = materialize(rare.select("doc_id", "n_shingles", F.get("tokens", F.lit(0)).alias("group"), F.explode("tokens").alias("token")))
+    matrix = tokens.groupBy("token", "group").agg(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
     fits = (F.col("largest") * 100 >= F.col("n_shingles") * PERCENT) & (F.col("smallest") * PERCENT <= F.col("n_shingles") * 100)
-    held = tokens.drop("group").join(matrix, "token").filter(fits).groupBy("doc_id", "n_shingles", "group").count()
-    smallest_partner = F.ceil(F.col("n_shingles") * PERCENT / 100)
-    opened = materialize(held.filter(F.col("count") >= least_shared(smallest_partner)).select("doc_id", "group"))
+    opened = materialize(tokens.drop("group").join(matrix, "token").filter(fits).select("doc_id", "group").distinct())
 
     blocks = opened.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"), F.count("*").alias("rows")).filter("rows > 1")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")

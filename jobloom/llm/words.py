@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _ODD = np.random.default_rng(20240229).integers(1, 2**63, size=(2, 64), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
