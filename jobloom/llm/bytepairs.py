@@ -28,7 +28,7 @@ from jobloom.llm.tables import read
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Pre-tokens are merged together for about this many characters of text.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 5_000_000
 #: Encoded pre-tokens a Python worker remembers before it starts anew.
 REMEMBERED = 1_000_000
 
@@ -82,7 +82,7 @@ class BytePairs:
         self.size = max(ranks.values()) + 1
         self.tokens = dict(zip(ranks.values(), ranks))
         self.split = regex.compile(split)
-        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = {
             ranks[token[:k]] * self.size + ranks[token[k:]]: rank
             for token, rank in ranks.items()
@@ -90,7 +90,7 @@ class BytePairs:
             if token[:k] in ranks and token[k:] in ranks
         }
         self.keys = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[key] for key in self.keys.tolist()], np.int64)
+        self.merged = np.array([pairs[key] for key in self.keys.tolist()], np.int32)
         #: Tokens that take part in a merge of a lower rank than their own: such a merge goes before
         #: further merges into the same token, which then happen one by one in each pre-token.
         self.early = {part for key, rank in pairs.items() for part in divmod(key, self.size) if part > rank}
@@ -98,7 +98,7 @@ class BytePairs:
 
     def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, -1 where it can't merge."""
-        wanted = left * self.size + right
+        wanted = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, self.merged[at], -1)
 
@@ -108,11 +108,11 @@ class BytePairs:
         ends = np.cumsum(sizes)
         n = int(ends[-1])
         ids = self.single[np.frombuffer(b"".join(words), np.uint8)]
-        word = np.repeat(np.arange(len(words)), sizes)
-        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+        after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
         after[ends - 1], before[ends - sizes] = -1, -1
         alive = np.ones(n, bool)
-        rank_at = np.full(n, -1, np.int64)
+        rank_at = np.full(n, -1, np.int32)
         queue = RankQueue(self.size)
 
         def look(positions: np.ndarray) -> None:
@@ -191,44 +191,31 @@ def blocks(texts: pd.Series, limit: int = BLOCK_CHARS):
         yield block
 
 
-def token_ids(spark: SparkSession, rank_file: str):
-    """A column function from a text to its token ids (binary, little-endian 32-bit).
+def coded(spark: SparkSession, rank_file: str):
+    """A column function from a text to its token ids (``ids``, little-endian 32-bit)
+    and the bytes that these decode to (``bytes``).
 
-    The rank file is sent to every executor.  A null text has no ids.
+    The rank file is sent to every executor.  A null text counts as an empty one.
     """
     spark.sparkContext.addFile(rank_file)
     name = os.path.basename(rank_file)
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("ids binary, bytes binary")
+    def code(texts: pd.Series) -> pd.DataFrame:
         pairs = _LOADED.get(name) or _LOADED.setdefault(name, BytePairs(read_ranks(SparkFiles.get(name))))
-        return pd.Series([ids for block in blocks(texts) for ids in pairs.encode(block)], dtype=object)
+        ids = [own for block in blocks(texts) for own in pairs.encode(block)]
+        return pd.DataFrame({"ids": ids, "bytes": [pairs.decode(own) for own in ids]}, dtype=object)
 
-    return encode.asNondeterministic()
-
-
-def decoded(spark: SparkSession, rank_file: str):
-    """A column function from token ids (as ``token_ids`` gives them) to the bytes they stand for."""
-    spark.sparkContext.addFile(rank_file)
-    name = os.path.basename(rank_file)
-
-    @F.pandas_udf("binary")
-    def decode(ids: pd.Series) -> pd.Series:
-        pairs = _LOADED.get(name) or _LOADED.setdefault(name, BytePairs(read_ranks(SparkFiles.get(name))))
-        return pd.Series([None if own is None else pairs.decode(own) for own in ids], dtype=object)
-
-    return decode.asNondeterministic()
+    return code.asNondeterministic()
 
 
 def byte_pair_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token count, with digests of its ids and of the decoded bytes."""
     rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
     docs = read(spark, root, "documents")
-    encoded = docs.select("doc_id", token_ids(spark, rank_file)("text").alias("ids"))
-    both = encoded.select("doc_id", "ids", decoded(spark, rank_file)("ids").alias("bytes"))
-    return both.select(
+    return docs.select("doc_id", coded(spark, rank_file)("text").alias("coded")).select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
+        (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.bytes", 256).alias("decoded_sha256"),
     )

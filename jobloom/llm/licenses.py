@@ -87,7 +87,8 @@ def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES
             entries.append(F.struct(F.lit(number).alias("notice"), F.lit(label).alias("label"), F.lit(rank[word]).alias("rank"), F.lit(position).alias("at"), F.lit(needed).alias("needed"), ranks.alias("notice_ranks")))
     index = docs.sparkSession.range(1).select(F.inline(F.array(*entries)))
 
-    hits = texts.select("doc_id", "words", F.posexplode("words").alias("place", "word")).filter(F.col("word").isin(sorted(first_words)))
+    near = texts.filter(F.arrays_overlap("words", F.array(*map(F.lit, sorted(first_words)))))
+    hits = near.select("doc_id", "words", F.posexplode("words").alias("place", "word")).filter(F.col("word").isin(sorted(first_words)))
     own = F.floor(F.col("place") / STEP).cast("int") * STEP
     starts = hits.select("doc_id", "words", F.explode(F.array(own, own - STEP)).alias("start")).filter("start >= 0")
     blocks = starts.select("doc_id", F.struct("start", F.slice("words", F.col("start") + 1, BLOCK).alias("words")).alias("block"))

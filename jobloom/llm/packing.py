@@ -9,6 +9,7 @@ to the least costly, each into the sequence of lowest cost that still has room.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ WINDOW_TOKENS = 1_000_000
 #: Cost of a token by itself, and of each pair of tokens in one document.
 LINEAR, QUADRATIC = 1.0, 1.0 / CAPACITY
 #: Encoded chunks of text a Python worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -52,9 +53,13 @@ class ChunkEncoder:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set().union(*split)
-        chunks = list(new)
+        words = [chunk for chunk in new if chunk.isascii() and chunk.isalpha()]
+        merged = self.tokenizer.model.tokenize  # letters alone only need lower case before they are merged
+        for word in words:
+            self.known[word] = array("I", [token.id for token in merged(word.lower())]).tobytes()
+        chunks = list(new.difference(words))
         for chunk, own in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)):
-            self.known[chunk] = np.array(own.ids, "<u4").tobytes()
+            self.known[chunk] = array("I", own.ids).tobytes()
         known = self.known.__getitem__
         return [b"".join(map(known, chunks)) for chunks in split]
 
