@@ -36,7 +36,7 @@ def salary_bounds(raw: Column | str) -> tuple[Column, Column]:
 # basic date, optionally a separator and a time, optionally an offset.
 _ISO_DATETIME = (
     r"^(?:(\d{4})-(\d{2})-(\d{2})|(\d{4})(\d{2})(\d{2}))"
-    r"(?:.(\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,]\d{1,9})?)?)?"
+    r"(?:.(\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,]\d+)?)?)?"
     r"(?:Z|[+-]\d{2}(?::?\d{2}(?::?\d{2}(?:\.\d{1,6})?)?)?)?)?$"
 )
 
@@ -119,17 +119,34 @@ def resolve_href(href: Column | str, base_url: Column | str) -> Column:
 
 
 def remove_dot_segments(url: Column | str) -> Column:
-    """Resolve ``/./`` and ``/seg/../`` in the path (a few levels deep)."""
-    u = F.regexp_replace(col_of(url), r"/\.(?=/|$|[?#])", "")
-    for _ in range(4):
-        u = F.regexp_replace(u, r"(^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?/(?!\.\.(?:/|$|[?#]))[^/?#]+/\.\.(?=/|$|[?#])", "$1")
-    return F.regexp_replace(u, r"(^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)/\.\.(?=/|$|[?#])", "$1")
+    """Resolve the ``.`` and ``..`` segments of the path, at any depth."""
+    u = col_of(url)
+    parts = r"^((?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?)([^?#]*)(.*)$"
+
+    def step(kept: Column, segment: Column) -> Column:
+        parent = F.when(F.size(kept) > 1, F.slice(kept, 1, F.size(kept) - 1)).otherwise(kept)
+        return F.when(segment == ".", kept).when(segment == "..", parent).otherwise(F.array_append(kept, segment))
+
+    path = F.aggregate(F.split(F.regexp_extract(u, parts, 2), "/"), F.array().cast("array<string>"), step)
+    resolved = F.concat(F.regexp_extract(u, parts, 1), F.array_join(path, "/"), F.regexp_extract(u, parts, 3))
+    return F.when(u.contains("/."), resolved).otherwise(u)
+
+
+_NUMERIC_REFERENCE = r"&#(?:[xX][0-9a-fA-F]{1,6}|[0-9]{1,7});"
+
+
+def _referenced(reference: Column) -> Column:
+    """The character of a numeric reference such as ``&#47;`` or ``&#x2F;``."""
+    digits = F.regexp_extract(reference, "([0-9a-fA-F]+);", 1)
+    code = F.when(reference.rlike("^&#[xX]"), digits).otherwise(F.hex(digits.try_cast("bigint")))
+    return F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
 
 
 def decode_entities(c: Column | str) -> Column:
-    """Decode the HTML character references that occur in attribute values."""
-    t = col_of(c)
-    for entity, char in (("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">"),
-                         ("&#47;", "/"), ("&#x2F;", "/"), ("&#x2f;", "/"), ("&#63;", "?"), ("&#35;", "#")):
+    """Decode character references: all numeric ones, and the names that occur in attribute values."""
+    text = col_of(c)
+    references = F.array_distinct(F.regexp_extract_all(text, F.lit(_NUMERIC_REFERENCE), F.lit(0)))
+    t = F.aggregate(references, text, lambda done, one: F.replace(done, one, _referenced(one)))
+    for entity, char in (("&quot;", '"'), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&nbsp;", "\u00a0"), ("&amp;", "&")):
         t = F.replace(t, F.lit(entity), F.lit(char))
-    return F.replace(t, F.lit("&amp;"), F.lit("&"))
+    return F.when(text.contains("&"), t).otherwise(text)

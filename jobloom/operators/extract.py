@@ -65,15 +65,15 @@ COMPANY_DETAIL_SCHEMA = (
     f"provinceFa:string,cityFa:string,benefits:array<{_LABEL}>>"
 )
 
-COMPANY_JOBS_SCHEMA = (
-    "array<struct<id:string,title:string,company:struct<nameFa:string,nameEn:string,pageUrl:string>,"
+COMPANY_JOB_SCHEMA = (
+    "struct<id:string,title:string,company:struct<nameFa:string,nameEn:string,pageUrl:string>,"
     f"location:struct<province:{_LABEL},city:{_LABEL}>,workType:{_LABEL},seniorityLevel:{_LABEL},"
     f"gender:{_LABEL},salary:{_LABEL},jobCategories:array<{_LABEL}>,benefits:array<{_LABEL}>,"
     "properties:struct<isRemote:boolean>,activationTime:struct<date:string>,"
-    "expireTime:struct<date:string,isExpired:boolean>>>"
+    "expireTime:struct<date:string,isExpired:boolean>>"
 )
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 # --- labels -----------------------------------------------------------------
@@ -129,7 +129,9 @@ def with_payload(pages: DataFrame, key_substring: Column | str) -> DataFrame:
     block = F.regexp_extract(F.col("html"), _STATE_BLOCK, 0)
     found = F.col("_block")
     body = found.substr(F.lit(len(STATE_OPEN) + 1), F.length(found) - len(STATE_OPEN) - len(STATE_CLOSE))
-    state = F.from_json(body, "map<string,string>", _STRICT_JSON)
+    # read as the only item of an array, so that text after the object makes it invalid
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", _STRICT_JSON)
+    state = F.when(F.size(items) == 1, F.get(items, 0))
     first = F.get(F.filter(F.map_entries(F.col("_state")), lambda e: F.instr(e.getField("key"), sub) > 0), 0)
     out = (
         pages.withColumn("_block", block)
@@ -293,11 +295,11 @@ def job_summaries(captures: DataFrame, sites: DataFrame, list_key: str = COMPANY
     pages = latest_capture(_parsed_captures(captures, ("company",), list_key).select(
         "source_code", "run_id", "url", "payload", "error", "fetched_at", "landed_at", "html_digest"))
     pages = pages.where(F.col("error").isNull() & F.ltrim(F.col("payload")).startswith("["))
-    items = F.from_json("payload", COMPANY_JOBS_SCHEMA, _STRICT_JSON)
+    items = F.from_json("payload", "array<string>", _STRICT_JSON)  # each item by itself: others may be no objects
     df = with_base_url(pages, sites).select(
         "source_code", "run_id", "url", "base_url", "fetched_at", "landed_at",
-        F.posexplode(items).alias("pos", "_j"),
-    ).where(F.col("_j").isNotNull() & F.col("_j.id").isNotNull())
+        F.posexplode(items).alias("pos", "_item"),
+    ).withColumn("_j", F.from_json("_item", COMPANY_JOB_SCHEMA, _STRICT_JSON)).where(F.col("_j.id").isNotNull())
     j = F.col("_j")
     company = j.getField("company")
     page_url = company.getField("pageUrl")
@@ -334,13 +336,15 @@ SUMMARY_COLUMNS = (
 
 # --- links on listing pages ----------------------------------------------------
 
-_COMMENT = r"(?s)<!--.*?(?:-->|$)"
-_SCRIPT = r"(?is)<script\b.*?(?:</script\s*>|$)"
+#: Comments and scripts, whichever begins first: a script may hold the signs of a comment.
+_HIDDEN = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)"
 _ANCHOR = r"(?is)<a\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
 
 
 def _attr(tag: Column, name: str) -> Column:
-    pattern = rf"(?is)\s{name}\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'=<>`]+))"
+    """The value of an attribute, read from the start of the tag past all others."""
+    other = rf"[\s/]+(?!{name}[\s=/>])[^\s=>/]+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+))?"
+    pattern = rf"(?is)^<a(?:{other})*[\s/]+{name}\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'=<>`]+))"
     found = tag.rlike(pattern)
     value = F.concat(F.regexp_extract(tag, pattern, 1), F.regexp_extract(tag, pattern, 2),
                      F.regexp_extract(tag, pattern, 3))
@@ -361,13 +365,13 @@ def listing_links(captures: DataFrame, sites: DataFrame, job_card_class: str = "
     capture of each listing page counts.
     """
     pages = captures.where(F.col("kind") == "listing")
-    clean = F.regexp_replace(F.regexp_replace(F.col("html"), _COMMENT, ""), _SCRIPT, "")
+    clean = F.regexp_replace(F.col("html"), _HIDDEN, "")
     df = with_base_url(pages, sites).select(
         "source_code", "run_id", "url", "keyword", "page_no", "base_url", "fetched_at", "landed_at",
         html_digest().alias("html_digest"),
         F.regexp_extract_all(clean, F.lit(_ANCHOR), 0).alias("_tags"),
     )
-    token = rf"(?i)(^|\s){job_card_class}(\s|$)"
+    token = rf"(^|\s){job_card_class}(\s|$)"
 
     def anchor(tag: Column) -> Column:
         href = decode_entities(_attr(tag, "href"))

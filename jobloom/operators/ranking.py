@@ -1,9 +1,9 @@
 """Ranks over a whole table without funnelling it through one task.
 
 ``Window.orderBy`` without a partition moves every row to a single task.
-``global_rank`` instead sorts with range partitioning, numbers rows within
-each sorted partition, and adds the row counts of all earlier partitions
-(one small row per partition, broadcast).
+``global_rank`` instead sorts with range partitioning, writes the rows down with
+their place in their partition, and adds the row counts of all earlier partitions
+(one small row per partition).
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.session import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the record number in its low 33 bits
 
 
@@ -19,15 +21,18 @@ def global_rank(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
 
     ``order`` must be a total order (end it with a unique column) so that
     the sort, and therefore the ranks, are deterministic on recomputation.
+    Counts and ranks come from one written copy of the sorted rows: a second
+    sort could cut them into other partitions.
     """
     mid = F.monotonically_increasing_id()
     numbered = df.orderBy(*order).withColumn("_mid", mid)
     numbered = numbered.withColumn("_part", F.shiftright("_mid", _ROW_BITS)).withColumn(
         "_row", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1))
+    numbered = materialize(numbered)
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    ranked = numbered.join(F.broadcast(offsets), "_part")
+    ranked = numbered.join(offsets, "_part")
     return ranked.withColumn(name, (F.col("_offset") + F.col("_row") + 1).cast("bigint")).drop(
         "_mid", "_part", "_row", "_offset")
 

@@ -77,9 +77,7 @@ class Batch:
     @cached_property
     def profiles(self) -> DataFrame:
         """Normalized, validated company pages referenced by a batch record."""
-        runs = self.records.select(*RUN_KEY).distinct()
-        pages = self.data.captures("company").join(runs, RUN_KEY, "left_semi")
-        checked = quality.validate_companies(normalize.normalize_companies(extract.raw_companies(pages)))
+        checked = quality.validate_companies(normalize.normalize_companies(extract.raw_companies(self.data.captures("company"))))
         wanted = self.records.select(*RUN_KEY, F.col("raw_company_url").alias("url")).distinct()
         return materialize(self.in_replay_order(checked.join(wanted, [*RUN_KEY, "url"], "left_semi")))
 

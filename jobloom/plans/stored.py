@@ -53,12 +53,14 @@ def lookup_by_key(spark: SparkSession, root: str) -> DataFrame:
         "source_code", "website_job_id", F.col("job_id").isNotNull().alias("found"), "job_id", "title", "status")
 
 
+JOB_VIEW_COLUMNS = (
+    "id", "source", "website_job_id", "title", "company_name", "category_name", "sub_category_name",
+    "employment_type", "province", "city", "salary_min", "salary_max", "status", "skills", "scraped_at", "updated_at")
+
+
 def job_export_view(spark: SparkSession, root: str, site_code: str = DEFAULT_SITE) -> DataFrame:
     """Denormalized export rows of one site's stored jobs."""
-    return _job_export(Data(spark, root), site_code).select(
-        "id", "source", "website_job_id", "title", "company_name", "category_name", "sub_category_name",
-        "employment_type", "province", "city", "salary_min", "salary_max", "status", "skills", "scraped_at",
-        "updated_at")
+    return _job_export(Data(spark, root), site_code).select(*JOB_VIEW_COLUMNS)
 
 
 def company_export_view(spark: SparkSession, root: str, site_code: str = DEFAULT_SITE) -> DataFrame:
@@ -182,7 +184,7 @@ def json_export(spark: SparkSession, root: str, site_code: str = DEFAULT_SITE,
     keys in its object."""
     data = Data(spark, root)
     folder = _export_folder(out_root or sinks.work_root(spark, "exports"), site_code, exported_at)
-    paths = write_json_export(_job_export(data, site_code), _company_export(data, site_code),
+    paths = write_json_export(_job_export(data, site_code).select(*JOB_VIEW_COLUMNS), _company_export(data, site_code),
                               _export_header(data, site_code, exported_at), folder)
     text = spark.read.text(paths["jobs_json"])
     return text.select(F.get_json_object("value", "$.id").alias("id"),

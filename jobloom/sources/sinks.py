@@ -55,11 +55,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header row; values are quoted where needed.  An empty frame
     still gives a file with the header."""
     (df.write.mode("errorifexists").option("header", "true").option("quoteAll", "false")
-     .option("escape", '"').option("emptyValue", '""').csv(path))
+     .option("escape", '"').option("emptyValue", '""').option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).option("header", "true").option("escape", '"')
+    """Read such a file back: an empty field is NULL, a quoted empty one is an empty string."""
+    return (spark.read.schema(schema).option("header", "true").option("escape", '"').option("nullValue", "\u0001")
             .option("multiLine", "true").csv(path))
 
 

@@ -36,20 +36,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy work on a small scan every core of the cluster.
-
-    A scan yields one task per file split; a small archive in one Parquet
-    row group is a single task, and parsing it would run on one core.  Such
-    a scan is redistributed round-robin.  A large archive already has more
-    splits than cores and is left as it is, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class Tables:
     """Lazy access to the tables of one data folder."""
 

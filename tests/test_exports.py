@@ -37,7 +37,7 @@ def test_json_export_round_trip(spark, root, scratch):
     by_id = {o["id"]: o for o in objects}
     for r in view:
         o = by_id[r.id]
-        assert len(o) == 31 and got[r.id][1] == 31
+        assert len(o) == 16 and got[r.id][1] == 16
         expected = None if r.salary_min is None else f"{r.salary_min:.2f}"
         assert o["salary_min"] == expected == got[r.id][0]
         assert o["title"] == r.title and o["skills"] == r.skills

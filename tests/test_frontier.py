@@ -6,6 +6,7 @@ captured, so this runs on the largest folder."""
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
@@ -15,11 +16,16 @@ from jobloom.operators import frontier
 from jobloom.plans import crawl
 from tests.helpers import norm, spark_rows
 from tests.test_links import page_links
-from tests.page_model import latest_pages, url_job_id
+from tests.page_model import latest_pages
 
 MAX_PAGES = 5
 
 
+def id_after_jobs(url):
+    """The listed links of the data all read .../jobs/<id>/<slug>."""
+    return re.search(r"/jobs/([^/]+)", url)[1]
+
+
 def rows(items):
     return sorted((tuple(norm(v) for v in row) for row in items), key=repr)
 
@@ -58,14 +64,14 @@ def walk(spark, data_root):
                 break
             page = found[1]
             jobs, _ = page_links(page["html"], site.base_url)
-            new = sum((source, url_job_id(u)) not in stored for u in jobs)
+            new = sum((source, id_after_jobs(u)) not in stored for u in jobs)
             counted = page_no
             if not jobs:
                 reason = "empty"
                 break
             streak = streak + 1 if new == 0 else 0
             kept = page_no
-            kept_links += [(source, run, url_job_id(u), u, keyword, page_no, keyword_pos, i) for i, u in enumerate(jobs)]
+            kept_links += [(source, run, id_after_jobs(u), u, keyword, page_no, keyword_pos, i) for i, u in enumerate(jobs)]
             if source in with_jobs and streak >= 2:
                 reason = "no_new"
                 break

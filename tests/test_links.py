@@ -3,6 +3,7 @@ by Python's HTML parser and URL joining."""
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 from urllib.parse import quote, urljoin
 
@@ -10,11 +11,16 @@ import pytest
 
 from jobloom.plans import crawl
 from tests.helpers import norm, spark_rows
-from tests.page_model import latest_pages, url_job_id
+from tests.page_model import latest_pages
 
 FOLDERS = ["sf0.01", "odd"]
 
 
+def id_after_jobs(url):
+    """The listed links of the data all read .../jobs/<id>/<slug>."""
+    return re.search(r"/jobs/([^/]+)", url)[1]
+
+
 class Anchors(HTMLParser):
     """(href, class) of every <a> tag outside comments and scripts."""
 
@@ -56,7 +62,7 @@ def model_links(spark, root):
             continue
         jobs, companies = page_links(p["html"], sites[p["source_code"]])
         head = (p["source_code"], p["run_id"], p["url"], p["keyword"], p["page_no"])
-        out += [(*head, "job", i, u, url_job_id(u)) for i, u in enumerate(jobs)]
+        out += [(*head, "job", i, u, id_after_jobs(u)) for i, u in enumerate(jobs)]
         out += [(*head, "company", i, u, None) for i, u in enumerate(companies)]
     return out
 
