@@ -13,7 +13,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from jobloom.llm.words import mixed
 
 PACKED = "part int, settled boolean, docs binary, hashes binary, places binary"
 PACKED_SCHEMA = pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("docs", pa.binary()), ("hashes", pa.binary()), ("places", pa.binary())])
@@ -41,17 +42,26 @@ def for_each(starts: np.ndarray, of_group: np.ndarray, total: int) -> np.ndarray
     return np.repeat(of_group, np.diff(np.r_[starts, total]))
 
 
+def differences(column: np.ndarray) -> bytes:
+    """Integers as steps from one to the next, which compress well where they are in order."""
+    return np.diff(column, prepend=column.dtype.type(0)).tobytes()
+
+
 def packed_rows(part: np.ndarray, docs: np.ndarray, hashes: np.ndarray, places: np.ndarray | None = None, settled: bool = False) -> pa.RecordBatch:
-    """One row for each part that has entries; within it, a document's entries follow one another."""
-    order = np.lexsort((docs, part))
+    """One row for each part that has entries, in the order of documents and places."""
+    places = np.zeros(len(docs), "<u4") if places is None else places.astype("<u4")
+    order = np.lexsort((places, docs, part))
+    docs, hashes, places = docs[order].astype("<i8"), hashes[order], places[order]
     own, starts = np.unique(part[order], return_index=True)
     cuts = list(zip(starts.tolist(), np.r_[starts[1:], len(order)].tolist()))
-
-    def cut(column: np.ndarray | None) -> pa.Array:
-        column = column[order] if column is not None else np.zeros(0, np.uint8)
-        return pa.array([column[a:b].tobytes() for a, b in cuts], pa.binary())
-
-    return pa.record_batch([pa.array(own, pa.int32()), pa.array([settled] * len(own), pa.bool_()), cut(docs.astype("<i8")), cut(hashes), cut(places)], schema=PACKED_SCHEMA)
+    columns = [
+        pa.array(own, pa.int32()),
+        pa.array([settled] * len(own), pa.bool_()),
+        pa.array([differences(docs[a:b]) for a, b in cuts], pa.binary()),
+        pa.array([hashes[a:b].tobytes() for a, b in cuts], pa.binary()),
+        pa.array([differences(places[a:b]) if places[a:b].any() else b"" for a, b in cuts], pa.binary()),
+    ]
+    return pa.record_batch(columns, schema=PACKED_SCHEMA)
 
 
 def by_document(docs: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
@@ -63,27 +73,41 @@ def by_document(docs: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(own, pa.int64()), packed], names=["doc_id", "_found"])
 
 
-def matched(packed: DataFrame, settled: Callable[[bytes, bytes], np.ndarray], match: Callable[[np.ndarray, np.ndarray, bytes, bytes], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def matched(packed: DataFrame, kind: str, settled: Callable[[np.ndarray, np.ndarray], np.ndarray], match: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Bring each part's entries together and return what was found for each document.
 
-    ``match(part, docs, hashes, places)`` gets all entries of a task and returns the documents and
-    values of those that match; ``settled(hashes, places)`` gives the values of entries settled before.
-    The result has ``doc_id`` and ``_found``, an array of packed values.
+    ``match(part, docs, hashes, places)`` gets all entries of a task and returns the documents and values
+    (of type ``kind``) of those that match; ``settled(hashes, places)`` gives the values of entries settled
+    before.  Hashes come as bytes.  What was found travels back in packed rows too, and becomes one row for
+    each document: ``doc_id`` and ``_found``, its values as bytes.
     """
+    count = part_count(packed)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_ = []
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for part, done, docs, hashes, places in zip(*(column.to_pylist() for column in batch.columns)):
-                if done:
-                    yield by_document(np.frombuffer(docs, "<i8"), settled(hashes, places))
-                else:
-                    open_.append((np.full(len(docs) // 8, part, np.uint64), docs, hashes, places))
+                docs = np.cumsum(np.frombuffer(docs, "<i8"))
+                places = np.cumsum(np.frombuffer(places, "<u4"), dtype="<u4") if places else np.zeros(len(docs), "<u4")
+                yield part, done, docs, hashes, places
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_, found = [], []
+        for part, done, docs, hashes, places in unpacked(batches):
+            if done:
+                found.append((docs, settled(hashes, places)))
+            else:
+                open_.append((np.full(len(docs), part, np.uint64), docs, hashes, places))
         if open_:
             part, docs, hashes, places = zip(*open_)
-            docs, found = match(np.concatenate(part), np.frombuffer(b"".join(docs), "<i8"), b"".join(hashes), b"".join(places))
-            if len(docs):
-                yield by_document(docs, found)
-
-    found = packed.repartition(part_count(packed), "part").mapInArrow(run, "doc_id long, _found binary")
-    return found.groupBy("doc_id").agg(F.collect_list("_found").alias("_found"))
+            found.append(match(np.concatenate(part), np.concatenate(docs), b"".join(hashes), np.concatenate(places)))
+        if found:
+            docs, values = map(np.concatenate, zip(*found))
+            yield packed_rows(part_of(mixed(docs.astype(np.uint64)), count), docs, values.astype(kind))
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [(docs, np.frombuffer(values, kind)) for _, _, docs, values, _ in unpacked(batches)]
+        if found:
+            yield by_document(*map(np.concatenate, zip(*found)))
+
+    back = packed.repartition(count, "part").mapInArrow(run, PACKED)
+    return back.repartition(count, "part").mapInArrow(collect, "doc_id long, _found binary")

@@ -66,7 +66,7 @@ def anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 here = for_each(first, shared, len(own))
                 yield packed_rows(part_of(own[here], count), ids[here], keys(own[here]), settled=True)
 
-    def match(part: np.ndarray, ids: np.ndarray, packed: bytes, _: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def match(part: np.ndarray, ids: np.ndarray, packed: bytes, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         own = np.frombuffer(packed, "<u4")
         whole = part << np.uint64(32) | keys(own)
         order = np.argsort(whole, kind="stable")
@@ -77,7 +77,7 @@ def anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return ids[hit], keys(own[hit])
 
     packed = docs.select("doc_id", "text").mapInArrow(run, PACKED)
-    return matched(packed, lambda hashes, _: np.frombuffer(hashes, "<u4"), match)
+    return matched(packed, "<u4", lambda hashes, _: np.frombuffer(hashes, "<u4"), match)
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -87,7 +87,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             hashes, row, place = hashed(batch)
-            found = [np.frombuffer(b"".join(own), "<u4") for own in batch.column("_found").to_pylist()]
+            found = [np.frombuffer(own, "<u4") for own in batch.column("_found").to_pylist()]
             wanted = np.concatenate(found) | np.repeat(np.arange(len(found), dtype=np.uint64), [len(own) for own in found]) << np.uint64(32)
             blocks = whole_windows(row, block)
             anchor = np.zeros(len(row) + block + 1, np.int64)
@@ -108,16 +108,16 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             if later.any():
                 yield packed_rows(part[later], ids[later], np.zeros((later.sum(), 0)), place[later], settled=True)
 
-    def match(_: np.ndarray, ids: np.ndarray, packed: bytes, places: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def match(_: np.ndarray, ids: np.ndarray, packed: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         a, b = np.frombuffer(packed, "<u8").reshape(-1, 2).T
         order = np.lexsort((b, a))
-        ids, place, first = ids[order], np.frombuffer(places, "<u4")[order], group_starts(a[order], b[order])
+        ids, place, first = ids[order], places[order], group_starts(a[order], b[order])
         later = ids > for_each(first, np.minimum.reduceat(ids, first), len(ids))
         return ids[later], place[later]
 
     # with all columns, so that Spark exchanges the texts once for this join and for a later one
     near = docs.join(anchors(docs, window), "doc_id")
-    return matched(near.mapInArrow(run, PACKED), lambda _, places: np.frombuffer(places, "<u4"), match)
+    return matched(near.mapInArrow(run, PACKED), "<u4", lambda _, places: places, match)
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -137,7 +137,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             if places is None or not n_words:
                 out.append((text, n_words, 0))
                 continue
-            gone = covered(np.unique(np.frombuffer(b"".join(places), "<u4")).astype(np.int64), window, n_words)
+            gone = covered(np.unique(np.frombuffer(places, "<u4")).astype(np.int64), window, n_words)
             pieces = SPACE.split(text)
             lead, pieces = (pieces[1], pieces[2:]) if not pieces[0] else ("", pieces)
             spaces = [*pieces[1::2], ""]
@@ -146,7 +146,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
     docs = docs.drop("cut", "_found")
-    known, unknown = docs.filter("doc_id IS NOT NULL"), docs.filter("doc_id IS NULL").withColumn("_found", F.lit(None).cast("array<binary>"))
+    known, unknown = docs.filter("doc_id IS NOT NULL"), docs.filter("doc_id IS NULL").withColumn("_found", F.lit(None).cast("binary"))
     found = repeated_windows(known, window)
     joined = known.join(found, "doc_id", "left").select(*docs.columns, "_found").unionByName(unknown)
     done = joined.withColumn("cut", cut.asNondeterministic()("text", "_found"))

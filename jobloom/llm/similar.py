@@ -84,7 +84,7 @@ def shared_prefixes(docs: DataFrame) -> DataFrame:
                 here = for_each(first, shared, len(own))
                 yield packed_rows(part_of(own[here], count), ids[here], own[here], settled=True)
 
-    def match(_: np.ndarray, ids: np.ndarray, packed: bytes, __: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def match(_: np.ndarray, ids: np.ndarray, packed: bytes, __: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         own = np.frombuffer(packed, "<u8")
         order = np.argsort(own, kind="stable")
         first = group_starts(own[order])
@@ -92,11 +92,11 @@ def shared_prefixes(docs: DataFrame) -> DataFrame:
         return ids[order][shared], own[order][shared]
 
     packed = docs.select("doc_id", "text").mapInArrow(run, PACKED)
-    found = matched(packed, lambda hashes, _: np.frombuffer(hashes, "<u8"), match)
+    found = matched(packed, "<u8", lambda hashes, _: np.frombuffer(hashes, "<u8"), match)
 
     @F.pandas_udf("array<long>")
     def unpacked(column: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(np.frombuffer(b"".join(own), "<i8")) for own in column], dtype=object)
+        return pd.Series([np.unique(np.frombuffer(own, "<i8")) for own in column], dtype=object)
 
     return found.select("doc_id", unpacked.asNondeterministic()("_found").alias("tokens"))
 
