@@ -16,8 +16,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,18 +39,20 @@ CONTAINMENT = 0.8
 #: Blocks begin every STEP words; a notice of up to STEP words lies whole in one of them.
 BLOCK, STEP = 64, 32
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def words(text: str = "text") -> Column:
     """The text's words in lower case: runs of ASCII letters, digits and everything beyond ASCII (null: none)."""
-    return F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(WORD), F.lit(0))
+    lowered = F.translate(F.coalesce(F.col(text), F.lit("")), LETTERS, LETTERS.lower())
+    return F.array_remove(F.split(lowered, BETWEEN_WORDS), "")
 
 
 def phrase_places(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES) -> DataFrame:
     """Every place where a phrase's words stand one after another: doc_id, label, place (in words, from 0)."""
     longest = {max(phrase.split(), key=len) for _, phrase in phrases}
-    texts = docs.filter(reduce(or_, (F.contains(F.lower("text"), F.lit(word)) for word in sorted(longest)))).select("doc_id", words().alias("words"))
+    texts = docs.filter(F.col("text").rlike(f"(?i){'|'.join(sorted(longest))}")).select("doc_id", words().alias("words"))
     names = F.array(*(F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, phrase.split())).alias("words")) for label, phrase in phrases))
     places = texts.select("doc_id", "words", F.posexplode("words").alias("place", "word")).filter(F.col("word").isin([phrase.split()[0] for _, phrase in phrases]))
     named = places.select("doc_id", "words", "place", F.inline(names).alias("label", "phrase"))

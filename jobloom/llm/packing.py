@@ -46,6 +46,9 @@ class ChunkEncoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes] = {}
 
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids, as little-endian 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
@@ -53,11 +56,16 @@ class ChunkEncoder:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set().union(*split)
-        words = [chunk for chunk in new if chunk.isascii() and chunk.isalpha()]
-        merged = self.tokenizer.model.tokenize  # letters alone only need lower case before they are merged
-        for word in words:
-            self.known[word] = array("I", [token.id for token in merged(word.lower())]).tobytes()
-        chunks = list(new.difference(words))
+        # plain letters only need lower case before they are merged; a mark after them is a token by itself
+        merged, marks = self.tokenizer.model.tokenize, {"": b"", **{mark: self.whole(mark) for mark in ".,"}}
+        chunks = []
+        for chunk in new:
+            mark = chunk[-1:] if chunk[-1:] in marks else ""
+            letters = chunk[: len(chunk) - len(mark)]
+            if letters.isascii() and letters.isalpha():
+                self.known[chunk] = array("I", [token.id for token in merged(letters.lower())]).tobytes() + marks[mark]
+            else:
+                chunks.append(chunk)
         for chunk, own in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)):
             self.known[chunk] = array("I", own.ids).tobytes()
         known = self.known.__getitem__

@@ -3,7 +3,7 @@
 A passage is a window of 13 words.  Every document is indexed by its
 non-overlapping blocks of 7 words, and every rolling window of 7 words probes the
 index.  Any 13 words of a document hold one of its blocks whole, so each repeated
-passage makes a hit.  Around the hits, passages are compared by 128-bit
+passage makes a hit.  Around the hits, passages are compared by 96-bit
 fingerprints, and repeated passages that overlap join to maximal repeats.
 """
 
@@ -104,12 +104,13 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             first = group_starts(a, b)
             later = ids > for_each(first, np.minimum.reduceat(ids, first), len(a))
             part = part_of(a, count)
-            yield packed_rows(part[~later], ids[~later], np.column_stack([a, b])[~later], place[~later])
+            yield packed_rows(part[~later], ids[~later], np.column_stack([a.view("<u4").reshape(-1, 2), (b >> np.uint64(32)).astype("<u4")])[~later], place[~later])
             if later.any():
                 yield packed_rows(part[later], ids[later], np.zeros((later.sum(), 0)), place[later], settled=True)
 
     def match(_: np.ndarray, ids: np.ndarray, packed: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        a, b = np.frombuffer(packed, "<u8").reshape(-1, 2).T
+        own = np.frombuffer(packed, "<u4").reshape(-1, 3)
+        a, b = np.ascontiguousarray(own[:, :2]).view("<u8")[:, 0], own[:, 2]
         order = np.lexsort((b, a))
         ids, place, first = ids[order], places[order], group_starts(a[order], b[order])
         later = ids > for_each(first, np.minimum.reduceat(ids, first), len(ids))
@@ -157,5 +158,5 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def passage_cleanup(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document are kept, with a digest of them."""
     done = without_repeats(read(spark, root, "documents").select("doc_id", "text"))
-    kept = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    kept = F.array_join(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), ""), " ")
     return done.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
