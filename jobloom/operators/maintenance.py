@@ -111,6 +111,50 @@ def delete_sites(sites: DataFrame, jobs: DataFrame, companies: DataFrame, chosen
     return sites.join(deletable.select(F.col("id").alias("_gone")), sites["id"] == F.col("_gone"), "left_anti")
 
 
+def retire_site(tables: dict[str, DataFrame], code: str, with_content: bool) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete the site ``code``, with its jobs and companies when ``with_content``.
+
+    Skill links go with their jobs and history rows with their site; jobs
+    and errors that referred to a deleted row stay without the reference.
+    A site that a job or company still refers to is kept.  Returns the
+    tables afterwards and one row per row concerned: table_name, row_id and
+    action (deleted, detached or refused).
+    """
+    def rows(df: DataFrame, table: str, action: str) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.lit(action).alias("action"))
+
+    tables = dict(tables)
+    site = tables["job_sites"].where(F.col("code") == code).select("id")
+    of_site = site.select(F.col("id").alias("source_id")).distinct()
+    actions = []
+    if with_content:
+        jobs = tables["job_posts"].join(of_site, "source_id", "left_semi")
+        companies = tables["employers"].join(of_site, "source_id", "left_semi")
+        gone_jobs = jobs.select(F.col("id").alias("job_id")).distinct()
+        actions += [rows(jobs, "job_posts", "deleted"), rows(companies, "employers", "deleted"),
+                    rows(tables["job_skill_links"].join(gone_jobs, "job_id", "left_semi"), "job_skill_links", "deleted")]
+        tables |= delete_jobs(tables["job_posts"], tables["job_skill_links"], jobs)
+        gone_companies = companies.select(F.col("id").alias("company_id")).distinct()
+        actions.append(rows(tables["job_posts"].join(gone_companies, "company_id", "left_semi"), "job_posts", "detached"))
+        tables |= delete_companies(tables["employers"], tables["job_posts"], tables["job_skill_links"], companies)
+        tables.pop("deleted")
+    left = delete_sites(tables["job_sites"], tables["job_posts"], tables["employers"], site)
+    refused = site.join(left.select("id"), "id", "left_semi")
+    removed = site.join(left.select("id"), "id", "left_anti")
+    gone = removed.select(F.col("id").alias("source_id")).distinct()
+    history, errors = tables["run_history"], tables["error_log"]
+    actions += [rows(refused, "job_sites", "refused"), rows(removed, "job_sites", "deleted"),
+                rows(history.join(gone, "source_id", "left_semi"), "run_history", "deleted"),
+                rows(errors.join(gone, "source_id", "left_semi"), "error_log", "detached")]
+    marked = errors.join(gone.withColumnRenamed("source_id", "_gone"), F.col("source_id") == F.col("_gone"), "left")
+    tables |= {"job_sites": left, "run_history": history.join(gone, "source_id", "left_anti").select(history.columns),
+               "error_log": marked.withColumn("source_id", F.when(F.col("_gone").isNull(), F.col("source_id"))).drop("_gone")}
+    out = actions[0]
+    for part in actions[1:]:
+        out = out.unionByName(part)
+    return tables, out
+
+
 def resolve_errors(errors: DataFrame, chosen: DataFrame) -> DataFrame:
     """Mark chosen errors resolved; everything else is unchanged (idempotent)."""
     picked = chosen.select(F.col("id").alias("_pick")).distinct().withColumn("_hit", F.lit(True))
