@@ -40,6 +40,9 @@ STAGE_PARSE, TYPE_PARSE = "PARSE", "ParsingError"
 STAGE_PERSIST, TYPE_RANGE = "PERSIST", "ValidationError"
 STAGE_VALIDATE, TYPE_RULES = "VALIDATE", "ValidationFailedError"
 STAGE_CRAWL, TYPE_CRAWL = "CRAWL", "CrawlError"
+TYPE_AMBIGUOUS = "MultipleResultsFound"
+# Error type of a page that did not load, by its final fetch outcome.
+CRAWL_TYPES = {"permanent": "PermanentCrawlError", "rate_limited": "RateLimitedError", "transient": "TransientCrawlError"}
 
 
 def _fails(cond: Column) -> Column:
@@ -123,3 +126,23 @@ def job_page_errors(payloads: DataFrame, validated: DataFrame, known_sites: Data
         F.when(F.col("tier") == 1, F.lit(TYPE_RANGE)).otherwise(F.lit(TYPE_RULES)).alias("error_type"),
         F.array_join("reasons", "; ").alias("rule"))
     return unknown.unionByName(parse).unionByName(invalid).withColumn("resolved", F.lit(False))
+
+
+def job_failures(failed: DataFrame) -> DataFrame:
+    """Stage, error type and message of jobs that a run could not use.
+
+    ``failed`` tells whether the page was ``lost``, its ``final_outcome``, and
+    the ``tier`` and ``reasons`` of its record (NULL without a record).
+    """
+    lost, tier = F.col("lost"), F.col("tier")
+    crawl_type = F.lit(TYPE_CRAWL)
+    for outcome, name in CRAWL_TYPES.items():
+        crawl_type = F.when(F.col("final_outcome") == outcome, F.lit(name)).otherwise(crawl_type)
+    stage = (F.when(lost, F.lit(STAGE_CRAWL)).when(tier.isNull(), F.lit(STAGE_PARSE))
+             .when(tier == 1, F.lit(STAGE_PERSIST)).otherwise(F.lit(STAGE_VALIDATE)))
+    error_type = (F.when(lost, crawl_type).when(tier.isNull(), F.lit(TYPE_PARSE))
+                  .when(tier == 1, F.lit(TYPE_RANGE)).otherwise(F.lit(TYPE_RULES)))
+    message = (F.when(lost, F.lit("page not loaded")).when(tier.isNull(), F.lit("no job payload"))
+               .otherwise(F.array_join("reasons", "; ")))
+    return failed.select("source_code", "run_id", "url", stage.alias("stage"), error_type.alias("error_type"),
+                         message.alias("message"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators import discovery, extract, fetchlog, frontier, normalize, quality
@@ -17,6 +17,12 @@ from jobloom.sources import tables as T
 RUN_KEY = ["source_code", "run_id"]
 
 
+def run_status(found: Column, errors: Column) -> Column:
+    """Final status of a run with so many jobs and errors."""
+    return (F.when((errors > 0) & (found == 0), F.lit("FAILED"))
+            .when(errors > 0, F.lit("PARTIAL_SUCCESS")).otherwise(F.lit("SUCCESS")))
+
+
 class Run:
     """The intermediate results of crawl runs over one data folder.
 
@@ -120,20 +126,31 @@ class Run:
         """
         checked = self.checked(include_extra)
         listed_checked = checked.where(F.col("part") == "listed").select(
-            *RUN_KEY, "url", F.col("website_job_id").alias("record_id"), "valid")
+            *RUN_KEY, "url", F.col("website_job_id").alias("record_id"), "valid", "tier", "reasons")
         work = discovery.run_worklist(self.frontier, self.extra if include_extra else None)
         phase0 = work.where(F.col("phase") == discovery.PHASE_LISTED).join(listed_checked, [*RUN_KEY, "url"], "left")
         parts = phase0
         if include_extra:
             extra_checked = checked.where(F.col("part") == "extra").select(
-                *RUN_KEY, F.col("website_job_id").alias("_wid"), F.col("website_job_id").alias("record_id"), "valid")
+                *RUN_KEY, F.col("website_job_id").alias("_wid"), F.col("website_job_id").alias("record_id"), "valid",
+                "tier", "reasons")
             phase12 = work.where(F.col("phase") != discovery.PHASE_LISTED).join(
                 extra_checked, (work["source_code"] == extra_checked["source_code"]) &
                 (work["run_id"] == extra_checked["run_id"]) & (work["website_job_id"] == extra_checked["_wid"]),
-                "left").select(work["*"], "record_id", "valid")
+                "left").select(work["*"], "record_id", "valid", "tier", "reasons")
             parts = phase0.unionByName(phase12)
         return parts.withColumn("valid", F.coalesce(F.col("valid"), F.lit(False)))
 
+    def failures(self, include_extra: bool = True) -> DataFrame:
+        """One row per worklist job without a valid record: its page did not
+        load, holds no payload, or its record breaks a rule."""
+        lost = self.attached.where(~F.col("fetched")).select(
+            *RUN_KEY, "url", F.lit(discovery.PHASE_LISTED).alias("phase"), F.lit(True).alias("_lost"))
+        outcomes = self.url_summary.select(*RUN_KEY, "url", "final_outcome")
+        failed = (self.outcomes(include_extra).where(~F.col("valid"))
+                  .join(lost, [*RUN_KEY, "url", "phase"], "left").join(outcomes, [*RUN_KEY, "url"], "left"))
+        return quality.job_failures(failed.withColumn("lost", F.col("_lost").isNotNull()))
+
     def summary(self, include_extra: bool = True) -> DataFrame:
         """Per run counters and final status."""
         data = self.data
@@ -155,14 +172,12 @@ class Run:
             return F.coalesce(F.col(c), F.lit(0))
 
         found, errors = z("jobs_found"), z("jobs_error")
-        status = (F.when((errors > 0) & (found == 0), F.lit("FAILED"))
-                  .when(errors > 0, F.lit("PARTIAL_SUCCESS")).otherwise(F.lit("SUCCESS")))
         return out.select(
             *RUN_KEY, z("pages_crawled").cast("int").alias("pages_crawled"), found.cast("int").alias("jobs_found"),
             z("jobs_created").cast("int").alias("jobs_created"),
             (z("_valid") - z("jobs_created")).cast("int").alias("jobs_updated"),
             errors.cast("int").alias("jobs_error"), z("retry_count").cast("int").alias("retry_count"),
-            status.alias("status"))
+            run_status(found, errors).alias("status"))
 
 
 def _run(spark: SparkSession, root: str, keep: bool = False) -> Run:
@@ -295,18 +310,18 @@ def retry_queue(spark: SparkSession, root: str, base_seconds: int = fetchlog.DEF
     return fetchlog.retry_queue(Data(spark, root).table(T.FETCHES), base_seconds, max_retries)
 
 
-def run_history_rows(run: Run) -> DataFrame:
+def run_history_rows(run: Run, summary: DataFrame) -> DataFrame:
     """History rows of the archived runs: counters from the run summary and
     start and finish times from the run's page captures."""
     times = run.data.table(T.PAGES).groupBy(*RUN_KEY).agg(
         F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("finished_at"))
-    return run.summary().join(times, RUN_KEY, "left")
+    return summary.join(times, RUN_KEY, "left")
 
 
 def record_runs(spark: SparkSession, root: str) -> DataFrame:
     """Run history after appending (or updating) one row per archived run."""
     run = _run(spark, root, keep=True)
-    new = run_history_rows(run).select(
+    new = run_history_rows(run, run.summary()).select(
         "run_id", "status", "jobs_found", "jobs_created", "jobs_updated",
         F.col("jobs_error").alias("error_count"), "started_at", "finished_at")
     stored = run.data.table(T.RUNS).select(

@@ -16,16 +16,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.functions.keys import stable_id
 from jobloom.functions.text import blank_to_null
 from jobloom.operators import extract, merge, normalize, quality
 from jobloom.operators.merge import latest_records
 from jobloom.plans.common import DEFAULT_AS_OF, Data, norm_jobs, valid_jobs
-from jobloom.plans.crawl import RUN_KEY, Run
+from jobloom.plans.crawl import RUN_KEY, Run, run_history_rows, run_status
 from jobloom.session import materialize, scratch_path
 from jobloom.sources import tables as T
 
 # Timestamp stamped on rows a reproducible run writes.
 DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, 0, 0, 0)
+AMBIGUOUS_COMPANY = "company name matches several rows"
 
 
 class Batch:
@@ -164,7 +166,7 @@ class Batch:
             ~F.coalesce(F.col("_name_ambiguous"), F.lit(False)), F.col("company_id"))
         reject = (F.when(F.col("_prof_tier") == 1, F.lit("company founded_year between 1900 and 2100"))
                   .when(F.coalesce(F.col("ambiguous"), F.lit(False)) | F.coalesce(F.col("_name_ambiguous"), F.lit(False)),
-                        F.lit("company name matches several rows")))
+                        F.lit(AMBIGUOUS_COMPANY)))
         return materialize((recs.withColumn("_cid", company_id).drop("company_id").withColumnRenamed("_cid", "company_id")
                 .withColumn("company_error", reject)))
 
@@ -211,9 +213,10 @@ class Batch:
     def rejected(self) -> DataFrame:
         """Error rows of records rejected during company resolution."""
         bad = self.resolved.where(F.col("company_error").isNotNull())
-        return bad.select("source_id", F.lit(quality.STAGE_PERSIST).alias("stage"),
-                          F.lit(quality.TYPE_RANGE).alias("error_type"), F.col("company_error").alias("message"),
-                          "url", *RUN_KEY)
+        error_type = F.when(F.col("company_error") == AMBIGUOUS_COMPANY, F.lit(quality.TYPE_AMBIGUOUS)).otherwise(
+            F.lit(quality.TYPE_RANGE))
+        return bad.select(*RUN_KEY, "url", F.lit(quality.STAGE_PERSIST).alias("stage"), error_type.alias("error_type"),
+                          F.col("company_error").alias("message"))
 
     def next_tables(self) -> dict[str, DataFrame]:
         return {
@@ -339,6 +342,54 @@ def run_start_times(data: Data) -> DataFrame:
             .agg(F.min("fetched_at").alias("run_started_at")))
 
 
+def error_log_after(run: Run, batch: Batch, include_extra: bool) -> DataFrame:
+    """The stored errors, plus one unresolved row per job that the runs could
+    not load, parse, validate or assign to a company.  Ids come from the run,
+    page and stage, so ingesting a run again adds nothing."""
+    stored = batch.stored(T.ERRORS)
+    failed = run.failures(include_extra).unionByName(batch.rejected)
+    stamp = F.lit(batch.run_ts).cast("timestamp")
+    rows = batch.with_source_id(failed).select(
+        stable_id("error", *RUN_KEY, "url", "stage").alias("id"), "source_id", "stage", "error_type", "message", "url",
+        F.lit(False).alias("resolved"), stamp.alias("created_at"), stamp.alias("updated_at"))
+    new = rows.dropDuplicates(["id"]).join(stored.select("id"), "id", "left_anti")
+    return stored.unionByName(new, allowMissingColumns=True)
+
+
+def run_history_after(run: Run, batch: Batch, summary: DataFrame) -> DataFrame:
+    """The stored history with one row per ingested run.
+
+    A job whose company could not be resolved counts as an error, so created,
+    updated and failed jobs add up to the jobs found.  A company counts as
+    created in each run that names it before it is stored.
+    """
+    stored = batch.stored(T.RUNS)
+    companies = batch.stored(T.COMPANIES).select(F.col("id").alias("company_id"), F.lit(True).alias("_stored")).distinct()
+    known = run.known.withColumn("_known", F.lit(True))
+    jobs = batch.resolved.join(companies, "company_id", "left").join(known, ["source_code", "website_job_id"], "left")
+    rejected = F.col("company_error").isNotNull()
+    placed = ~rejected & F.col("company_id").isNotNull()
+    counts = jobs.groupBy(*RUN_KEY).agg(
+        F.count_if(rejected).alias("_rejected"),
+        F.count_distinct(F.when(rejected & F.col("_known").isNull(), F.col("website_job_id"))).alias("_rejected_new"),
+        F.count_distinct(F.when(placed & F.col("_stored").isNull(), F.col("company_id"))).alias("_new_companies"),
+        F.count_if(placed).alias("_placed"))
+    rows = batch.with_source_id(run_history_rows(run, summary).join(counts, RUN_KEY, "left")).fillna(
+        0, ["_rejected", "_rejected_new", "_new_companies", "_placed"])
+    found, errors = F.col("jobs_found"), F.col("jobs_error") + F.col("_rejected")
+    created = F.col("jobs_created") - F.col("_rejected_new")
+    stamp = F.lit(batch.run_ts).cast("timestamp")
+    before = stored.select("id", F.col("created_at").alias("_created_at"))
+    new = rows.withColumnRenamed("run_id", "id").join(before, "id", "left").select(
+        "id", "source_id", run_status(found, errors).alias("status"), "started_at", "finished_at", "pages_crawled",
+        "jobs_found", created.cast("int").alias("jobs_created"), (found - errors - created).cast("int").alias("jobs_updated"),
+        F.lit(0).alias("jobs_skipped_duplicate"), F.col("_new_companies").cast("int").alias("companies_created"),
+        (F.col("_placed") - F.col("_new_companies")).cast("int").alias("companies_updated"), "retry_count",
+        errors.cast("int").alias("error_count"), F.coalesce("_created_at", stamp).alias("created_at"),
+        stamp.alias("updated_at"))
+    return stored.join(new.select("id"), "id", "left_anti").unionByName(new)
+
+
 def apply_runs(data: Data, include_extra: bool, run_ts: dt.datetime, out_root: str,
                replay: bool = False) -> dict[str, DataFrame]:
     """Apply the archived runs' worklists as one batch and write the next
@@ -361,6 +412,11 @@ def apply_runs(data: Data, include_extra: bool, run_ts: dt.datetime, out_root: s
         out[name] = data.spark.read.parquet(f"{out_root}/{name}")
     history.write.mode("errorifexists").parquet(f"{out_root}/run_summaries")
     out["run_summaries"] = data.spark.read.parquet(f"{out_root}/run_summaries")
+    logs = {T.ERRORS: error_log_after(run, batch, include_extra),
+            T.RUNS: run_history_after(run, batch, out["run_summaries"])}
+    for name, df in logs.items():
+        df.write.mode("errorifexists").parquet(f"{out_root}/{name}")
+        out[name] = data.spark.read.parquet(f"{out_root}/{name}")
     return out
 
 

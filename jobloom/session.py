@@ -60,6 +60,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="jobloom-ckpt-", dir=os.environ.get("TMPDIR")))
     return sc.getCheckpointDir().rstrip("/")
 
