@@ -4,6 +4,11 @@ Repeated text compresses far better than prose and random text (encoded data,
 keys) hardly at all.  Both show in the ratio of a text's UTF-8 size to its
 zstandard size.  The ratio of ordinary prose rises with the length of the text,
 so each band of lengths has limits of its own.
+
+The lowest ratios lie above what base64 reaches at that length, above base32 from
+1 KB, and above hexadecimal digits from 3 KB; shorter prose compresses no better
+than such digits.  Encoded data is ASCII.  Scripts with three bytes a character
+compress less than Latin prose, so texts that are mostly not ASCII have lower limits.
 """
 
 from __future__ import annotations
@@ -22,22 +27,33 @@ from jobloom.llm.words import covered, window_hashes, word_hashes
 
 
 class Band(NamedTuple):
-    """Ratios allowed for texts (or chunks) of fewer than ``below`` bytes."""
+    """Ratios allowed for texts (or chunks) of fewer than ``below`` bytes.
+
+    ``lowest_wide`` replaces ``lowest`` where most bytes are not ASCII."""
 
     below: float
     lowest: float
     highest: float
+    lowest_wide: float
+
+    def allows(self, data: bytes, ratio: float) -> bool:
+        wide = not data.isascii() and 2 * len(data.translate(None, ASCII)) > len(data)
+        return (self.lowest_wide if wide else self.lowest) <= ratio <= self.highest
 
 
+ASCII = bytes(range(128))
 TEXT_BANDS = (
-    Band(128, 0.0, 2.5),
-    Band(512, 1.05, 3.0),
-    Band(2048, 1.2, 4.0),
-    Band(8192, 1.35, 5.0),
-    Band(float("inf"), 1.45, 6.0),
+    Band(128, 0.0, 2.5, 0.0),
+    Band(256, 1.09, 3.0, 1.05),
+    Band(512, 1.25, 3.0, 1.05),
+    Band(1024, 1.35, 4.0, 1.2),
+    Band(2048, 1.58, 4.0, 1.2),
+    Band(3072, 1.7, 5.0, 1.35),
+    Band(8192, 1.93, 5.0, 1.35),
+    Band(float("inf"), 2.05, 6.0, 1.45),
 )
 CHUNK_BYTES = 4096
-CHUNK_BAND = Band(float("inf"), 1.35, 5.0)
+CHUNK_BAND = Band(float("inf"), 1.93, 5.0, 1.35)
 #: A text with more than this share of its whole chunks outside the band is rejected.
 CHUNK_SHARE = 0.25
 LEVEL = 3
@@ -92,10 +108,10 @@ def compression_measures(bands: Sequence[Band] = TEXT_BANDS, chunk_band: Band =
         ratio = len(data) / len(compress(data)) if data else 0.0
         limits = next(band for band in bands if len(data) < band.below)
         whole = range(0, len(data) - chunk_bytes + 1, chunk_bytes)
-        bad = sum(not chunk_band.lowest <= chunk_bytes / len(compress(data[k : k + chunk_bytes])) <= chunk_band.highest for k in whole)
+        bad = sum(not chunk_band.allows(chunk, len(chunk) / len(compress(chunk))) for chunk in (data[k : k + chunk_bytes] for k in whole))
         bad_share = bad / len(whole) if len(whole) else 0.0
         failed = len(words) < MIN_WORDS or 100 * n_repeat > MAX_REPEAT_PERCENT * len(words)
-        kept = not failed and limits.lowest <= ratio <= limits.highest and bad_share <= chunk_share
+        kept = not failed and limits.allows(data, ratio) and bad_share <= chunk_share
         return len(words), len(text) - spaces, len(data) - len(data.translate(None, SYMBOLS)), repeated_lines(data), n_repeat, ratio, bad_share, failed, kept
 
     @F.pandas_udf(MEASURES)
