@@ -54,7 +54,7 @@ TEXT_BANDS = (
 )
 CHUNK_BYTES = 4096
 CHUNK_BAND = Band(float("inf"), 1.93, 5.0, 1.35)
-#: A text with more than this share of its whole chunks outside the band is rejected.
+#: A text with more than this share of its chunks outside the band is rejected.
 CHUNK_SHARE = 0.25
 LEVEL = 3
 
@@ -96,7 +96,8 @@ def compression_measures(bands: Sequence[Band] = TEXT_BANDS, chunk_band: Band =
 
     A null text counts as one without words.  A text fails with fewer than 20
     words, with more than 30 % of its words in repeated 8-word windows, when its
-    ratio leaves the band of its length, or when too many whole chunks leave theirs.
+    ratio leaves the band of its length, or when too many chunks leave theirs.  The
+    last chunk is the end of the text, so chunks cover every byte of a text that holds one.
     """
 
     def measure(text: str | None, compress) -> tuple:
@@ -107,9 +108,11 @@ def compression_measures(bands: Sequence[Band] = TEXT_BANDS, chunk_band: Band =
         spaces = len(data) - len(data.translate(None, SPACES))
         ratio = len(data) / len(compress(data)) if data else 0.0
         limits = next(band for band in bands if len(data) < band.below)
-        whole = range(0, len(data) - chunk_bytes + 1, chunk_bytes)
+        whole = [*range(0, len(data) - chunk_bytes + 1, chunk_bytes)]
+        if whole and len(data) % chunk_bytes:
+            whole.append(len(data) - chunk_bytes)  # overlaps the one before, so that the end is judged too
         bad = sum(not chunk_band.allows(chunk, len(chunk) / len(compress(chunk))) for chunk in (data[k : k + chunk_bytes] for k in whole))
-        bad_share = bad / len(whole) if len(whole) else 0.0
+        bad_share = bad / len(whole) if whole else 0.0
         failed = len(words) < MIN_WORDS or 100 * n_repeat > MAX_REPEAT_PERCENT * len(words)
         kept = not failed and limits.allows(data, ratio) and bad_share <= chunk_share
         return len(words), len(text) - spaces, len(data) - len(data.translate(None, SYMBOLS)), repeated_lines(data), n_repeat, ratio, bad_share, failed, kept
