@@ -52,6 +52,11 @@ def least_shared(size: int | Column) -> int | Column:
     return 1 + (F.floor(size / 10).cast("int") if isinstance(size, Column) else size // 10)
 
 
+def document_key() -> Column:
+    """The id of a document, or a number made from the text of a row without one."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 1))
+
+
 def summaries(docs: DataFrame) -> DataFrame:
     """Each document's number of shingles and a 128-bit digest of the set."""
 
@@ -61,7 +66,7 @@ def summaries(docs: DataFrame) -> DataFrame:
         digest = lambda salt: np.array([mixed(own ^ np.uint64(salt)).sum(dtype=np.uint64) for own in sets], np.uint64).view(np.int64)
         return pd.DataFrame({"n_shingles": [len(own) for own in sets], "a": digest(0x9E3779B97F4A7C15), "b": digest(0xC2B2AE3D27D4EB4F)})
 
-    return docs.select("doc_id", summary("text").alias("s")).select("doc_id", "s.*")
+    return docs.select("doc_id", "known", summary("text").alias("s")).select("doc_id", "known", "s.*")
 
 
 def shared_prefixes(docs: DataFrame) -> DataFrame:
@@ -142,12 +147,14 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT)
 def near_copies(docs: DataFrame) -> DataFrame:
     """Each document's group of near-copies: doc_id, n_shingles, component_id.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``.  ``component_id`` is the smallest id that links lead
+    ``docs`` needs ``doc_id`` and ``text``; every row gives one row.  Rows that repeat an id count as one
+    document.  A row without an id takes part under a number made from its text and keeps its null
+    ``doc_id``.  ``component_id`` is the smallest id that links lead
     to, the document's own if there is none.  A null text or one without words has no shingles and no
     links.  Documents with equal sets are compared once.  A group with more than 4096 documents is
     compared in blocks, two at a time.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(document_key().alias("doc_id"), F.col("doc_id").isNotNull().alias("known"), "text")
     sizes = materialize(summaries(docs))
     classes = sizes.filter("n_shingles > 0").groupBy("n_shingles", "a", "b").agg(F.min("doc_id").alias("first"))
     firsts = classes.select(F.col("first").alias("doc_id"), "n_shingles")
@@ -181,13 +188,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
     groups = connected(links)
 
     component = classes.join(groups, F.col("first") == F.col("id"), "left").select("n_shingles", "a", "b", F.coalesce("component", "first").alias("component"))
-    return sizes.join(component, ["n_shingles", "a", "b"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return sizes.join(component, ["n_shingles", "a", "b"], "left").select(F.when(F.col("known"), F.col("doc_id")).alias("doc_id"), "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of the smallest id from each group of near-copies, columns unchanged."""
-    kept = near_copies(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """``docs`` with the document of the smallest id from each group of near-copies, columns unchanged.
+
+    Of rows that repeat an id, the one with the longest text stays.  Rows without an id are grouped by their texts.
+    """
+    rows = docs.select(document_key().alias("key"), F.struct(*docs.columns).alias("row"))
+    kept = near_copies(docs.select(document_key().alias("doc_id"), "text")).filter("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    longest = F.max_by("row", F.struct(F.length("row.text"), F.xxhash64("row.text")))
+    return rows.join(kept, "key", "left_semi").groupBy("key").agg(longest.alias("row")).select("row.*")
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
