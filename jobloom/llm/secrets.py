@@ -1,15 +1,17 @@
 """Finding credentials in texts, with rules and a small character network.
 
 Rules find assignments (``password=...``), access keys and long hexadecimal
-strings.  A convolutional network over the characters of every other long token
-with a digit, and of the text around it, finds credentials the rules miss.  It is
-trained here on what the rules found, with the surrounding text hidden in half
-of the examples so that it learns what credentials themselves look like.
+strings.  A convolutional network over characters scores every other token that
+mixes kinds of characters or stands after a colon or equals sign, with the text
+around it.  It is trained on made-up examples and on what the rules found, with the
+surrounding text hidden in half of them so that it learns what credentials look like.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.llm.tables import read
+from jobloom.llm.words import word_hashes
+from jobloom.session import materialize
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ASSIGN_WORDS = (b"passw", b"secret", b"token", b"api")
@@ -26,17 +30,23 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "model")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
+TOKEN = re.compile(r"[A-Za-z0-9+/_.\-!@#$%^&*~?\\]{6,}={0,2}")
+DIGIT, LETTER, SYMBOL = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]"), re.compile(r"[+!@#$%^&*~?\\]")
+#: Tokens of this length need only a digit.
+LONG = 16
 
-#: Characters the network sees: before the candidate, of its start, of its end, and after it.
-BEFORE, HEAD, TAIL, AFTER = 24, 32, 16, 8
+#: Characters the network sees: before the candidate, of it, and after it.
+BEFORE, WITHIN, AFTER = 24, 48, 8
 WIDTH, FILTERS = 5, 24
+#: Candidates scored at once.
+SCORED = 8192
 #: Most labelled findings of each class the network is trained on.
 SAMPLE_ROWS = 2000
 #: With fewer findings of either class there is no network, only rules.
 MIN_FINDINGS = 40
 RECALL = 0.98
+#: Tokens that no rule finds count as harmless in training below this probability.
+DOUBTFUL = 0.99
 
 SPANS = "array<struct<start:long,end:long,kind:string,score:double>>"
 
@@ -54,20 +64,61 @@ def rule_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Long tokens with a digit."""
-    return [match.span() for match in CANDIDATE.finditer(text) if DIGIT.search(match[0])]
+    """Tokens that mix letters with digits, symbols or inner capitals, long ones with a digit, and all after ``:`` or ``=``."""
+    found = []
+    for match in TOKEN.finditer(text):
+        start, own = match.start(), match[0].rstrip(".?!")
+        mixed = own[1:] != own[1:].lower() and own != own.upper()
+        if not mixed and not own.isalpha():
+            digit = DIGIT.search(own)
+            mixed = bool(digit and len(own) >= LONG or (digit or SYMBOL.search(own)) and LETTER.search(own))
+        if mixed or text[max(0, start - 4) : start].rstrip(" \t\n\"'`").endswith((":", "=")):
+            found.append(match.span())
+    return found
+
+
+def windows(start: int, end: int) -> list[tuple[int, int]]:
+    """A candidate in overlapping parts that the network sees whole."""
+    return [(k, k + WITHIN) for k in range(start, end - WITHIN, WITHIN // 2)] + [(max(start, end - WITHIN), end)]
 
 
 def codes(text: str, start: int, end: int) -> bytes:
     """The characters the network sees, as one byte each: 0 for none, 1-127 around
     the candidate and 128-255 within it (all beyond ASCII count as one)."""
     around = lambda part: bytes(min(max(ord(c), 1), 127) for c in part)
-    within = text[start:end]
-    tail = within[max(HEAD, len(within) - TAIL) :]
-    own = bytes(128 + min(ord(c), 127) for c in within[:HEAD]).ljust(HEAD, b"\0") + bytes(128 + min(ord(c), 127) for c in tail).ljust(TAIL, b"\0")
+    own = bytes(128 + min(ord(c), 127) for c in text[start:end][:WITHIN]).ljust(WITHIN, b"\0")
     return around(text[max(0, start - BEFORE) : start]).rjust(BEFORE, b"\0") + own + around(text[end : end + AFTER]).ljust(AFTER, b"\0")
 
 
+def examples(count: int = 1500, seed: int = 11) -> tuple[list[bytes], list[int], list[bool]]:
+    """Made-up credentials and harmless tokens: codes, labels, and whether only the text around tells."""
+    rng = random.Random(seed)
+    some = lambda chars, low, high: "".join(rng.choices(chars, k=rng.randint(low, high)))
+    word = lambda: "".join(rng.choice("bcdfghklmnprstvw") + rng.choice("aeiou") + rng.choice(["", "", "n", "r", "s"]) for _ in range(rng.randint(3, 4)))
+    path = lambda: "/".join(word() for _ in range(8)) + "/"
+    credentials = [
+        lambda: some(string.ascii_letters + string.digits, 10, 48),
+        lambda: some("0123456789abcdef", 12, 48),
+        lambda: some(string.ascii_letters, 12, 40),
+        lambda: word().capitalize().translate(str.maketrans("aeios", "43105")) + some(string.digits, 1, 4) + rng.choice(["", "!", "#", "$"]),
+        lambda: f"{path()[-rng.randint(4, 20):]}{some(string.ascii_letters + string.digits, 18, 30)}/{path()}"[:WITHIN],
+    ]
+    harmless = [
+        word, lambda: path()[rng.randint(0, 8) :][:WITHIN], lambda: f"/{word()}/" + f"{word()}/" * 8, lambda: word().capitalize(), lambda: word() + word().capitalize(), lambda: f"{word()}-{word()}", lambda: f"{word()}/{word()}/{word()}.html",
+        lambda: f"{word()}{rng.randint(1, 99)}", lambda: f"{rng.randint(1990, 2030)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}", lambda: f"{word()}@{word()}.com",
+        lambda: f"www.{word()}.org", lambda: some(string.digits, 6, 16), lambda: "-".join(some(string.digits, 4, 4) for _ in range(4)), lambda: f"v{rng.randint(1, 9)}.{rng.randint(10, 99)}.{rng.randint(1, 9)}",
+    ]
+    keywords = ["pwd: ", "pwd=", "pass: ", "pass=", "passphrase: ", "login: ", "credential: ", "auth=", "private key: "]
+    others = ["", "", "see ", "name: ", "title=", "note: ", "date: ", "from: ", "id="]
+    out = []
+    for k in range(count):
+        label, plain = k % 2, k % 10 == 1
+        own = word() if plain else rng.choice(credentials if label else harmless)()
+        before = f"{word()} {word()} {rng.choice(keywords if plain or label and rng.random() < 0.5 else others)}"
+        out.append((codes(f"{before}{own} {word()}", len(before), len(before) + len(own)), label, plain))
+    return tuple(map(list, zip(*out)))
+
+
 class Network(NamedTuple):
     """One convolution over characters, the maximum of each filter, and a
     logistic output; ``scale`` and ``shift`` calibrate it to a probability."""
@@ -93,9 +144,12 @@ class Network(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.scale * self.logits(x) + self.shift, -30, 30)))
 
 
-def train(x: np.ndarray, y: np.ndarray, steps: int = 600, seed: int = 7, recall: float = RECALL) -> Network:
+def train(x: np.ndarray, y: np.ndarray, steps: int = 600, seed: int = 7, recall: float = RECALL, plain: np.ndarray | None = None) -> Network:
     """Fit on three quarters of the findings; on the rest, calibrate the
-    probability and take the highest threshold that still finds ``recall`` of the credentials."""
+    probability and take the highest threshold that still finds ``recall`` of the
+    credentials.  In training, the text around them always shows where ``plain``
+    says that nothing else tells."""
+    plain = np.zeros(len(x), bool) if plain is None else plain
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(x))
     held, fit = order[::4], np.setdiff1d(order, order[::4])
@@ -105,7 +159,7 @@ def train(x: np.ndarray, y: np.ndarray, steps: int = 600, seed: int = 7, recall:
     for step in range(1, steps + 1):
         rows = np.concatenate([rng.choice(own, 48) for own in classes])
         batch = x[rows].copy()
-        hidden = rng.random(len(rows)) < 0.5
+        hidden = (rng.random(len(rows)) < 0.5) & ~plain[rows]
         batch[hidden, :BEFORE] = 0
         batch[hidden, -AFTER:] = 0
         net = Network(params[0], params[1], params[2], params[3][0])
@@ -127,57 +181,85 @@ def train(x: np.ndarray, y: np.ndarray, steps: int = 600, seed: int = 7, recall:
         scale, shift = scale - 0.1 * float((error * scores).mean() + 0.01 * (scale - 1)), shift - 0.1 * float(error.mean())
     net = net._replace(scale=scale, shift=shift)
     found = np.sort(net.probabilities(x[held][truth == 1]))
-    return net._replace(threshold=max(0.5, float(found[int((1 - recall) * len(found))])) if len(found) else 0.5)
+    return net._replace(threshold=max(0.5, float(found[int((1 - recall) * len(found))]))) if len(found) else net
+
 
+def touched(span: tuple[int, int], rules: list[tuple[int, int, str]]) -> bool:
+    """Whether a rule found a part of ``span``."""
+    return any(start < span[1] and span[0] < end for start, end, _ in rules)
 
-def findings(docs: DataFrame) -> DataFrame:
-    """Every candidate of every text as the network sees it, labelled 1 where a rule finds it."""
 
-    @F.pandas_udf("array<struct<codes:binary,label:int>>")
+def findings(docs: DataFrame, sample_rows: int) -> DataFrame:
+    """Candidates as the network sees them, labelled 1 where a rule finds them: of each
+    batch of texts the ``sample_rows`` of each label with the smallest hashes."""
+
+    @F.pandas_udf("array<struct<codes:binary,label:int,pick:long>>")
     def labelled(texts: pd.Series) -> pd.Series:
-        out = []
+        best = [{}, {}]
+        smallest = lambda own: dict(sorted(own.items(), key=lambda item: item[1])[:sample_rows])
         for text in texts:
             text = text or ""
             rules = rule_spans(text)
-            out.append([{"codes": codes(text, *span), "label": int(any(s < span[1] and span[0] < e for s, e, _ in rules))} for span in candidates(text)])
-        return pd.Series(out, dtype=object)
+            seen = [[], []]
+            for span in (part for whole in candidates(text) for part in windows(*whole)):
+                seen[touched(span, rules)].append(codes(text, *span))
+            for label in (0, 1):
+                best[label].update(zip(seen[label], (word_hashes(seen[label]) >> np.uint64(1)).tolist()))
+                if len(best[label]) > 4 * sample_rows:
+                    best[label] = smallest(best[label])
+        rows = [{"codes": own, "label": label, "pick": pick} for label in (0, 1) for own, pick in smallest(best[label]).items()]
+        return pd.Series([rows, *([[]] * (len(texts) - 1))][: len(texts)], dtype=object)
 
-    return docs.select(F.explode(labelled("text")).alias("f")).select("f.*")
+    return docs.select(F.explode(labelled.asNondeterministic()("text")).alias("f")).select("f.*")
 
 
 def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network | None:
-    """Train on at most ``sample_rows`` distinct findings of each class, chosen by
-    hash; None when there are too few.  Only this sample reaches the driver."""
-    rows = findings(docs).withColumn("pick", F.xxhash64("codes"))
-    chosen = rows.groupBy("label", "pick").agg(F.first("codes").alias("codes"))
+    """Train on the made-up examples and on at most ``sample_rows`` distinct findings of
+    each class, chosen by hash.  Only this sample reaches the driver."""
+    chosen = materialize(findings(docs, sample_rows).groupBy("label", "pick").agg(F.min("codes").alias("codes")))
     parts = [chosen.filter(F.col("label") == label).orderBy("pick").limit(sample_rows) for label in (0, 1)]
     sample = parts[0].unionByName(parts[1]).toPandas().sort_values(["label", "pick"])
     if sample["label"].value_counts().reindex([0, 1], fill_value=0).min() < MIN_FINDINGS:
         return None
-    x = np.frombuffer(b"".join(map(bytes, sample["codes"])), np.uint8).reshape(len(sample), -1).astype(np.int64)
-    return train(x, sample["label"].to_numpy())
+    own, labels, plain = examples()
+    x = np.frombuffer(b"".join([*own, *map(bytes, sample["codes"])]), np.uint8).reshape(len(own) + len(sample), -1)
+    y, plain = np.array([*labels, *sample["label"]], np.int64), np.array([*plain, *[False] * len(sample)])
+    # what no rule finds may be a credential all the same: leave out what already looks like one
+    known = (np.arange(len(x)) < len(own)) | (y == 1)
+    sure = known | (train(x[known], y[known], plain=plain[known]).probabilities(x) < DOUBTFUL)
+    return train(x[sure], y[sure], plain=plain[sure])
 
 
 def secret_spans(network: Network | None):
     """A column function from a text to all its spans (code points, end exclusive).
 
-    A null text has none.  The network adds tokens that no rule touches.
+    A null text has none.  The network adds tokens that no rule covers whole.
     """
 
     @F.pandas_udf(SPANS)
     def scan(texts: pd.Series) -> pd.Series:
         out, seen = [], []
+
+        def score() -> None:
+            x = np.frombuffer(b"".join(own for *_, own in seen), np.uint8).reshape(len(seen), -1)
+            best = {}
+            for (row, span, _), value in zip(seen, network.probabilities(x).tolist()):
+                best[row, span] = max(value, best.get((row, span), 0.0))
+            for (row, (start, end)), value in best.items():
+                if value >= network.threshold:
+                    out[row].append({"start": start, "end": end, "kind": "model", "score": value})
+            seen.clear()
+
         for row, text in enumerate(texts):
             text = text or ""
             rules = rule_spans(text)
             out.append([{"start": s, "end": e, "kind": kind, "score": 1.0} for s, e, kind in rules])
             if network:
-                seen += [(row, span, codes(text, *span)) for span in candidates(text) if not any(s < span[1] and span[0] < e for s, e, _ in rules)]
+                seen += [(row, span, codes(text, *part)) for span in candidates(text) if not any(s <= span[0] and span[1] <= e for s, e, _ in rules) for part in windows(*span)]
+                if len(seen) >= SCORED:
+                    score()
         if seen:
-            x = np.frombuffer(b"".join(own for *_, own in seen), np.uint8).reshape(len(seen), -1).astype(np.int64)
-            for (row, (start, end), _), score in zip(seen, network.probabilities(x).tolist()):
-                if score >= network.threshold:
-                    out[row].append({"start": start, "end": end, "kind": "model", "score": score})
+            score()
         return pd.Series([sorted(spans, key=lambda s: (s["start"], KINDS.index(s["kind"]))) for spans in out], dtype=object)
 
     return scan.asNondeterministic()
