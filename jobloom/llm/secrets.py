@@ -42,8 +42,6 @@ WIDTH, FILTERS = 5, 24
 SCORED = 8192
 #: Most labelled findings of each class the network is trained on.
 SAMPLE_ROWS = 2000
-#: With fewer findings of either class there is no network, only rules.
-MIN_FINDINGS = 40
 RECALL = 0.98
 #: Tokens that no rule finds count as harmless in training below this probability.
 DOUBTFUL = 0.99
@@ -213,14 +211,12 @@ def findings(docs: DataFrame, sample_rows: int) -> DataFrame:
     return docs.select(F.explode(labelled.asNondeterministic()("text")).alias("f")).select("f.*")
 
 
-def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network | None:
+def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network:
     """Train on the made-up examples and on at most ``sample_rows`` distinct findings of
     each class, chosen by hash.  Only this sample reaches the driver."""
     chosen = materialize(findings(docs, sample_rows).groupBy("label", "pick").agg(F.min("codes").alias("codes")))
     parts = [chosen.filter(F.col("label") == label).orderBy("pick").limit(sample_rows) for label in (0, 1)]
     sample = parts[0].unionByName(parts[1]).toPandas().sort_values(["label", "pick"])
-    if sample["label"].value_counts().reindex([0, 1], fill_value=0).min() < MIN_FINDINGS:
-        return None
     own, labels, plain = examples()
     x = np.frombuffer(b"".join([*own, *map(bytes, sample["codes"])]), np.uint8).reshape(len(own) + len(sample), -1)
     y, plain = np.array([*labels, *sample["label"]], np.int64), np.array([*plain, *[False] * len(sample)])
