@@ -145,7 +145,7 @@ class Network(NamedTuple):
 def train(x: np.ndarray, y: np.ndarray, steps: int = 600, seed: int = 7, recall: float = RECALL, plain: np.ndarray | None = None) -> Network:
     """Fit on three quarters of the findings; on the rest, calibrate the
     probability and take the highest threshold that still finds ``recall`` of the
-    credentials.  In training, the text around them always shows where ``plain``
+    credentials without the text around them.  That text always shows where ``plain``
     says that nothing else tells."""
     plain = np.zeros(len(x), bool) if plain is None else plain
     rng = np.random.default_rng(seed)
@@ -178,8 +178,11 @@ def train(x: np.ndarray, y: np.ndarray, steps: int = 600, seed: int = 7, recall:
         error = 1 / (1 + np.exp(-np.clip(scale * scores + shift, -30, 30))) - truth
         scale, shift = scale - 0.1 * float((error * scores).mean() + 0.01 * (scale - 1)), shift - 0.1 * float(error.mean())
     net = net._replace(scale=scale, shift=shift)
-    found = np.sort(net.probabilities(x[held][truth == 1]))
-    return net._replace(threshold=max(0.5, float(found[int((1 - recall) * len(found))]))) if len(found) else net
+    alone = x[held][(truth == 1) & ~plain[held]].copy()
+    alone[:, :BEFORE] = 0
+    alone[:, -AFTER:] = 0
+    found = np.sort(net.probabilities(alone))
+    return net._replace(threshold=float(found[int((1 - recall) * len(found))])) if len(found) else net
 
 
 def touched(span: tuple[int, int], rules: list[tuple[int, int, str]]) -> bool:
