@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobloom.llm.words import mixed
 
@@ -20,9 +21,14 @@ PACKED = "part int, settled boolean, docs binary, hashes binary, places binary"
 PACKED_SCHEMA = pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("docs", pa.binary()), ("hashes", pa.binary()), ("places", pa.binary())])
 
 
+#: Text whose hashes one part takes, so that a task, which unpacks one part, needs some 100 MB at any size of the table.
+PART_BYTES = 8 << 20
+
+
 def part_count(docs: DataFrame) -> int:
-    """How many parts the hash range has: twice the session's shuffle partitions, as a task unpacks a whole part."""
-    return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """How many parts the hash range has, from the bytes of all texts."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
 
 
 def part_of(hashes: np.ndarray, count: int) -> np.ndarray:
@@ -73,15 +79,14 @@ def by_document(docs: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(own, pa.int64()), packed], names=["doc_id", "_found"])
 
 
-def matched(packed: DataFrame, kind: str, settled: Callable[[np.ndarray, np.ndarray], np.ndarray], match: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Bring each part's entries together and return what was found for each document.
+def matched(packed: DataFrame, count: int, kind: str, settled: Callable[[np.ndarray, np.ndarray], np.ndarray], match: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Bring the entries of each of ``count`` parts together and return what was found for each document.
 
     ``match(part, docs, hashes, places)`` gets all entries of a task and returns the documents and values
     (of type ``kind``) of those that match; ``settled(hashes, places)`` gives the values of entries settled
     before.  Hashes come as bytes.  What was found travels back in packed rows too, and becomes one row for
     each document: ``doc_id`` and ``_found``, its values as bytes.
     """
-    count = part_count(packed)
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -109,5 +114,5 @@ def matched(packed: DataFrame, kind: str, settled: Callable[[np.ndarray, np.ndar
         if found:
             yield by_document(*map(np.concatenate, zip(*found)))
 
-    back = packed.repartition(count, "part").mapInArrow(run, PACKED)
-    return back.repartition(count, "part").mapInArrow(collect, "doc_id long, _found binary")
+    back = packed.repartitionById(count, "part").mapInArrow(run, PACKED)
+    return back.repartitionById(count, "part").mapInArrow(collect, "doc_id long, _found binary")

@@ -44,9 +44,9 @@ def keys(hashes: np.ndarray) -> np.ndarray:
     return (hashes.astype(np.uint32) >> np.uint32(1)) << np.uint32(1)
 
 
-def anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def anchors(docs: DataFrame, count: int, window: int = WINDOW) -> DataFrame:
     """For each document, the keys of its blocks and windows that make a hit with another document."""
-    count, block = part_count(docs), (window + 1) // 2
+    block = (window + 1) // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -77,7 +77,7 @@ def anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return ids[hit], keys(own[hit])
 
     packed = docs.select("doc_id", "text").mapInArrow(run, PACKED)
-    return matched(packed, "<u4", lambda hashes, _: np.frombuffer(hashes, "<u4"), match)
+    return matched(packed, count, "<u4", lambda hashes, _: np.frombuffer(hashes, "<u4"), match)
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -117,18 +117,23 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return ids[later], place[later]
 
     # with all columns, so that Spark exchanges the texts once for this join and for a later one
-    near = docs.join(anchors(docs, window), "doc_id")
-    return matched(near.mapInArrow(run, PACKED), "<u4", lambda _, places: places, match)
+    near = docs.join(anchors(docs, count, window), "doc_id")
+    return matched(near.mapInArrow(run, PACKED), count, "<u4", lambda _, places: places, match)
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, and the struct ``cut`` (n_words, n_removed).
+def cleaned(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``, all other columns unchanged.
 
     Each word goes that lies in a window of 13 words which also starts in a document with a smaller
     ``doc_id``.  Windows are judged on the texts as they come in.  A text without such words stays as
     it is, a null text stays null and has no words.  Rows that repeat an id count as one document;
-    rows without an id stay whole.  Columns named ``cut`` and ``_found`` are replaced.
+    rows without an id stay whole.
     """
+    return without_repeats(docs, window).select("row.*")
+
+
+def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Like :func:`cleaned`, with each document as the struct ``row`` beside ``n_words`` and ``n_removed``."""
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -146,17 +151,19 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             out.append((kept, n_words, int(gone.sum())))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    docs = docs.drop("cut", "_found")
+    # other columns travel under numbers, so that none has the name of one that is added here
+    names = {name: name if name in ("doc_id", "text") else str(k) for k, name in enumerate(docs.columns)}
+    docs = docs.select(*(F.col(f"`{name}`").alias(own) for name, own in names.items()))
     known, unknown = docs.filter("doc_id IS NOT NULL"), docs.filter("doc_id IS NULL").withColumn("_found", F.lit(None).cast("binary"))
     found = repeated_windows(known, window)
     joined = known.join(found, "doc_id", "left").select(*docs.columns, "_found").unionByName(unknown)
     done = joined.withColumn("cut", cut.asNondeterministic()("text", "_found"))
-    columns = [F.col("cut.text").alias("text") if name == "text" else F.col(f"`{name}`") for name in docs.columns]
-    return done.select(*columns, F.struct("cut.n_words", "cut.n_removed").alias("cut"))
+    row = F.struct(*(F.col("cut.text" if own == "text" else own).alias(name) for name, own in names.items()))
+    return done.select(row.alias("row"), "cut.n_words", "cut.n_removed")
 
 
 def passage_cleanup(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document are kept, with a digest of them."""
     done = without_repeats(read(spark, root, "documents").select("doc_id", "text"))
-    kept = F.array_join(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), ""), " ")
-    return done.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+    kept = F.array_join(F.array_remove(F.split(F.coalesce("row.text", F.lit("")), r"[\x20\x09-\x0D]+"), ""), " ")
+    return done.select("row.doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))

@@ -31,8 +31,10 @@ from jobloom.session import materialize
 SHINGLE = 5
 #: Documents link when 100 * shared >= PERCENT * (shingles of either).
 PERCENT = 80
-#: Most documents of a group that one task compares with as many others.
-BLOCK_ROWS = 4096
+#: Most documents of a group that one task compares with as many others, and about as many shingles as they may have.
+BLOCK_ROWS, BLOCK_SHINGLES = 4096, 1_000_000
+#: Where the numbers of rows without an id begin, beyond all ids.
+UNNAMED = 1 << 62
 
 
 def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
@@ -53,8 +55,8 @@ def least_shared(size: int | Column) -> int | Column:
 
 
 def document_key() -> Column:
-    """The id of a document, or a number made from the text of a row without one."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 1))
+    """The id of a document, or a number from 2**62 on made from the text of a row without one."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(UNNAMED) + F.shiftrightunsigned(F.xxhash64("text"), 2))
 
 
 def summaries(docs: DataFrame) -> DataFrame:
@@ -62,9 +64,9 @@ def summaries(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("n_shingles long, a long, b long")
     def summary(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingles(text) for text in texts]
-        digest = lambda salt: np.array([mixed(own ^ np.uint64(salt)).sum(dtype=np.uint64) for own in sets], np.uint64).view(np.int64)
-        return pd.DataFrame({"n_shingles": [len(own) for own in sets], "a": digest(0x9E3779B97F4A7C15), "b": digest(0xC2B2AE3D27D4EB4F)})
+        digest = lambda own, salt: mixed(own ^ np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)
+        rows = ((len(own), digest(own, 0x9E3779B97F4A7C15), digest(own, 0xC2B2AE3D27D4EB4F)) for own in map(shingles, texts))
+        return pd.DataFrame(rows, columns=["n_shingles", "a", "b"], dtype="int64")
 
     return docs.select("doc_id", "known", summary("text").alias("s")).select("doc_id", "known", "s.*")
 
@@ -97,7 +99,7 @@ def shared_prefixes(docs: DataFrame) -> DataFrame:
         return ids[order][shared], own[order][shared]
 
     packed = docs.select("doc_id", "text").mapInArrow(run, PACKED)
-    found = matched(packed, "<u8", lambda hashes, _: np.frombuffer(hashes, "<u8"), match)
+    found = matched(packed, count, "<u8", lambda hashes, _: np.frombuffer(hashes, "<u8"), match)
 
     @F.pandas_udf("array<long>")
     def unpacked(column: pd.Series) -> pd.Series:
@@ -151,8 +153,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     document.  A row without an id takes part under a number made from its text and keeps its null
     ``doc_id``.  ``component_id`` is the smallest id that links lead
     to, the document's own if there is none.  A null text or one without words has no shingles and no
-    links.  Documents with equal sets are compared once.  A group with more than 4096 documents is
-    compared in blocks, two at a time.
+    links.  Documents with equal sets are compared once.  A large group is compared in blocks
+    of at most about 4096 documents and a million shingles, two at a time.
     """
     docs = docs.select(document_key().alias("doc_id"), F.col("doc_id").isNotNull().alias("known"), "text")
     sizes = materialize(summaries(docs))
@@ -167,9 +169,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
     tokens = materialize(rare.select("doc_id", "n_shingles", F.get("tokens", F.lit(0)).alias("group"), F.explode("tokens").alias("token")))
     matrix = tokens.groupBy("token", "group").agg(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
     fits = (F.col("largest") * 100 >= F.col("n_shingles") * PERCENT) & (F.col("smallest") * PERCENT <= F.col("n_shingles") * 100)
-    opened = materialize(tokens.drop("group").join(matrix, "token").filter(fits).select("doc_id", "group").distinct())
+    opened = materialize(tokens.drop("group").join(matrix, "token").filter(fits).select("doc_id", "n_shingles", "group").distinct())
 
-    blocks = opened.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"), F.count("*").alias("rows")).filter("rows > 1")
+    enough = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    blocks = opened.groupBy("group").agg(enough.alias("blocks"), F.count("*").alias("rows")).filter("rows > 1")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     tiles = opened.join(blocks, "group").select("doc_id", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     tiles = tiles.select("doc_id", F.struct("group", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")).alias("tile"))
