@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -132,21 +135,23 @@ def remove_dot_segments(url: Column | str) -> Column:
     return F.when(u.contains("/."), resolved).otherwise(u)
 
 
-_NUMERIC_REFERENCE = r"&#(?:[xX][0-9a-fA-F]{1,6}|[0-9]{1,7});"
+#: Characters by the names they have in HTML, as JSON.
+_NAMED = json.dumps({name: char for name, char in html5.items() if name.endswith(";")})
 
 
-def _referenced(reference: Column) -> Column:
-    """The character of a numeric reference such as ``&#47;`` or ``&#x2F;``."""
+def _decoded(part: Column) -> Column:
+    """Text with the character that its leading reference (``&amp;``, ``&#47;``, ``&#x2F;``) stands for."""
+    reference = F.regexp_extract(part, r"^&(#[0-9]{1,7};|#[xX][0-9a-fA-F]{1,6};|[0-9A-Za-z]+;)", 1)
     digits = F.regexp_extract(reference, "([0-9a-fA-F]+);", 1)
-    code = F.when(reference.rlike("^&#[xX]"), digits).otherwise(F.hex(digits.try_cast("bigint")))
-    return F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+    code = F.when(reference.rlike("^#[xX]"), digits).otherwise(F.hex(digits.try_cast("bigint")))
+    numeric = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+    named = F.try_element_at(F.from_json(F.lit(_NAMED), "map<string,string>"), reference)
+    char = F.when(reference.startswith("#"), numeric).when(reference != "", named)
+    return F.coalesce(F.concat(char, F.substring(part, F.length(reference) + 2, F.length(part))), part)
 
 
 def decode_entities(c: Column | str) -> Column:
-    """Decode character references: all numeric ones, and the names that occur in attribute values."""
+    """Decode each character reference once: all numeric ones, and all names that HTML knows."""
     text = col_of(c)
-    references = F.array_distinct(F.regexp_extract_all(text, F.lit(_NUMERIC_REFERENCE), F.lit(0)))
-    t = F.aggregate(references, text, lambda done, one: F.replace(done, one, _referenced(one)))
-    for entity, char in (("&quot;", '"'), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&nbsp;", "\u00a0"), ("&amp;", "&")):
-        t = F.replace(t, F.lit(entity), F.lit(char))
-    return F.when(text.contains("&"), t).otherwise(text)
+    parts = F.transform(F.split(text, "(?=&)"), _decoded)
+    return F.when(text.contains("&"), F.array_join(parts, "")).otherwise(text)

@@ -118,8 +118,11 @@ def nth(arr: Column, i: int) -> Column:
 
 # --- page state ---------------------------------------------------------------
 
-def with_payload(pages: DataFrame, key_substring: Column | str) -> DataFrame:
-    """Add ``payload_key``, ``payload`` (JSON text) and ``error`` to pages.
+def with_payload(pages: DataFrame, key_substring: Column | str, json_text: bool = False) -> DataFrame:
+    """Add ``payload_key``, ``payload`` and ``error`` to pages.
+
+    An object or array payload is JSON text; a string is given without its quotes and ``null`` as
+    NULL, unless ``json_text`` asks for these as JSON text too.
 
     ``key_substring`` may be a literal or a column (e.g. chosen by page kind).
     ``error`` is NO_STATE without a state block, BAD_JSON when the block is
@@ -130,7 +133,8 @@ def with_payload(pages: DataFrame, key_substring: Column | str) -> DataFrame:
     found = F.col("_block")
     body = found.substr(F.lit(len(STATE_OPEN) + 1), F.length(found) - len(STATE_OPEN) - len(STATE_CLOSE))
     # read as the only item of an array, so that text after the object makes it invalid
-    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", _STRICT_JSON)
+    kind = "variant" if json_text else "string"
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<map<string,{kind}>>", _STRICT_JSON)
     state = F.when(F.size(items) == 1, F.get(items, 0))
     first = F.get(F.filter(F.map_entries(F.col("_state")), lambda e: F.instr(e.getField("key"), sub) > 0), 0)
     out = (
@@ -144,23 +148,24 @@ def with_payload(pages: DataFrame, key_substring: Column | str) -> DataFrame:
             .when(F.col("_hit").isNull(), F.lit(NO_KEY)),
         )
         .withColumn("payload_key", F.col("_hit.key"))
-        .withColumn("payload", F.col("_hit.value"))
+        .withColumn("payload", F.to_json("_hit.value") if json_text else F.col("_hit.value"))
         .drop("_block", "_state", "_hit")
     )
     return out
 
 
-def _parsed_captures(captures: DataFrame, kinds: tuple[str, ...], key_substring: Column | str) -> DataFrame:
+def _parsed_captures(captures: DataFrame, kinds: tuple[str, ...], key_substring: Column | str,
+                     json_text: bool = False) -> DataFrame:
     """Per capture of the given page kinds: its payload (or error) and the
     fields that rank captures; the HTML is dropped."""
     pages = captures.where(F.col("kind").isin(*kinds)).withColumn("html_digest", html_digest())
-    return with_payload(pages, key_substring).drop("html")
+    return with_payload(pages, key_substring, json_text).drop("html")
 
 
 def page_payloads(captures: DataFrame) -> DataFrame:
     """Payload of each current job and company page, or why it is missing."""
     sub = F.when(F.col("kind") == "job", F.lit(JOB_DETAIL_KEY)).otherwise(F.lit(COMPANY_DETAIL_KEY))
-    parsed = _parsed_captures(captures, ("job", "company"), sub).select(
+    parsed = _parsed_captures(captures, ("job", "company"), sub, json_text=True).select(
         "source_code", "run_id", "url", "kind", "payload_key", "payload", "error",
         "fetched_at", "landed_at", "html_digest")
     return latest_capture(parsed).drop("html_digest")
@@ -338,17 +343,17 @@ SUMMARY_COLUMNS = (
 
 #: Comments and scripts, whichever begins first: a script may hold the signs of a comment.
 _HIDDEN = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)"
-_ANCHOR = r"(?is)<a\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+#: A whole ``<a>`` tag.  Its runs never give characters back, so a tag of any length needs no stack.
+_ANCHOR = r"(?i)<a\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>"
+_VALUE = r"\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+"
 
 
 def _attr(tag: Column, name: str) -> Column:
     """The value of an attribute, read from the start of the tag past all others."""
-    other = rf"[\s/]+(?!{name}[\s=/>])[^\s=>/]+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+))?"
-    pattern = rf"(?is)^<a(?:{other})*[\s/]+{name}\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'=<>`]+))"
-    found = tag.rlike(pattern)
-    value = F.concat(F.regexp_extract(tag, pattern, 1), F.regexp_extract(tag, pattern, 2),
-                     F.regexp_extract(tag, pattern, 3))
-    return F.when(found, value)
+    other = rf"[\s/]++(?!{name}[\s=/>])[^\s=>/]++(?:\s*+=\s*+(?:{_VALUE}))?+"
+    value = F.regexp_extract(tag, rf"(?i)^<a(?:{other})*+[\s/]++{name}\s*+=\s*+({_VALUE})", 1)
+    quoted = value.startswith('"') | value.startswith("'")
+    return F.when(quoted, F.substring(value, F.lit(2), F.length(value) - 2)).when(value != "", value)
 
 
 def listing_links(captures: DataFrame, sites: DataFrame, job_card_class: str = "desktop-job-card",
