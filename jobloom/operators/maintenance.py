@@ -26,6 +26,16 @@ def _violation(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
                      F.lit(column).alias("column_name"))
 
 
+def _broken_rows(df: DataFrame, table: str) -> DataFrame:
+    """Rows that break a length or enum rule of their table, from one pass over it."""
+    broken = [("length", column, F.length(column) > limit) for column, limit in LENGTH_LIMITS.get(table, {}).items()]
+    broken += [("enum", column, ~F.col(column).isin(*domain)) for column, domain in ENUM_DOMAINS.get(table, {}).items()]
+    found = F.array(*(F.when(rule, F.struct(F.lit(name).alias("rule"), F.lit(column).alias("column_name")))
+                      for name, column, rule in broken))
+    return df.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
+                     F.inline(F.filter(found, lambda one: one.isNotNull())))
+
+
 def _orphans(child: DataFrame, table: str, fk: str, parent: DataFrame, small_parent: bool) -> DataFrame:
     """Child rows whose foreign key names no parent.  ``small_parent`` marks
     the fixed site table, broadcast explicitly; other parents are left to
@@ -52,14 +62,7 @@ def check_constraints(jobs: DataFrame, companies: DataFrame, links: DataFrame, s
                       categories: DataFrame, employment_types: DataFrame, skills: DataFrame) -> DataFrame:
     """Stored rows that break a declared length, enum, uniqueness or
     reference rule; one row per (table, row, rule, column)."""
-    tables = {"job_posts": jobs, "employers": companies}
-    parts = []
-    for table, limits in LENGTH_LIMITS.items():
-        for column, limit in limits.items():
-            parts.append(_violation(tables[table].where(F.length(column) > limit), table, "length", column))
-    for table, domains in ENUM_DOMAINS.items():
-        for column, domain in domains.items():
-            parts.append(_violation(tables[table].where(~F.col(column).isin(*domain)), table, "enum", column))
+    parts = [_broken_rows(jobs, "job_posts"), _broken_rows(companies, "employers")]
     parts.append(_duplicates(jobs, "job_posts", ["source_id", "website_job_id"], "website_job_id"))
     parts.append(_duplicates(links, "job_skill_links", ["job_id", "skill_id"], "skill_id"))
     parts += [

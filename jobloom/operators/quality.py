@@ -128,8 +128,8 @@ def job_page_errors(payloads: DataFrame, validated: DataFrame, known_sites: Data
     return unknown.unionByName(parse).unionByName(invalid).withColumn("resolved", F.lit(False))
 
 
-def job_failures(failed: DataFrame) -> DataFrame:
-    """Stage, error type and message of jobs that a run could not use.
+def page_failures(failed: DataFrame) -> DataFrame:
+    """Stage, error type and message of pages that a run could not use, one row per worklist position.
 
     ``failed`` tells whether the page was ``lost``, its ``final_outcome``, and
     the ``tier`` and ``reasons`` of its record (NULL without a record).
@@ -142,7 +142,7 @@ def job_failures(failed: DataFrame) -> DataFrame:
              .when(tier == 1, F.lit(STAGE_PERSIST)).otherwise(F.lit(STAGE_VALIDATE)))
     error_type = (F.when(lost, crawl_type).when(tier.isNull(), F.lit(TYPE_PARSE))
                   .when(tier == 1, F.lit(TYPE_RANGE)).otherwise(F.lit(TYPE_RULES)))
-    message = (F.when(lost, F.lit("page not loaded")).when(tier.isNull(), F.lit("no job payload"))
+    message = (F.when(lost, F.lit("page not loaded")).when(tier.isNull(), F.lit("no payload"))
                .otherwise(F.array_join("reasons", "; ")))
-    return failed.select("source_code", "run_id", "url", stage.alias("stage"), error_type.alias("error_type"),
+    return failed.select("source_code", "run_id", "position", "phase", "job_url", "url", stage.alias("stage"), error_type.alias("error_type"),
                          message.alias("message"))

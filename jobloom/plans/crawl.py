@@ -9,10 +9,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.operators import discovery, extract, fetchlog, frontier, normalize, quality
+from jobloom.operators import companies, discovery, extract, fetchlog, frontier, normalize, quality
 from jobloom.plans.common import DEFAULT_AS_OF, DEFAULT_MAX_PAGES, Data, raw_jobs
-from jobloom.session import materialize
+from jobloom.session import materialize, scratch_path
 from jobloom.sources import tables as T
+from jobloom.sources.sinks import append_once
 
 RUN_KEY = ["source_code", "run_id"]
 
@@ -36,6 +37,8 @@ class Run:
         self.as_of = as_of
         self.keep = keep
         self._checked: dict[bool, DataFrame] = {}
+        self._outcomes: dict[bool, DataFrame] = {}
+        self._placed: dict[bool, DataFrame] = {}
 
     def _kept(self, df: DataFrame) -> DataFrame:
         """Materialize a stage that several later stages read (when
@@ -124,32 +127,66 @@ class Run:
         Listed jobs need a fetched page with a payload; extra jobs always
         have a record (detail or summary).
         """
+        if include_extra not in self._outcomes:
+            self._outcomes[include_extra] = self._kept(self._judged(include_extra))
+        return self._outcomes[include_extra]
+
+    def _judged(self, include_extra: bool) -> DataFrame:
+        verdict = ["valid", "tier", "reasons", "raw_company_url", "company_name"]
         checked = self.checked(include_extra)
         listed_checked = checked.where(F.col("part") == "listed").select(
-            *RUN_KEY, "url", F.col("website_job_id").alias("record_id"), "valid", "tier", "reasons")
+            *RUN_KEY, "url", F.col("website_job_id").alias("record_id"), *verdict)
         work = discovery.run_worklist(self.frontier, self.extra if include_extra else None)
         phase0 = work.where(F.col("phase") == discovery.PHASE_LISTED).join(listed_checked, [*RUN_KEY, "url"], "left")
         parts = phase0
         if include_extra:
             extra_checked = checked.where(F.col("part") == "extra").select(
-                *RUN_KEY, F.col("website_job_id").alias("_wid"), F.col("website_job_id").alias("record_id"), "valid",
-                "tier", "reasons")
+                *RUN_KEY, F.col("website_job_id").alias("_wid"), F.col("website_job_id").alias("record_id"), *verdict)
             phase12 = work.where(F.col("phase") != discovery.PHASE_LISTED).join(
                 extra_checked, (work["source_code"] == extra_checked["source_code"]) &
                 (work["run_id"] == extra_checked["run_id"]) & (work["website_job_id"] == extra_checked["_wid"]),
-                "left").select(work["*"], "record_id", "valid", "tier", "reasons")
+                "left").select(work["*"], "record_id", *verdict)
             parts = phase0.unionByName(phase12)
         return parts.withColumn("valid", F.coalesce(F.col("valid"), F.lit(False)))
 
+    @cached_property
+    def company_pages(self) -> DataFrame:
+        """What became of each company page of a run: the failed outcome of its last fetch (``lost``),
+        its payload's ``error``, or the profile with its verdict."""
+        captures = self.data.captures("company")
+        read = extract.page_payloads(captures).select(*RUN_KEY, "url", "error")
+        profiles = quality.validate_companies(normalize.normalize_companies(extract.raw_companies(captures))).select(
+            *RUN_KEY, "url", "website_company_id", "name", "valid", "tier", "reasons")
+        lost = self.url_summary.where(~F.col("loaded")).select(*RUN_KEY, "url", F.col("final_outcome").alias("lost"))
+        return self._kept(read.join(profiles, [*RUN_KEY, "url"], "left").join(lost, [*RUN_KEY, "url"], "full"))
+
+    def placed(self, include_extra: bool = True) -> DataFrame:
+        """Every valid worklist job with its company, or the reason that rejects it."""
+        if include_extra not in self._placed:
+            codes = F.broadcast(self.sites.select(F.col("id").alias("source_id"), F.col("code").alias("source_code")))
+            stored = self.data.table(T.COMPANIES).join(codes, "source_id").select("id", "source_code", "website_company_id", "name")
+            profiles = self.company_pages.where(F.col("lost").isNull() & F.col("valid").isNotNull())
+            jobs = self.outcomes(include_extra).where(F.col("valid")).drop("valid", "tier", "reasons")
+            self._placed[include_extra] = self._kept(companies.place_jobs(jobs, profiles, stored))
+        return self._placed[include_extra]
+
     def failures(self, include_extra: bool = True) -> DataFrame:
-        """One row per worklist job without a valid record: its page did not
-        load, holds no payload, or its record breaks a rule."""
+        """One row per failure of a worklist job: its page did not load, holds no payload, its record
+        breaks a rule, its company rejects it, or the company page of a valid job failed."""
         lost = self.attached.where(~F.col("fetched")).select(
             *RUN_KEY, "url", F.lit(discovery.PHASE_LISTED).alias("phase"), F.lit(True).alias("_lost"))
         outcomes = self.url_summary.select(*RUN_KEY, "url", "final_outcome")
-        failed = (self.outcomes(include_extra).where(~F.col("valid"))
-                  .join(lost, [*RUN_KEY, "url", "phase"], "left").join(outcomes, [*RUN_KEY, "url"], "left"))
-        return quality.job_failures(failed.withColumn("lost", F.col("_lost").isNotNull()))
+        jobs = (self.outcomes(include_extra).where(~F.col("valid")).withColumn("job_url", F.col("url"))
+                .join(lost, [*RUN_KEY, "url", "phase"], "left").join(outcomes, [*RUN_KEY, "url"], "left")
+                .withColumn("lost", F.col("_lost").isNotNull()))
+        placed = self.placed(include_extra).withColumnRenamed("url", "job_url")
+        rejected = placed.where(F.col("company_error").isNotNull()).select(
+            *RUN_KEY, "position", "phase", "job_url", F.col("job_url").alias("url"), F.lit(quality.STAGE_PERSIST).alias("stage"),
+            F.col("company_error").alias("error_type"), F.lit("company can't be stored or told apart").alias("message"))
+        broken = self.company_pages.where(F.col("lost").isNotNull() | F.col("error").isNotNull() | (F.col("tier") == 2))
+        pages = (placed.withColumnRenamed("raw_company_url", "url").join(broken, [*RUN_KEY, "url"])
+                 .withColumn("final_outcome", F.col("lost")).withColumn("lost", F.col("lost").isNotNull()))
+        return quality.page_failures(jobs).unionByName(rejected).unionByName(quality.page_failures(pages))
 
     def summary(self, include_extra: bool = True) -> DataFrame:
         """Per run counters and final status."""
@@ -331,12 +368,9 @@ def record_runs(spark: SparkSession, root: str) -> DataFrame:
     return untouched.unionByName(new)
 
 
-def append_run_events(spark: SparkSession, root: str) -> DataFrame:
-    """Lifecycle events of each run: started, then finished with its status.
-
-    Events are keyed by (site, run, message), so appending a run twice keeps
-    one copy of each event.
-    """
+def append_run_events(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """Append the lifecycle events of each run, started and then finished with its status, to the
+    event log at ``log_path``, and return the log.  A run that is logged already adds nothing."""
     summary = _run(spark, root, keep=True).summary()
     started = summary.select(
         *RUN_KEY, F.lit("run_started").alias("message"), F.lit("INFO").alias("level"),
@@ -345,9 +379,33 @@ def append_run_events(spark: SparkSession, root: str) -> DataFrame:
         *RUN_KEY, F.lit("run_finished").alias("message"),
         F.when(F.col("status") == "SUCCESS", F.lit("INFO")).otherwise(F.lit("WARNING")).alias("level"),
         F.to_json(F.struct("source_code", "run_id", "status", "jobs_found")).alias("context"))
-    events = started.unionByName(finished).withColumn("component", F.lit("ingest"))
-    return events.dropDuplicates([*RUN_KEY, "message"]).select(
+    events = started.unionByName(finished).withColumn("component", F.lit("ingest")).select(
         *RUN_KEY, "message", "level", "component", "context")
+    return append_once(events, log_path or scratch_path(spark, "events"), [*RUN_KEY, "message"])
+
+
+STAGES = (quality.STAGE_CRAWL, quality.STAGE_PARSE, quality.STAGE_VALIDATE, quality.STAGE_PERSIST)
+
+
+def log_run_stages(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """Append to the event log at ``log_path`` how many jobs each stage of every archived run took in,
+    lost and passed on, and return these counts.  A run that is logged already adds nothing."""
+    run = _run(spark, root, keep=True)
+    lost = run.failures().where(F.col("url").eqNullSafe(F.col("job_url"))).groupBy(*RUN_KEY).agg(
+        *(F.count_if(F.col("stage") == stage).alias(stage) for stage in STAGES))
+    counts = run.summary().select(*RUN_KEY, "jobs_found").join(lost, RUN_KEY, "left").fillna(0, list(STAGES))
+    before, events = F.col("jobs_found").cast("bigint"), []
+    for stage in STAGES:
+        events.append(F.struct(F.lit(stage).alias("stage"), before.alias("jobs_in"), F.col(stage).alias("jobs_failed"),
+                               (before - F.col(stage)).alias("jobs_passed")))
+        before = before - F.col(stage)
+    rows = counts.select(*RUN_KEY, F.inline(F.array(*events)))
+    level = F.when(F.col("jobs_failed") == 0, F.lit("INFO")).otherwise(F.lit("WARNING"))
+    rows = materialize(rows.select(*RUN_KEY, "stage", level.alias("level"), "jobs_in", "jobs_failed", "jobs_passed"))
+    log = rows.select(*RUN_KEY, F.concat(F.lit("stage_"), F.lower("stage")).alias("message"), "level", F.lit("ingest").alias("component"),
+                      F.to_json(F.struct("stage", "jobs_in", "jobs_failed", "jobs_passed")).alias("context"))
+    append_once(log, log_path or scratch_path(spark, "events"), [*RUN_KEY, "message"])
+    return rows
 
 
 # --- DuckDB statements of the expected results (used by the tests) -------------------

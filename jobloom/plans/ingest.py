@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.keys import stable_id
 from jobloom.functions.text import blank_to_null
-from jobloom.operators import extract, merge, normalize, quality
+from jobloom.operators import companies, extract, merge, normalize, quality
+from jobloom.operators.discovery import PHASE_LISTED
 from jobloom.operators.merge import latest_records
 from jobloom.plans.common import DEFAULT_AS_OF, Data, norm_jobs, valid_jobs
 from jobloom.plans.crawl import RUN_KEY, Run, run_history_rows, run_status
@@ -129,11 +130,16 @@ class Batch:
 
     # --- companies -----------------------------------------------------------------
 
+    @cached_property
+    def company_targets(self) -> DataFrame:
+        """Every valid profile with the company row that it updates."""
+        return materialize(merge.company_targets(self.stored(T.COMPANIES), self.good_profiles))
+
     @cached_property
     def company_upsert(self) -> DataFrame:
         """Companies after upserting the valid profiles (with ``created``)."""
         place = merge.place_ids(self.places.drop("is_new"))
-        prof = self.good_profiles.withColumn("_province", F.coalesce("province", F.lit(""))).withColumn(
+        prof = self.company_targets.withColumn("_province", F.coalesce("province", F.lit(""))).withColumn(
             "_city", F.coalesce("city", F.lit("")))
         prof = prof.join(place, (prof["_province"] == place["province"]) &
                          (prof["_city"] == place["city"]), "left").drop(place["province"]).drop(place["city"])
@@ -151,7 +157,7 @@ class Batch:
         prof = self.with_source_id(self.profiles).select(
             *RUN_KEY, F.col("url").alias("raw_company_url"), F.col("valid").alias("_prof_valid"),
             F.col("tier").alias("_prof_tier"), "source_id", "website_company_id", "name")
-        targets = merge.company_targets(self.stored(T.COMPANIES), self.good_profiles).select(
+        targets = self.company_targets.select(
             *RUN_KEY, F.col("url").alias("raw_company_url"), "target_id", "ambiguous")
         recs = (recs.join(prof.drop("source_id", "website_company_id", "name"), [*RUN_KEY, "raw_company_url"], "left")
                 .join(targets, [*RUN_KEY, "raw_company_url"], "left"))
@@ -200,8 +206,15 @@ class Batch:
 
     @cached_property
     def job_skills(self) -> DataFrame:
-        """Skill links after syncing every accepted record that names skills."""
-        winners = self.accepted.where(F.col("skills").isNotNull()).select(
+        """Skill links after syncing every accepted record that names skills.
+
+        When runs are replayed, a job keeps the skills of the last run that named some."""
+        accepted = self.accepted
+        if self.run_starts is not None:
+            key = ["source_id", "website_job_id"]
+            named = latest_records(self.resolved, [*RUN_KEY, *key]).where(F.col("skills").isNotNull())
+            accepted = latest_records(named, key)
+        winners = accepted.where(F.col("skills").isNotNull()).select(
             *RUN_KEY, "url", "source_code", "source_id", "website_job_id")
         mentions = self.mentions.join(winners, ["source_code", "run_id", "url", "website_job_id"])
         skill_ids = self.skills.select(F.col("id").alias("skill_id"), "normalized_name")
@@ -209,15 +222,6 @@ class Batch:
         desired = mentions.join(skill_ids, "normalized_name").join(job_ids, ["source_id", "website_job_id"])
         return merge.sync_job_skills(self.stored(T.JOB_SKILLS), desired.select("job_id", "skill_id"), self.run_ts)
 
-    @cached_property
-    def rejected(self) -> DataFrame:
-        """Error rows of records rejected during company resolution."""
-        bad = self.resolved.where(F.col("company_error").isNotNull())
-        error_type = F.when(F.col("company_error") == AMBIGUOUS_COMPANY, F.lit(quality.TYPE_AMBIGUOUS)).otherwise(
-            F.lit(quality.TYPE_RANGE))
-        return bad.select(*RUN_KEY, "url", F.lit(quality.STAGE_PERSIST).alias("stage"), error_type.alias("error_type"),
-                          F.col("company_error").alias("message"))
-
     def next_tables(self) -> dict[str, DataFrame]:
         return {
             T.PLACES: self.places.drop("is_new"),
@@ -329,10 +333,14 @@ def resolve_companies(spark: SparkSession, root: str) -> DataFrame:
 # --- whole runs ------------------------------------------------------------------------
 
 def run_records(run: Run, include_extra: bool) -> DataFrame:
-    """Valid normalized records of the runs' worklists (listed jobs, and
-    extra jobs when discovery is on)."""
+    """Valid normalized records of the runs' worklists (listed jobs, and extra jobs when discovery is
+    on), without those that their run rejected for their company."""
     codes = F.broadcast(run.sites.select(F.col("code").alias("source_code")))
-    return run.checked(include_extra).where(F.col("valid")).join(codes, "source_code", "left_semi").drop("part")
+    part = F.when(F.col("phase") == PHASE_LISTED, F.lit("listed")).otherwise(F.lit("extra"))
+    rejected = run.placed(include_extra).where(F.col("company_error").isNotNull()).select(
+        *RUN_KEY, part.alias("part"), F.col("record_id").alias("website_job_id"), "url")
+    return (run.checked(include_extra).where(F.col("valid")).join(codes, "source_code", "left_semi")
+            .join(rejected, [*RUN_KEY, "part", "website_job_id", "url"], "left_anti").drop("part"))
 
 
 def run_start_times(data: Data) -> DataFrame:
@@ -342,54 +350,77 @@ def run_start_times(data: Data) -> DataFrame:
             .agg(F.min("fetched_at").alias("run_started_at")))
 
 
-def error_log_after(run: Run, batch: Batch, include_extra: bool) -> DataFrame:
-    """The stored errors, plus one unresolved row per job that the runs could
-    not load, parse, validate or assign to a company.  Ids come from the run,
-    page and stage, so ingesting a run again adds nothing."""
-    stored = batch.stored(T.ERRORS)
-    failed = run.failures(include_extra).unionByName(batch.rejected)
-    stamp = F.lit(batch.run_ts).cast("timestamp")
-    rows = batch.with_source_id(failed).select(
-        stable_id("error", *RUN_KEY, "url", "stage").alias("id"), "source_id", "stage", "error_type", "message", "url",
-        F.lit(False).alias("resolved"), stamp.alias("created_at"), stamp.alias("updated_at"))
+def error_log_after(run: Run, failures: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The stored errors, plus one unresolved row per failure.  Ids come from the run, job, page and
+    stage, so logging a run again adds nothing."""
+    stored = run.data.table(T.ERRORS)
+    codes = F.broadcast(run.sites.select(F.col("code").alias("source_code"), F.col("id").alias("source_id")))
+    stamp = F.lit(run_ts).cast("timestamp")
+    rows = failures.join(codes, "source_code", "left").select(
+        stable_id("error", *RUN_KEY, "phase", "job_url", "url", "stage").alias("id"), "source_id", "stage", "error_type",
+        "message", "url", F.lit(False).alias("resolved"), stamp.alias("created_at"), stamp.alias("updated_at"))
     new = rows.dropDuplicates(["id"]).join(stored.select("id"), "id", "left_anti")
     return stored.unionByName(new, allowMissingColumns=True)
 
 
-def run_history_after(run: Run, batch: Batch, summary: DataFrame) -> DataFrame:
-    """The stored history with one row per ingested run.
+def run_history_after(run: Run, summary: DataFrame, include_extra: bool, run_ts: dt.datetime) -> DataFrame:
+    """The stored history with one row per archived run.
 
-    A job whose company could not be resolved counts as an error, so created,
-    updated and failed jobs add up to the jobs found.  A company counts as
-    created in each run that names it before it is stored.
+    A job rejected for its company counts as an error, so created, updated and failed jobs add up to
+    the jobs found.  Each run is judged alone, so a company counts as created in every run that names
+    it before it is stored.
     """
-    stored = batch.stored(T.RUNS)
-    companies = batch.stored(T.COMPANIES).select(F.col("id").alias("company_id"), F.lit(True).alias("_stored")).distinct()
-    known = run.known.withColumn("_known", F.lit(True))
-    jobs = batch.resolved.join(companies, "company_id", "left").join(known, ["source_code", "website_job_id"], "left")
-    rejected = F.col("company_error").isNotNull()
-    placed = ~rejected & F.col("company_id").isNotNull()
-    counts = jobs.groupBy(*RUN_KEY).agg(
-        F.count_if(rejected).alias("_rejected"),
-        F.count_distinct(F.when(rejected & F.col("_known").isNull(), F.col("website_job_id"))).alias("_rejected_new"),
-        F.count_distinct(F.when(placed & F.col("_stored").isNull(), F.col("company_id"))).alias("_new_companies"),
-        F.count_if(placed).alias("_placed"))
-    rows = batch.with_source_id(run_history_rows(run, summary).join(counts, RUN_KEY, "left")).fillna(
-        0, ["_rejected", "_rejected_new", "_new_companies", "_placed"])
-    found, errors = F.col("jobs_found"), F.col("jobs_error") + F.col("_rejected")
+    stored = run.data.table(T.RUNS)
+    placed = run.placed(include_extra)
+    known = run.known.select("source_code", F.col("website_job_id").alias("record_id"), F.lit(True).alias("_known"))
+    lost = placed.where(F.col("company_error").isNotNull()).join(known, ["source_code", "record_id"], "left")
+    kept = placed.where(F.col("company_error").isNull()).select(*RUN_KEY, "record_id").distinct().withColumn("_kept", F.lit(True))
+    fewer = lost.join(kept, [*RUN_KEY, "record_id"], "left").groupBy(*RUN_KEY).agg(F.count_distinct(
+        F.when(F.col("_known").isNull() & F.col("_kept").isNull(), F.col("record_id"))).alias("_rejected_new"))
+    codes = F.broadcast(run.sites.select(F.col("code").alias("source_code"), F.col("id").alias("source_id")))
+    rows = (run_history_rows(run, summary).join(companies.company_counters(placed), RUN_KEY, "left").join(fewer, RUN_KEY, "left")
+            .join(codes, "source_code").fillna(0, ["jobs_rejected", "_rejected_new", "companies_created", "companies_updated"]))
+    found, errors = F.col("jobs_found"), F.col("jobs_error") + F.col("jobs_rejected")
     created = F.col("jobs_created") - F.col("_rejected_new")
-    stamp = F.lit(batch.run_ts).cast("timestamp")
+    stamp = F.lit(run_ts).cast("timestamp")
     before = stored.select("id", F.col("created_at").alias("_created_at"))
     new = rows.withColumnRenamed("run_id", "id").join(before, "id", "left").select(
         "id", "source_id", run_status(found, errors).alias("status"), "started_at", "finished_at", "pages_crawled",
         "jobs_found", created.cast("int").alias("jobs_created"), (found - errors - created).cast("int").alias("jobs_updated"),
-        F.lit(0).alias("jobs_skipped_duplicate"), F.col("_new_companies").cast("int").alias("companies_created"),
-        (F.col("_placed") - F.col("_new_companies")).cast("int").alias("companies_updated"), "retry_count",
+        F.lit(0).alias("jobs_skipped_duplicate"), "companies_created", "companies_updated", "retry_count",
         errors.cast("int").alias("error_count"), F.coalesce("_created_at", stamp).alias("created_at"),
         stamp.alias("updated_at"))
     return stored.join(new.select("id"), "id", "left_anti").unionByName(new)
 
 
+def written(df: DataFrame, out_root: str, name: str) -> DataFrame:
+    """``df`` written once as the table ``name`` under ``out_root`` and read back."""
+    df.write.mode("errorifexists").parquet(f"{out_root}/{name}")
+    return df.sparkSession.read.parquet(f"{out_root}/{name}")
+
+
+def record_run_errors(spark: SparkSession, root: str, out_root: str | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Append the failures of every archived run to the stored error log, which is written under
+    ``out_root``, and return them: jobs that did not load, parse or validate or were rejected for their
+    company, and the failed company pages of valid jobs."""
+    run = Run(Data(spark, root), keep=True)
+    failures = materialize(run.failures())
+    written(error_log_after(run, failures, run_ts), out_root or scratch_path(spark, "errors"), T.ERRORS)
+    return failures.select(*RUN_KEY, "position", "url", "stage", "error_type")
+
+
+def run_company_counters(spark: SparkSession, root: str, out_root: str | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """How many companies the jobs of each archived run created and how often they updated one.
+
+    The counters are kept in the run's row of the history, which is written under ``out_root``."""
+    run = Run(Data(spark, root), keep=True)
+    summary = materialize(run.summary())
+    written(run_history_after(run, summary, True, run_ts), out_root or scratch_path(spark, "history"), T.RUNS)
+    counters = companies.company_counters(run.placed())
+    names = [name for name in counters.columns if name not in RUN_KEY]
+    return summary.select(*RUN_KEY).join(counters, RUN_KEY, "left").fillna(0, names)
+
+
 def apply_runs(data: Data, include_extra: bool, run_ts: dt.datetime, out_root: str,
                replay: bool = False) -> dict[str, DataFrame]:
     """Apply the archived runs' worklists as one batch and write the next
@@ -397,26 +428,17 @@ def apply_runs(data: Data, include_extra: bool, run_ts: dt.datetime, out_root: s
 
     With ``replay`` the runs count as applied one after another in start
     order: where two runs carry a record for the same row, the later-starting
-    run's record wins.  Every merge is a keyed last-writer-wins upsert or an
-    insert of unseen keys, so folding the runs in order equals one batch
-    ordered that way, and no job loops over runs on the driver.
+    run's record wins, and a job keeps the skills of the last run that named
+    some.  One difference to ingesting run by run remains: a job that names a
+    company by a name it has lost since gets a company of that name.
     """
     run = Run(data, keep=True)
     starts = materialize(run_start_times(data)) if replay else None
-    batch = Batch(data, run_records(run, include_extra), run_ts, run_starts=starts)
-    tables = batch.next_tables()
-    history = run.summary(include_extra)
-    out = {}
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{out_root}/{name}")
-        out[name] = data.spark.read.parquet(f"{out_root}/{name}")
-    history.write.mode("errorifexists").parquet(f"{out_root}/run_summaries")
-    out["run_summaries"] = data.spark.read.parquet(f"{out_root}/run_summaries")
-    logs = {T.ERRORS: error_log_after(run, batch, include_extra),
-            T.RUNS: run_history_after(run, batch, out["run_summaries"])}
-    for name, df in logs.items():
-        df.write.mode("errorifexists").parquet(f"{out_root}/{name}")
-        out[name] = data.spark.read.parquet(f"{out_root}/{name}")
+    batch = Batch(data, run_records(run, include_extra), run_ts, run_starts=starts, company_checks=False)
+    out = {name: written(df, out_root, name) for name, df in batch.next_tables().items()}
+    out["run_summaries"] = written(run.summary(include_extra), out_root, "run_summaries")
+    out[T.ERRORS] = written(error_log_after(run, run.failures(include_extra), run_ts), out_root, T.ERRORS)
+    out[T.RUNS] = written(run_history_after(run, out["run_summaries"], include_extra, run_ts), out_root, T.RUNS)
     return out
 
 

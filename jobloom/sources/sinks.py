@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobloom.session import scratch_path
+from jobloom.session import materialize, scratch_path
 
 TIMESTAMP_ISO = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 DATE_ISO = "yyyy-MM-dd"
@@ -99,3 +100,21 @@ def read_published(spark: SparkSession, root: str, table: str, run_id: str | Non
     if run_id is None:
         raise FileNotFoundError(f"no finished run under {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/{run_id}/{table}")
+
+
+def append_once(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Append the rows whose key the table at ``path`` doesn't hold yet; returns the whole table.
+
+    Appending a batch again, also one that was written in part, adds only what is missing.  One
+    writer at a time.
+    """
+    spark = rows.sparkSession
+    new = materialize(rows.dropDuplicates(key))
+    try:
+        stored = spark.read.schema(new.schema).parquet(path)
+        new = new.join(materialize(stored.select(*key)), key, "left_anti").select(*new.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # nothing stored yet
+            raise
+    new.write.mode("append").parquet(path)
+    return spark.read.schema(new.schema).parquet(path)

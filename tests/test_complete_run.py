@@ -122,6 +122,30 @@ def test_worklist_history_and_events(spark, archive):
                       ("run-2", "run_started", "INFO"), ("run-2", "run_finished", "INFO")}
 
 
+def test_logging_a_run_again_adds_nothing(spark, archive, tmp_path_factory):
+    log = str(tmp_path_factory.mktemp("log")) + "/events"
+    rows = {(r.run_id, r.stage): (r.level, r.jobs_in, r.jobs_failed, r.jobs_passed) for r in crawl.log_run_stages(spark, archive, log).collect()}
+    assert rows == {
+        ("run-1", "CRAWL"): ("WARNING", 6, 1, 5), ("run-1", "PARSE"): ("WARNING", 5, 1, 4),
+        ("run-1", "VALIDATE"): ("WARNING", 4, 1, 3), ("run-1", "PERSIST"): ("WARNING", 3, 1, 2),
+        **{("run-2", stage): ("INFO", 1, 0, 1) for stage in ("CRAWL", "PARSE", "VALIDATE", "PERSIST")}}
+    crawl.log_run_stages(spark, archive, log)
+    assert spark.read.parquet(log).count() == 8
+    assert crawl.append_run_events(spark, archive, log).count() == 12
+
+
+def test_errors_and_company_counters_are_stored(spark, archive, tmp_path_factory):
+    out = str(tmp_path_factory.mktemp("stored"))
+    errors = {(r.run_id, r.position, r.url.removeprefix(BASE), r.stage, r.error_type) for r in ingest.record_run_errors(spark, archive, out).collect()}
+    assert errors == {
+        ("run-1", 3, "/jobs/3/x", "CRAWL", "CrawlError"), ("run-1", 4, "/jobs/4/x", "PARSE", "ParsingError"),
+        ("run-1", 5, "/jobs/5/x", "VALIDATE", "ValidationFailedError"), ("run-1", 6, "/jobs/6/x", "PERSIST", "ValidationError")}
+    assert spark.read.parquet(f"{out}/{T.ERRORS}").where("NOT resolved").count() == 4
+    counters = {tuple(r)[1:] for r in ingest.run_company_counters(spark, archive, out).collect()}
+    assert counters == {("run-1", 2, 0, 0, 1), ("run-2", 1, 0, 0, 0)}
+    assert {(r.id, r.companies_created) for r in spark.read.parquet(f"{out}/{T.RUNS}").collect()} == {("run-1", 2), ("run-2", 1)}
+
+
 def test_companies_of_jobs(spark, archive):
     stored = {r.name: (r.website_company_id, r.founded_year, r.created) for r in ingest.upsert_companies(spark, archive).collect()}
     assert stored == {"Acme": ("9", 2001, True)}
