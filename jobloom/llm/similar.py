@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm.components import connected
 from jobloom.llm.exchange import PACKED, for_each, group_starts, matched, packed_rows, part_count, part_of
 from jobloom.llm.tables import read
 from jobloom.llm.words import mixed, text_slices, window_hashes, word_hashes
+from jobloom.operators.components import connected
 from jobloom.session import materialize
 
 SHINGLE = 5
