@@ -85,11 +85,12 @@ def test_rebuild_equals_applying_runs_one_by_one(spark, data_root, tmp_path_fact
     # The replay done the slow way: each run alone, in start order, applied
     # to the tables the previous run left.
     fold = str(tmp_path_factory.mktemp("fold"))
-    records = ingest.run_records(Run(data), include_extra=False)
+    records = ingest.run_records(Run(data, keep=True), include_extra=False)
     tables = {}
     for step, r in enumerate(ingest.run_start_times(data).orderBy("run_started_at", *RUN_KEY).collect()):
         batch = ingest.Batch(data, records.where((F.col("source_code") == r.source_code) &
-                                                 (F.col("run_id") == r.run_id)), tables=tables)
+                                                 (F.col("run_id") == r.run_id)), tables=tables,
+                             company_checks=False)
         written = {}
         for name, df in batch.next_tables().items():
             df.write.parquet(f"{fold}/{step}/{name}")
@@ -119,7 +120,7 @@ def test_discovery_run_adds_the_discovered_jobs(spark, first_run, tmp_path_facto
     both = read(spark, with_extra, T.JOBS).select(*keys)
     assert listed.join(both, keys, "left_anti").count() == 0
     codes = data.sites.select(F.col("id").alias("source_id"), F.col("code").alias("source_code"))
-    records = ingest.run_records(Run(data), include_extra=True)
+    records = ingest.run_records(Run(data, keep=True), include_extra=True)
     missing = records.join(codes, "source_code").join(both, keys, "left_anti")
     # Only records whose company could not be resolved are left out.
     rejected = ingest.Batch(data, records).resolved.where(F.col("company_error").isNotNull()).select(*keys)
