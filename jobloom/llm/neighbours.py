@@ -9,7 +9,7 @@ be among the nearest.  What remains is measured exactly on the original vectors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from jobloom.llm.tables import read
 
 NEAREST = 10
-#: Vectors, chosen by hash, that the centres are fitted on; every vector is indexed.
-SAMPLE_ROWS = 20_000
-MAX_LISTS = 1024
+#: The centres are fitted on so many vectors for each list, chosen by hash, and on SAMPLE_ROWS at most; every vector is indexed.
+LIST_SAMPLE, SAMPLE_ROWS = 64, 200_000
+#: Vectors compared with all centres at once.
+COMPARED = 1024
 #: A query probes as many lists as hold this share of the nearest vectors within the sample.
 RECALL = 0.98
 #: Columns summed between two tests, and how sure a test must be to abandon a candidate (in standard errors).
@@ -44,6 +45,15 @@ class Lists(NamedTuple):
         """Squared distances to the centres, up to a constant for each vector."""
         return (self.centres**2).sum(1) - 2 * vectors @ self.centres.T
 
+    def own(self, vectors: np.ndarray) -> np.ndarray:
+        """The nearest list of each vector."""
+        return np.concatenate([self.nearest(vectors[k : k + COMPARED]).argmin(1) for k in range(0, len(vectors), COMPARED)])
+
+
+def list_count(rows: int) -> int:
+    """How many lists a table of so many vectors has: twice the square root, fewer where lists would hold under 64 vectors."""
+    return max(1, min(rows // 64, 2 * math.isqrt(rows), SAMPLE_ROWS // LIST_SAMPLE))
+
 
 def usable(vector: str) -> Column:
     """True for vectors with finite components that are not all zero."""
@@ -53,30 +63,27 @@ def usable(vector: str) -> Column:
 
 def probes_needed(lists: Lists, x: np.ndarray, nearest: int, recall: float = RECALL, queries: int = 256) -> int:
     """How many of the lists nearest to a vector hold ``recall`` of its true neighbours, from exact searches in the sample."""
-    asked = x[:queries]
-    distance = (x**2).sum(1) - 2 * asked @ x.T
-    distance[np.arange(len(asked)), np.arange(len(asked))] = np.inf
-    neighbours = distance.argsort(axis=1)[:, :nearest]
-    place = lists.nearest(asked).argsort(1).argsort(1)
-    held = lists.nearest(x).argmin(1)[neighbours]
-    return int(np.quantile(np.take_along_axis(place, held, 1), recall)) + 1
-
-
-def fit_lists(vectors: DataFrame, nearest: int, sample_rows: int = SAMPLE_ROWS, seed: int = 11) -> Lists | None:
-    """Centres by k-means on a sample of at most ``sample_rows`` vectors; None for an empty table."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toPandas()["vector"]
-    if not len(sample):
-        return None
+    held, places = lists.own(x), []
+    for k in range(min(queries, len(x))):
+        distance = (x**2).sum(1) - 2 * x @ x[k]
+        distance[k] = np.inf
+        places.append(lists.nearest(x[k]).argsort().argsort()[held[distance.argsort()[:nearest]]])
+    return int(np.quantile(np.concatenate(places), recall)) + 1
+
+
+def fit_lists(vectors: DataFrame, rows: int, nearest: int, seed: int = 11) -> Lists:
+    """Centres by k-means on a sample of the ``rows`` vectors, which are at least one."""
+    count = list_count(rows)
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(LIST_SAMPLE * (count + 1)).select("vector").toPandas()["vector"]
     x, rng = np.stack(sample.to_numpy()).astype(float), np.random.default_rng(seed)
-    count = int(min(MAX_LISTS, max(1, len(x) / 64)))
-    centres = x[rng.choice(len(x), count, replace=False)]
+    lists = Lists(x[rng.choice(len(x), count, replace=False)], np.linalg.qr(rng.normal(size=(x.shape[1], x.shape[1])))[0])
     for _ in range(12):
-        own = ((centres**2).sum(1) - 2 * x @ centres.T).argmin(1)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, own, x)
-        sizes = np.bincount(own, minlength=count)
-        centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
-    lists = Lists(centres, np.linalg.qr(rng.normal(size=(x.shape[1], x.shape[1])))[0])
+        own = lists.own(x)
+        order, sizes = np.argsort(own, kind="stable"), np.bincount(own, minlength=count)
+        used = sizes > 0
+        centres = lists.centres.copy()
+        centres[used] = np.add.reduceat(x[order], (np.cumsum(sizes) - sizes)[used]) / sizes[used, None]
+        lists = lists._replace(centres=centres)
     return lists._replace(probes=probes_needed(lists, x, nearest))
 
 
@@ -113,21 +120,23 @@ def scan(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.n
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST) -> DataFrame:
     """The nearest vectors of each query: query_id, rank (from 1), vec_id, score (Euclidean distance).
 
-    Both tables need ``vec_id`` (unique) and ``embedding`` (arrays of one length).  A query's own
-    row is no candidate.  Vectors that are null, zero or hold null or non-finite components take no
-    part.  Equal distances go to the smaller id.  A query probes more lists when those nearest to it
+    Both tables need ``vec_id`` (unique) and ``embedding``.  A query's own row is no candidate.
+    Vectors that are null, zero or hold null or non-finite components take no part, nor do those of
+    another length than most.  Equal distances go to the smaller id.  A query probes more lists when those nearest to it
     hold too few vectors.  Large lists are split by rows and by queries, so a vector that a third of
     the rows repeat is compared in many tasks.
     """
     usable_rows = lambda table: table.filter(usable("embedding")).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     vectors, queries = usable_rows(vectors), usable_rows(queries)
-    lists = fit_lists(vectors, nearest)
-    if lists is None:
+    usual = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if usual is None:
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
+    vectors, queries = (table.filter(F.size("vector") == usual["length"]) for table in (vectors, queries))
+    lists = fit_lists(vectors, usual["count"], nearest)
 
     @F.pandas_udf("int")
     def own_list(column: pd.Series) -> pd.Series:
-        return pd.Series(lists.nearest(np.stack(column.to_numpy())).argmin(1)) if len(column) else pd.Series(dtype="int32")
+        return pd.Series(lists.own(np.stack(column.to_numpy()))) if len(column) else pd.Series(dtype="int32")
 
     indexed = vectors.withColumn("list", own_list("vector"))
     sizes = np.zeros(len(lists.centres), np.int64)
@@ -138,15 +147,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     def probed(column: pd.Series) -> pd.Series:
         if not len(column):
             return pd.Series(dtype=object)
-        order = lists.nearest(np.stack(column.to_numpy())).argsort(1)
-        enough = (np.cumsum(sizes[order], axis=1) <= nearest).sum(1) + 1
-        return pd.Series([own[: max(lists.probes, n)].astype("int32") for own, n in zip(order, enough.tolist())])
+        found, vectors = [], np.stack(column.to_numpy())
+        for k in range(0, len(vectors), COMPARED):
+            order = lists.nearest(vectors[k : k + COMPARED]).argsort(1)
+            enough = (np.cumsum(sizes[order], axis=1) <= nearest).sum(1) + 1
+            found += [own[: max(lists.probes, n)].astype("int32") for own, n in zip(order, enough.tolist())]
+        return pd.Series(found)
 
     asked = queries.select("vec_id", "vector", F.explode(probed("vector")).alias("list"))
     asked_sizes = np.zeros(len(sizes), np.int64)
     for row in asked.groupBy("list").count().collect():
         asked_sizes[row["list"]] = row["count"]
-    by_list = lambda counts, most: F.get(F.array(*(F.lit(int(-(-n // most) or 1)) for n in counts)), F.col("list"))
+    by_list = lambda counts, most: F.get(F.split(F.lit(",".join(str(-(-n // most) or 1) for n in counts.tolist())), ",").cast("array<int>"), F.col("list"))
     spread = lambda table, own, own_parts, other, other_parts: table.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_parts).cast("int")).withColumn(
         other, F.explode(F.sequence(F.lit(0), other_parts - 1))
     )

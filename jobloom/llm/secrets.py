@@ -12,6 +12,8 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -185,9 +187,22 @@ def train(x: np.ndarray, y: np.ndarray, steps: int = 600, seed: int = 7, recall:
     return net._replace(threshold=float(found[int((1 - recall) * len(found))])) if len(found) else net
 
 
-def touched(span: tuple[int, int], rules: list[tuple[int, int, str]]) -> bool:
-    """Whether a rule found a part of ``span``."""
-    return any(start < span[1] and span[0] < end for start, end, _ in rules)
+class Reach:
+    """Finds the rules' spans at a place, by which of those that begin before it ends last."""
+
+    def __init__(self, rules: list[tuple[int, int, str]]):
+        self.starts, self.ends = [start for start, *_ in rules], [end for _, end, _ in rules]
+        self.last = list(accumulate(range(len(rules)), lambda a, b: a if self.ends[a] >= self.ends[b] else b))
+
+    def touches(self, start: int, end: int) -> bool:
+        """Whether a rule found a part of the span."""
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[self.last[before - 1]] > start
+
+    def around(self, start: int, end: int) -> int | None:
+        """The number of a rule's span that covers this one whole."""
+        before = bisect_right(self.starts, start)
+        return self.last[before - 1] if before and self.ends[self.last[before - 1]] >= end else None
 
 
 def findings(docs: DataFrame, sample_rows: int) -> DataFrame:
@@ -200,10 +215,10 @@ def findings(docs: DataFrame, sample_rows: int) -> DataFrame:
         smallest = lambda own: dict(sorted(own.items(), key=lambda item: item[1])[:sample_rows])
         for text in texts:
             text = text or ""
-            rules = rule_spans(text)
+            rules = Reach(rule_spans(text))
             seen = [[], []]
             for span in (part for whole in candidates(text) for part in windows(*whole)):
-                seen[touched(span, rules)].append(codes(text, *span))
+                seen[rules.touches(*span)].append(codes(text, *span))
             for label in (0, 1):
                 best[label].update(zip(seen[label], (word_hashes(seen[label]) >> np.uint64(1)).tolist()))
                 if len(best[label]) > 4 * sample_rows:
@@ -232,7 +247,8 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network:
 def secret_spans(network: Network | None):
     """A column function from a text to all its spans (code points, end exclusive).
 
-    A null text has none.  The network adds tokens that no rule covers whole.
+    A null text has none.  The network scores every candidate.  It adds those that no rule covers
+    whole; a rule's span has the highest score of the candidates in it, or 1 if there are none.
     """
 
     @F.pandas_udf(SPANS)
@@ -242,11 +258,14 @@ def secret_spans(network: Network | None):
         def score() -> None:
             x = np.frombuffer(b"".join(own for *_, own in seen), np.uint8).reshape(len(seen), -1)
             best = {}
-            for (row, span, _), value in zip(seen, network.probabilities(x).tolist()):
-                best[row, span] = max(value, best.get((row, span), 0.0))
-            for (row, (start, end)), value in best.items():
-                if value >= network.threshold:
-                    out[row].append({"start": start, "end": end, "kind": "model", "score": value})
+            for (row, span, rule, _), value in zip(seen, network.probabilities(x).tolist()):
+                place = (row, span if rule is None else rule)
+                best[place] = max(value, best.get(place, 0.0))
+            for (row, place), value in best.items():
+                if isinstance(place, int):
+                    out[row][place]["score"] = value
+                elif value >= network.threshold:
+                    out[row].append({"start": place[0], "end": place[1], "kind": "model", "score": value})
             seen.clear()
 
         for row, text in enumerate(texts):
@@ -254,7 +273,8 @@ def secret_spans(network: Network | None):
             rules = rule_spans(text)
             out.append([{"start": s, "end": e, "kind": kind, "score": 1.0} for s, e, kind in rules])
             if network:
-                seen += [(row, span, codes(text, *part)) for span in candidates(text) if not any(s <= span[0] and span[1] <= e for s, e, _ in rules) for part in windows(*span)]
+                reach = Reach(rules)
+                seen += [(row, span, reach.around(*span), codes(text, *part)) for span in candidates(text) for part in windows(*span)]
                 if len(seen) >= SCORED:
                     score()
         if seen:

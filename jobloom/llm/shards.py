@@ -4,14 +4,16 @@ Documents are ordered by a checksum of their text and then by id, so equal texts
 lie side by side.  The keys that part the shards are found without sorting:
 bytes are counted between candidate keys over all partitions, and each interval
 that holds a wanted boundary is divided further until the boundary is near enough
-or one document wide.  Then the rows are exchanged once, into key ranges.
+or one document wide.  Each shard is divided further in the same way, into as many
+ranges as there are tasks, and the rows are exchanged once, into these ranges.
 """
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.llm.tables import read
@@ -24,8 +26,18 @@ TOLERANCE = 0.0005
 PROBES = 12
 
 
+def not_beyond(key: Column, ordered: list[int]) -> Column:
+    """How many of the ``ordered`` numbers are not larger than ``key``, found in two steps of about their square root."""
+    width = max(1, math.isqrt(len(ordered)))
+    numbers = lambda own: F.split(F.lit(",".join(map(str, own))), ",").cast("array<decimal(38,0)>")
+    up_to = lambda own: F.size(F.filter(own, lambda number: number <= key))
+    groups = up_to(numbers(ordered[::width]))
+    before = F.greatest(groups - 1, F.lit(0)) * width
+    return before + up_to(F.slice(numbers(ordered), before + 1, width))
+
+
 def boundaries(sizes: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> list[int]:
-    """The first key of each shard but the first.
+    """The first key of each shard but the first, in order.
 
     ``sizes`` has ``key`` (a whole decimal number) and ``size``.  Each pass returns one row for
     each interval between probes.  Every pass narrows each interval to the keys that it really
@@ -40,10 +52,8 @@ def boundaries(sizes: DataFrame, shards: int = SHARDS, tolerance: float = TOLERA
     open_, found = {j: (int(whole["low"]), int(whole["high"])) for j in range(1, shards)}, {}
     while open_:
         probes = sorted({low + (high + 1 - low) * k // PROBES for low, high in open_.values() for k in range(PROBES + 1)})
-        table = F.array(*(F.lit(Decimal(probe)).cast("decimal(38,0)") for probe in probes))
-        interval = F.size(F.filter(table, lambda probe: probe <= F.col("key")))
         before, spans = 0, []
-        for row in sizes.groupBy(interval.alias("interval")).agg(*measure).orderBy("interval").collect():
+        for row in sizes.groupBy(not_beyond(F.col("key"), probes).alias("interval")).agg(*measure).orderBy("interval").collect():
             spans.append((before, before + int(row["bytes"]), row["rows"], int(row["low"]), int(row["high"])))
             before += int(row["bytes"])
         for j in list(open_):
@@ -54,7 +64,7 @@ def boundaries(sizes: DataFrame, shards: int = SHARDS, tolerance: float = TOLERA
                 del open_[j]
             else:
                 open_[j] = (low, high)
-    return [found[j] for j in range(1, shards)]
+    return sorted(found.values())
 
 
 def sharded(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:
@@ -68,14 +78,16 @@ def sharded(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE)
     place = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(Decimal(0))) + F.lit(Decimal(2**63))
     key = (checksum.cast("decimal(10,0)") * F.lit(Decimal(2**64)) + place).cast("decimal(38,0)")
     sizes = docs.select(key.alias("key"), (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"))
-    firsts = boundaries(materialize(sizes), shards, tolerance)
+    ranges = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
+    firsts = boundaries(materialize(sizes), shards * ranges, tolerance * ranges)
 
     keep = [F.col(name) for name in docs.columns if name not in ("shard", "slot")]
-    shard = sum(((key >= F.lit(Decimal(first))).cast("int") for first in firsts), F.lit(0))
-    ranges = docs.select(F.struct(*keep).alias("row"), key.alias("key"), shard.alias("shard"))
+    # ranges of one shard follow each other, so every shard begins with one of the keys found
+    own = docs.select(F.struct(*keep).alias("row"), key.alias("key")).withColumn("range", not_beyond(F.col("key"), firsts) if firsts else F.lit(0))
     # the order within each range is written down once, so that counts and places agree
     placed = materialize(
-        ranges.repartitionByRange("key").sortWithinPartitions("key").select("row", "shard", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("at"))
+        own.repartitionById(shards * ranges, F.col("range")).sortWithinPartitions("key")
+        .select("row", F.floor(F.col("range") / ranges).cast("int").alias("shard"), "range", F.monotonically_increasing_id().alias("at"))
     )
     counts = placed.groupBy("shard", "range").agg(F.count("*").alias("rows"), F.min("at").alias("first")).collect()
     offsets, seen = [], dict.fromkeys(range(shards), 0)
