@@ -9,7 +9,6 @@ be among the nearest.  What remains is measured exactly on the original vectors.
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 from jobloom.llm.tables import read
 
 NEAREST = 10
-#: The centres are fitted on so many vectors for each list, chosen by hash, and on SAMPLE_ROWS at most; every vector is indexed.
-LIST_SAMPLE, SAMPLE_ROWS = 64, 200_000
+#: Vectors, chosen by hash, that the centres are fitted on, and how many of them each list has; every vector is indexed.
+SAMPLE_ROWS, LIST_SAMPLE = 20_000, 64
 #: Vectors compared with all centres at once.
 COMPARED = 1024
 #: A query probes as many lists as hold this share of the nearest vectors within the sample.
@@ -50,11 +49,6 @@ class Lists(NamedTuple):
         return np.concatenate([self.nearest(vectors[k : k + COMPARED]).argmin(1) for k in range(0, len(vectors), COMPARED)])
 
 
-def list_count(rows: int) -> int:
-    """How many lists a table of so many vectors has: twice the square root, fewer where lists would hold under 64 vectors."""
-    return max(1, min(rows // 64, 2 * math.isqrt(rows), SAMPLE_ROWS // LIST_SAMPLE))
-
-
 def usable(vector: str) -> Column:
     """True for vectors with finite components that are not all zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -71,11 +65,11 @@ def probes_needed(lists: Lists, x: np.ndarray, nearest: int, recall: float = REC
     return int(np.quantile(np.concatenate(places), recall)) + 1
 
 
-def fit_lists(vectors: DataFrame, rows: int, nearest: int, seed: int = 11) -> Lists:
-    """Centres by k-means on a sample of the ``rows`` vectors, which are at least one."""
-    count = list_count(rows)
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(LIST_SAMPLE * (count + 1)).select("vector").toPandas()["vector"]
+def fit_lists(vectors: DataFrame, nearest: int, sample_rows: int = SAMPLE_ROWS, seed: int = 11) -> Lists:
+    """Centres by k-means on a sample of at most ``sample_rows`` vectors; the table has at least one."""
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toPandas()["vector"]
     x, rng = np.stack(sample.to_numpy()).astype(float), np.random.default_rng(seed)
+    count = max(1, len(x) // LIST_SAMPLE)
     lists = Lists(x[rng.choice(len(x), count, replace=False)], np.linalg.qr(rng.normal(size=(x.shape[1], x.shape[1])))[0])
     for _ in range(12):
         own = lists.own(x)
@@ -132,7 +126,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     if usual is None:
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     vectors, queries = (table.filter(F.size("vector") == usual["length"]) for table in (vectors, queries))
-    lists = fit_lists(vectors, usual["count"], nearest)
+    lists = fit_lists(vectors, nearest)
 
     @F.pandas_udf("int")
     def own_list(column: pd.Series) -> pd.Series:
