@@ -23,6 +23,8 @@ from jobloom.session import materialize
 BUCKETS = 1 << 16
 #: Labelled documents, chosen by hash, that the target model is counted on at most.
 TARGET_ROWS = 20_000
+#: Quantiles that part the keys when the last one drawn is looked for.
+PROBES = 100
 #: Added to every count, as a share of the mean count of a bucket.
 SMOOTHING = 0.01
 
@@ -63,17 +65,28 @@ def gumbel(key: Column, seed: int) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def largest(rows: DataFrame, key: str, count: int, rows_total: int) -> float:
-    """The ``count``-th largest key.  Estimated quantiles enclose it, and only the rows between them are ordered."""
-    if count >= rows_total:
-        return float("-inf")
-    if count <= 0:
-        return float("inf")
-    share = 1 - count / rows_total
-    low, high = rows.agg(F.percentile_approx(key, [max(0.0, share - 0.001), min(1.0, share + 0.001)], 10_000)).first()[0]
-    above = rows.filter(F.col(key) > high).count()
-    between = rows.filter((F.col(key) <= high) & (F.col(key) >= low)).orderBy(F.desc(key)).limit(max(1, count - above))
-    return between.agg(F.min(key)).first()[0]
+def nth_largest(rows: DataFrame, key: str, count: int) -> tuple[float, int]:
+    """The ``count``-th largest key, and how many of the rows that have it are among the ``count`` largest.
+
+    Rows are counted at and between quantiles, again and again in the interval that holds the place
+    wanted, until that is one key.  ``count`` is from 1 to the number of rows.
+    """
+    while True:
+        probes = sorted(set(rows.agg(F.percentile_approx(key, [k / PROBES for k in range(PROBES + 1)], 100 * PROBES)).first()[0]))
+        ordered = F.array(*map(F.lit, probes))
+        # odd numbers are the probes themselves, even ones the keys between them
+        place = F.size(F.filter(ordered, lambda probe: probe <= F.col(key))) + F.size(F.filter(ordered, lambda probe: probe < F.col(key)))
+        for found in rows.groupBy(place.alias("place")).count().orderBy(F.desc("place")).collect():
+            if count <= found["count"]:
+                break
+            count -= found["count"]
+        below, at_probe = divmod(found["place"], 2)
+        if at_probe:
+            return probes[below], count
+        if below:
+            rows = rows.filter(F.col(key) > probes[below - 1])
+        if below < len(probes):
+            rows = rows.filter(F.col(key) < probes[below])
 
 
 def resampled(docs: DataFrame, target: DataFrame, share: float, seed: int = 5) -> DataFrame:
@@ -81,6 +94,8 @@ def resampled(docs: DataFrame, target: DataFrame, share: float, seed: int = 5) -
 
     ``target`` has the texts to resemble.  ``share`` of all documents are drawn.  A text without words
     (or null) weighs as much under both models, so its log weight is 0, and it is never drawn.
+    Rows that repeat an id (or have none) share their noise.  Where equal keys meet the last places,
+    as many rows are drawn as there are places.
     """
     ratios = log_ratios(target, docs)
 
@@ -89,10 +104,15 @@ def resampled(docs: DataFrame, target: DataFrame, share: float, seed: int = 5) -
         return pd.Series([float(ratios[own].sum()) if len(own := features(text).astype(np.int64)) else None for text in texts], dtype="float64")
 
     weighed = docs.select("doc_id", log_weight("text").alias("log_weight"))
-    keyed = materialize(weighed.withColumn("sample_key", F.col("log_weight") + gumbel(F.col("doc_id"), seed)))
-    total = keyed.count()
-    least = largest(keyed.filter("sample_key IS NOT NULL"), "sample_key", round(share * total), keyed.filter("sample_key IS NOT NULL").count())
-    return keyed.select("doc_id", F.coalesce("log_weight", F.lit(0.0)).alias("log_weight"), "sample_key", F.coalesce(F.col("sample_key") >= least, F.lit(False)).alias("kept"))
+    keyed = materialize(weighed.withColumn("sample_key", F.col("log_weight") + gumbel(F.col("doc_id"), seed)).withColumn("row", F.monotonically_increasing_id()))
+    total, with_words = keyed.agg(F.count("*"), F.count("sample_key")).first()
+    wanted = min(round(share * total), with_words)
+    kept = F.lit(False)
+    if wanted > 0:
+        least, places = nth_largest(keyed.filter("sample_key IS NOT NULL"), "sample_key", wanted)
+        last, _ = nth_largest(keyed.filter(F.col("sample_key") == least), "row", places)
+        kept = F.coalesce((F.col("sample_key") > least) | ((F.col("sample_key") == least) & (F.col("row") >= last)), F.lit(False))
+    return keyed.select("doc_id", F.coalesce("log_weight", F.lit(0.0)).alias("log_weight"), "sample_key", kept.alias("kept"))
 
 
 def quality_resampling(spark: SparkSession, root: str, target_rows: int = TARGET_ROWS) -> DataFrame:
