@@ -3,7 +3,8 @@
 A corpus has about as many word windows as words.  A row for each would cost far
 more than the hash in it, so hashes travel in packed rows: one for each slice of
 texts and part of the hash range.  What documents of one slice share is settled
-there and sent on once, so a passage in a third of all documents makes few entries.
+there and sent on once, so a passage in a third of all documents makes few entries;
+what is settled travels by its document.
 """
 
 from __future__ import annotations
@@ -36,6 +37,11 @@ def part_of(hashes: np.ndarray, count: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) % np.uint64(count)).astype(np.int32)
 
 
+def part_of_document(ids: np.ndarray, count: int) -> np.ndarray:
+    """The part that what was found for each document goes to."""
+    return part_of(mixed(ids.astype(np.uint64)), count)
+
+
 def group_starts(*columns: np.ndarray) -> np.ndarray:
     """Where a new group of equal values begins, in columns that are ordered by them."""
     if not len(columns[0]):
@@ -107,7 +113,7 @@ def matched(packed: DataFrame, count: int, kind: str, settled: Callable[[np.ndar
             found.append(match(np.concatenate(part), np.concatenate(docs), b"".join(hashes), np.concatenate(places)))
         if found:
             docs, values = map(np.concatenate, zip(*found))
-            yield packed_rows(part_of(mixed(docs.astype(np.uint64)), count), docs, values.astype(kind))
+            yield packed_rows(part_of_document(docs, count), docs, values.astype(kind))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [(docs, np.frombuffer(values, kind)) for _, _, docs, values, _ in unpacked(batches)]

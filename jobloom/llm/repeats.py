@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm.exchange import PACKED, for_each, group_starts, matched, packed_rows, part_count, part_of
+from jobloom.llm.exchange import PACKED, for_each, group_starts, matched, packed_rows, part_count, part_of, part_of_document
 from jobloom.llm.tables import read
 from jobloom.llm.words import covered, text_slices, window_hashes, word_hashes
 
@@ -64,7 +64,7 @@ def anchors(docs: DataFrame, count: int, window: int = WINDOW) -> DataFrame:
             yield packed_rows(part_of(own[first], count), ids[first], keys(own[first]) | indexed.astype(np.uint32))
             if shared.any():
                 here = for_each(first, shared, len(own))
-                yield packed_rows(part_of(own[here], count), ids[here], keys(own[here]), settled=True)
+                yield packed_rows(part_of_document(ids[here], count), ids[here], keys(own[here]), settled=True)
 
     def match(part: np.ndarray, ids: np.ndarray, packed: bytes, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         own = np.frombuffer(packed, "<u4")
@@ -106,7 +106,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             part = part_of(a, count)
             yield packed_rows(part[~later], ids[~later], np.column_stack([a.view("<u4").reshape(-1, 2), (b >> np.uint64(32)).astype("<u4")])[~later], place[~later])
             if later.any():
-                yield packed_rows(part[later], ids[later], np.zeros((later.sum(), 0)), place[later], settled=True)
+                yield packed_rows(part_of_document(ids[later], count), ids[later], np.zeros((later.sum(), 0)), place[later], settled=True)
 
     def match(_: np.ndarray, ids: np.ndarray, packed: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         own = np.frombuffer(packed, "<u4").reshape(-1, 3)

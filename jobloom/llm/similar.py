@@ -4,12 +4,14 @@ A document is the set of its 5-word shingles, and two documents link when they
 share at least 80 % of the shingles that either has.  Such sets also share some of their
 smallest hashes: at least m of the first n - ceil(0.8 n) + m (the prefix of n shingles).
 
-As linked documents share m prefix shingles, each can do without its m - 1 most
-frequent ones: the rarest that they share remains.  That leaves out passages found in
+As linked documents share m prefix shingles, each can do without some of its most
+frequent ones: the rarest that they share remain.  That leaves out passages found in
 many documents.  Documents are partitioned by the most frequent shingle that remains,
 so near-copies mostly fall into the same group.  The token-group matrix says which
-groups hold each shingle.  A document opens only the groups that hold one of its own
-and have documents of a fitting size, and is compared exactly there.
+groups hold each shingle, in documents of which sizes.  Linked documents still have
+some of the remaining shingles in common, so the shingles that a document shares with
+a group's union bound what it shares with any member.  It opens only the groups where
+these are enough, and is compared exactly there.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm.exchange import PACKED, for_each, group_starts, matched, packed_rows, part_count, part_of
+from jobloom.llm.exchange import PACKED, for_each, group_starts, matched, packed_rows, part_count, part_of, part_of_document
 from jobloom.llm.tables import read
 from jobloom.llm.words import mixed, text_slices, window_hashes, word_hashes
 from jobloom.operators.components import connected
@@ -31,6 +33,8 @@ from jobloom.session import materialize
 SHINGLE = 5
 #: Documents link when 100 * shared >= PERCENT * (shingles of either).
 PERCENT = 80
+#: Shingles that linked documents have in common after the frequent ones are left out.  Smaller sets link with equal ones only.
+OVERLAP = 4
 #: Most documents of a group that one task compares with as many others, and about as many shingles as they may have.
 BLOCK_ROWS, BLOCK_SHINGLES = 4096, 1_000_000
 #: Where the numbers of rows without an id begin, beyond all ids.
@@ -49,9 +53,9 @@ def needed(size: int, percent: int = PERCENT) -> int:
     return -(-percent * size // 100)
 
 
-def least_shared(size: int | Column) -> int | Column:
+def least_shared(size: int) -> int:
     """How many prefix shingles a set of this size shares with any linked one that is not smaller."""
-    return 1 + (F.floor(size / 10).cast("int") if isinstance(size, Column) else size // 10)
+    return OVERLAP + size // 10
 
 
 def document_key() -> Column:
@@ -89,7 +93,7 @@ def shared_prefixes(docs: DataFrame) -> DataFrame:
             yield packed_rows(part_of(own[first], count), ids[first], own[first])
             if shared.any():
                 here = for_each(first, shared, len(own))
-                yield packed_rows(part_of(own[here], count), ids[here], own[here], settled=True)
+                yield packed_rows(part_of_document(ids[here], count), ids[here], own[here], settled=True)
 
     def match(_: np.ndarray, ids: np.ndarray, packed: bytes, __: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         own = np.frombuffer(packed, "<u8")
@@ -164,12 +168,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     shared = materialize(shared_prefixes(docs).join(firsts, "doc_id").select("doc_id", "n_shingles", F.explode("tokens").alias("token")))
     frequent = shared.groupBy("token").count().filter("count > 1")
     ordered = shared.join(frequent, "token").groupBy("doc_id", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("count", "token")), asc=False).alias("tokens"))
-    spare = least_shared(F.ceil(F.col("n_shingles") * PERCENT / 100))
-    rare = ordered.select("doc_id", "n_shingles", F.slice("tokens.token", spare, F.size("tokens")).alias("tokens")).filter(F.size("tokens") > 0)
+    # the smallest linked set shares OVERLAP prefix shingles more than are left out here
+    spare = F.floor(F.ceil(F.col("n_shingles") * PERCENT / 100) / 10).cast("int")
+    rare = ordered.select("doc_id", "n_shingles", F.slice("tokens.token", spare + 1, F.size("tokens")).alias("tokens")).filter(F.size("tokens") >= OVERLAP)
     tokens = materialize(rare.select("doc_id", "n_shingles", F.get("tokens", F.lit(0)).alias("group"), F.explode("tokens").alias("token")))
     matrix = tokens.groupBy("token", "group").agg(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
     fits = (F.col("largest") * 100 >= F.col("n_shingles") * PERCENT) & (F.col("smallest") * PERCENT <= F.col("n_shingles") * 100)
-    opened = materialize(tokens.drop("group").join(matrix, "token").filter(fits).select("doc_id", "n_shingles", "group").distinct())
+    overlaps = tokens.drop("group").join(matrix, "token").filter(fits).groupBy("doc_id", "n_shingles", "group").agg(F.count("*").alias("overlap"))
+    opened = materialize(overlaps.filter(F.col("overlap") >= OVERLAP).drop("overlap"))
 
     enough = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
     blocks = opened.groupBy("group").agg(enough.alias("blocks"), F.count("*").alias("rows")).filter("rows > 1")
