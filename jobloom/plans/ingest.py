@@ -133,7 +133,7 @@ class Batch:
     @cached_property
     def company_targets(self) -> DataFrame:
         """Every valid profile with the company row that it updates."""
-        return materialize(merge.company_targets(self.stored(T.COMPANIES), self.good_profiles))
+        return materialize(merge.company_targets(self.stored(T.COMPANIES), self.good_profiles, self.run_ts))
 
     @cached_property
     def company_upsert(self) -> DataFrame:
@@ -145,6 +145,15 @@ class Batch:
                          (prof["_city"] == place["city"]), "left").drop(place["province"]).drop(place["city"])
         return materialize(merge.upsert_companies(self.stored(T.COMPANIES), prof, self.run_ts))
 
+    def named_companies(self, records: DataFrame, companies: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The company of each name that ``records`` without a profile have, and
+        ``companies`` with a row for each new name."""
+        names = records.where(F.col("target_id").isNull()).withColumn("name", F.col("company_name"))
+        base_urls = self.sites.select(F.col("id").alias("source_id"), "base_url")
+        if self.run_starts is None:
+            return merge.name_only_companies(companies, names, base_urls, self.run_ts)
+        return merge.replayed_companies(self.stored(T.COMPANIES), self.company_targets, companies, names, base_urls, self.run_ts)
+
     @cached_property
     def resolved(self) -> DataFrame:
         """Each record with its ``company_id`` (or a rejection reason).
@@ -161,12 +170,9 @@ class Batch:
             *RUN_KEY, F.col("url").alias("raw_company_url"), "target_id", "ambiguous")
         recs = (recs.join(prof.drop("source_id", "website_company_id", "name"), [*RUN_KEY, "raw_company_url"], "left")
                 .join(targets, [*RUN_KEY, "raw_company_url"], "left"))
-        after_profiles = self.company_upsert.drop("created")
-        names = recs.where(F.col("target_id").isNull()).select("source_id", F.col("company_name").alias("name"))
-        mapping, _ = merge.name_only_companies(after_profiles, names, self.sites.select(
-            F.col("id").alias("source_id"), "base_url"), self.run_ts)
+        mapping, _ = self.named_companies(recs, self.company_upsert.drop("created"))
         mapping = mapping.withColumnRenamed("name", "company_name").withColumnRenamed("ambiguous", "_name_ambiguous")
-        recs = recs.join(mapping, ["source_id", "company_name"], "left")
+        recs = recs.join(mapping, [name for name in mapping.columns if name in recs.columns], "left")
         use_profile = F.col("target_id").isNotNull() & ~F.coalesce(F.col("ambiguous"), F.lit(False))
         company_id = F.when(use_profile, F.col("target_id")).when(
             ~F.coalesce(F.col("_name_ambiguous"), F.lit(False)), F.col("company_id"))
@@ -179,14 +185,10 @@ class Batch:
     @cached_property
     def companies(self) -> DataFrame:
         """Companies after profile upserts and new name-only rows."""
-        after_profiles = self.company_upsert
         recs = self.resolved
         if self.company_checks:
             recs = recs.where(F.col("company_error").isNull())
-        names = recs.where(F.col("target_id").isNull()).select("source_id", F.col("company_name").alias("name"))
-        _, companies = merge.name_only_companies(after_profiles, names, self.sites.select(
-            F.col("id").alias("source_id"), "base_url"), self.run_ts)
-        return companies
+        return self.named_companies(recs, self.company_upsert)[1]
 
     # --- jobs and skills -------------------------------------------------------------
 
@@ -428,9 +430,8 @@ def apply_runs(data: Data, include_extra: bool, run_ts: dt.datetime, out_root: s
 
     With ``replay`` the runs count as applied one after another in start
     order: where two runs carry a record for the same row, the later-starting
-    run's record wins, and a job keeps the skills of the last run that named
-    some.  One difference to ingesting run by run remains: a job that names a
-    company by a name it has lost since gets a company of that name.
+    run's record wins, a job keeps the skills of the last run that named some,
+    and a company's name leads to the company that had it at that time.
     """
     run = Run(data, keep=True)
     starts = materialize(run_start_times(data)) if replay else None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from jobloom.functions.keys import stable_id
 from jobloom.operators import companies, components, merge
 
 JOBS = "source_code string, run_id string, position long, raw_company_url string, company_name string"
@@ -78,7 +79,7 @@ def test_a_chain_of_ids_and_names_is_one_row(spark):
     rows = [("s", "r", f"u{k}", own, name, at + dt.timedelta(days=k)) for k, (own, name) in enumerate([("A", "N1"), ("A", "N2"), ("B", "N2"), ("C", "N3"), (None, "N1"), ("D", "N4")])]
     profiles = spark.createDataFrame(rows, "source_id string, run_id string, url string, website_company_id string, name string, fetched_at timestamp")
     stored = spark.createDataFrame([("kept", "s", "C", "old name")], "id string, source_id string, website_company_id string, name string")
-    target = {r.url: r.target_id for r in merge.company_targets(stored, profiles).collect()}
+    target = {r.url: r.target_id for r in merge.company_targets(stored, profiles, dt.datetime(2026, 3, 1)).collect()}
     assert target["u0"] == target["u1"] == target["u2"] == target["u4"] != target["u5"] and target["u3"] == "kept"
     assert len(set(target.values())) == 3
 
@@ -87,3 +88,11 @@ def test_components_of_text_ids(spark):
     links = spark.createDataFrame([("d", "c"), ("b", "c"), ("a", "b"), ("x", "y")], "a string, b string")
     assert {r.id: r.component for r in components.connected(links).collect()} == {"b": "a", "c": "a", "d": "a", "y": "x"}
     assert {tuple(r) for r in components.branching(links).collect()} == {("d", "c"), ("b", "c")}
+
+
+def test_a_new_company_never_gets_the_id_of_a_renamed_one(spark):
+    names = spark.createDataFrame([("s1", "Acme"), ("s1", "Beta")], "source_id string, name string")
+    usual = {r.name: r.id for r in names.select("name", stable_id("company", "source_id", "name").alias("id")).collect()}
+    stored = spark.createDataFrame([(usual["Acme"], "s1", "Apex", "9")], "id string, source_id string, name string, website_company_id string")
+    got = {r.name: r.new_id for r in merge.with_new_id(names, "name", stored, dt.datetime(2026, 3, 1)).collect()}
+    assert got["Beta"] == usual["Beta"] and got["Acme"] not in usual.values()

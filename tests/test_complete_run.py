@@ -58,14 +58,18 @@ def archive(spark, data_root, tmp_path_factory):
         page("run-2", "job", "/jobs/1/x", job("Senior engineer", "Acme", "/companies/9/acme", ["SQL", "Java"]), 1),
         page("run-2", "company", "/companies/9/acme", company(9, "Acme", "1380"), 2),
     ]
-    source = f"{data_root}/sf0.01"
+    write_archive(spark, f"{data_root}/sf0.01", root, pages)
+    return root
+
+
+def write_archive(spark, source, root, pages):
+    """All tables under ``root``, typed like those of ``source``: the pages, one site, and no other rows."""
     for name in (T.PAGES, T.FETCHES, *T.STORED_TABLES):
         schema = spark.read.parquet(T.table_path(source, name)).schema
         rows = pages if name == T.PAGES else []
         if name == T.SITES:
             rows = [("s1", "site", "Site", BASE, True, True, ["a"], START, START)]
         spark.createDataFrame(rows, schema).write.parquet(T.table_path(root, name))
-    return root
 
 
 @pytest.fixture(scope="module")
@@ -182,3 +186,27 @@ def test_retired_site_leaves_no_references(spark, data_root, tmp_path_factory):
         before = spark.read.parquet(T.table_path(root, name)).count()
         assert df.count() == before - gone.where(F.col("table_name") == name).count(), name
         assert set(df.columns) == set(spark.read.parquet(T.table_path(root, name)).columns)
+
+
+def test_replay_finds_companies_by_the_names_they_had(spark, data_root, tmp_path_factory):
+    """Company 9 is called Acme in the first run and Apex from the second on.  Jobs 2 and 4 give only
+    the name Acme: job 2 while company 9 has it, job 4 when it has not.  Job 3 names Beta before company 7 is described."""
+    root, out = str(tmp_path_factory.mktemp("renamed")), str(tmp_path_factory.mktemp("replayed"))
+    write_archive(spark, f"{data_root}/sf0.01", root, [
+        page("run-1", "listing", "/jobs/keyword/a?page=1", listing(1, 2, 3), 0, "a", 1),
+        page("run-1", "job", "/jobs/1/x", job("Engineer", "Acme", "/companies/9/acme"), 1),
+        page("run-1", "job", "/jobs/2/x", job("Driver", "Acme"), 2),
+        page("run-1", "job", "/jobs/3/x", job("Cook", "Beta"), 3),
+        page("run-1", "company", "/companies/9/acme", company(9, "Acme", "1380"), 4),
+        page("run-2", "listing", "/jobs/keyword/a?page=1", listing(1, 4, 5), 0, "a", 1),
+        page("run-2", "job", "/jobs/1/x", job("Engineer", "Apex", "/companies/9/acme"), 1),
+        page("run-2", "job", "/jobs/4/x", job("Painter", "Acme"), 2),
+        page("run-2", "job", "/jobs/5/x", job("Baker", "Beta", "/companies/7/beta"), 3),
+        page("run-2", "company", "/companies/9/acme", company(9, "Apex", "1380"), 4),
+        page("run-2", "company", "/companies/7/beta", company(7, "Beta", "1390"), 5),
+    ])
+    ingest.rebuild_from_archive(spark, root, out_root=out).collect()
+    companies = {r.id: (r.name, r.website_company_id) for r in spark.read.parquet(f"{out}/{T.COMPANIES}").collect()}
+    assert sorted(companies.values(), key=repr) == [("Acme", None), ("Apex", "9"), ("Beta", "7")]
+    found = {r.website_job_id: companies[r.company_id] for r in spark.read.parquet(f"{out}/{T.JOBS}").collect()}
+    assert found == {"1": ("Apex", "9"), "2": ("Apex", "9"), "3": ("Beta", "7"), "4": ("Acme", None), "5": ("Beta", "7")}
