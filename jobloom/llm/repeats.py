@@ -3,7 +3,7 @@
 A passage is a window of 13 words.  Every document is indexed by its
 non-overlapping blocks of 7 words, and every rolling window of 7 words probes the
 index.  Any 13 words of a document hold one of its blocks whole, so each repeated
-passage makes a hit.  Around the hits, passages are compared by 96-bit
+passage makes a hit.  Around the hits, passages are compared by 80-bit
 fingerprints, and repeated passages that overlap join to maximal repeats.
 """
 
@@ -104,13 +104,13 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             first = group_starts(a, b)
             later = ids > for_each(first, np.minimum.reduceat(ids, first), len(a))
             part = part_of(a, count)
-            yield packed_rows(part[~later], ids[~later], np.column_stack([a.view("<u4").reshape(-1, 2), (b >> np.uint64(32)).astype("<u4")])[~later], place[~later])
+            yield packed_rows(part[~later], ids[~later], np.column_stack([a.view("<u2").reshape(-1, 4), (b >> np.uint64(48)).astype("<u2")])[~later], place[~later])
             if later.any():
                 yield packed_rows(part_of_document(ids[later], count), ids[later], np.zeros((later.sum(), 0)), place[later], settled=True)
 
     def match(_: np.ndarray, ids: np.ndarray, packed: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        own = np.frombuffer(packed, "<u4").reshape(-1, 3)
-        a, b = np.ascontiguousarray(own[:, :2]).view("<u8")[:, 0], own[:, 2]
+        own = np.frombuffer(packed, "<u2").reshape(-1, 5)
+        a, b = np.ascontiguousarray(own[:, :4]).view("<u8")[:, 0], own[:, 4]
         order = np.lexsort((b, a))
         ids, place, first = ids[order], places[order], group_starts(a[order], b[order])
         later = ids > for_each(first, np.minimum.reduceat(ids, first), len(ids))
@@ -153,7 +153,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     # other columns travel under numbers, so that none has the name of one that is added here
     names = {name: name if name in ("doc_id", "text") else str(k) for k, name in enumerate(docs.columns)}
-    docs = docs.select(*(F.col(f"`{name}`").alias(own) for name, own in names.items()))
+    # without an alias where the name stays, or Spark takes the texts of the two joins for different ones and exchanges both
+    docs = docs.select(*(F.col(f"`{name}`") if name == own else F.col(f"`{name}`").alias(own) for name, own in names.items()))
     known, unknown = docs.filter("doc_id IS NOT NULL"), docs.filter("doc_id IS NULL").withColumn("_found", F.lit(None).cast("binary"))
     found = repeated_windows(known, window)
     joined = known.join(found, "doc_id", "left").select(*docs.columns, "_found").unionByName(unknown)
