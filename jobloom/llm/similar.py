@@ -10,8 +10,9 @@ many documents.  Documents are partitioned by the most frequent shingle that rem
 so near-copies mostly fall into the same group.  The token-group matrix says which
 groups hold each shingle, in documents of which sizes.  Linked documents still have
 some of the remaining shingles in common, so the shingles that a document shares with
-a group's union bound what it shares with any member.  It opens only the groups where
-these are enough, and is compared exactly there.
+a group's union bound what it shares with any member.  It opens only its own group and
+those behind it where these are enough, and is compared exactly there: of two linked
+documents, one opens the group of the other.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ PERCENT = 80
 OVERLAP = 4
 #: Most documents of a group that one task compares with as many others, and about as many shingles as they may have.
 BLOCK_ROWS, BLOCK_SHINGLES = 4096, 1_000_000
+#: Bits that tell which texts are sent on to be compared: 4 MB, for any number of documents.
+SLOTS = 1 << 25
 #: Where the numbers of rows without an id begin, beyond all ids.
 UNNAMED = 1 << 62
 
@@ -150,6 +153,19 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT)
     return ids[order][linked], ids[order][root[linked]]
 
 
+def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose id is not in ``wanted``, so that few texts are exchanged to join the two.
+
+    Ids share bits: a document of another id may stay, one that is wanted always does.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) + 1
+    bits = wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    present = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
+    return docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "bucket").filter(present).select(docs.columns)
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """Each document's group of near-copies: doc_id, n_shingles, component_id.
 
@@ -174,7 +190,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     tokens = materialize(rare.select("doc_id", "n_shingles", F.get("tokens", F.lit(0)).alias("group"), F.explode("tokens").alias("token")))
     matrix = tokens.groupBy("token", "group").agg(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
     fits = (F.col("largest") * 100 >= F.col("n_shingles") * PERCENT) & (F.col("smallest") * PERCENT <= F.col("n_shingles") * 100)
-    overlaps = tokens.drop("group").join(matrix, "token").filter(fits).groupBy("doc_id", "n_shingles", "group").agg(F.count("*").alias("overlap"))
+    # of two linked documents, the one whose group comes first opens the other's
+    behind = F.col("group") >= F.col("home")
+    overlaps = tokens.withColumnRenamed("group", "home").join(matrix, "token").filter(fits & behind).groupBy("doc_id", "n_shingles", "group").agg(F.count("*").alias("overlap"))
     opened = materialize(overlaps.filter(F.col("overlap") >= OVERLAP).drop("overlap"))
 
     enough = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
@@ -192,7 +210,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
         a, b = tile_links(rows["doc_id"].to_numpy(), [np.frombuffer(own, np.uint64) for own in rows["shingles"]])
         return pd.DataFrame({"a": a, "b": b})
 
-    sets = docs.join(wanted, "doc_id").select("doc_id", "tiles", packed_set.asNondeterministic()("text").alias("shingles"))
+    wanted = materialize(wanted)
+    sets = among(docs, wanted).join(wanted, "doc_id").select("doc_id", "tiles", packed_set.asNondeterministic()("text").alias("shingles"))
     links = sets.select("doc_id", "shingles", F.explode("tiles").alias("tile")).groupBy("tile").applyInPandas(compare, "a long, b long")
     groups = connected(links)
 
