@@ -63,12 +63,12 @@ def packed_rows(part: np.ndarray, docs: np.ndarray, hashes: np.ndarray, places:
     """One row for each part that has entries, in the order of documents and places."""
     places = np.zeros(len(docs), "<u4") if places is None else places.astype("<u4")
     order = np.lexsort((places, docs, part))
-    docs, hashes, places = docs[order].astype("<i8"), hashes[order], places[order]
-    own, starts = np.unique(part[order], return_index=True)
+    part, docs, hashes, places = part[order], docs[order].astype("<i8", copy=False), hashes[order], places[order]
+    starts = group_starts(part)
     cuts = list(zip(starts.tolist(), np.r_[starts[1:], len(order)].tolist()))
     columns = [
-        pa.array(own, pa.int32()),
-        pa.array([settled] * len(own), pa.bool_()),
+        pa.array(part[starts], pa.int32()),
+        pa.array([settled] * len(starts), pa.bool_()),
         pa.array([differences(docs[a:b]) for a, b in cuts], pa.binary()),
         pa.array([hashes[a:b].tobytes() for a, b in cuts], pa.binary()),
         pa.array([differences(places[a:b]) if places[a:b].any() else b"" for a, b in cuts], pa.binary()),
@@ -85,13 +85,23 @@ def by_document(docs: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(own, pa.int64()), packed], names=["doc_id", "_found"])
 
 
-def matched(packed: DataFrame, count: int, kind: str, settled: Callable[[np.ndarray, np.ndarray], np.ndarray], match: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def matched(
+    packed: DataFrame,
+    count: int,
+    kind: str,
+    settled: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    match: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    rows: Callable[[np.ndarray, np.ndarray], pa.RecordBatch] = by_document,
+    schema: str = "doc_id long, _found binary",
+) -> DataFrame:
     """Bring the entries of each of ``count`` parts together and return what was found for each document.
 
     ``match(part, docs, hashes, places)`` gets all entries of a task and returns the documents and values
     (of type ``kind``) of those that match; ``settled(hashes, places)`` gives the values of entries settled
-    before.  Hashes come as bytes.  What was found travels back in packed rows too, and becomes one row for
-    each document: ``doc_id`` and ``_found``, its values as bytes.
+    before.  Hashes come as bytes.  What was found travels back in packed rows too, and ``rows(docs, values)``
+    makes one row of ``schema`` for each document: by default ``doc_id`` and ``_found``, its values as bytes.
+    Another form is made here and not by a function on ``_found``, which would keep a second Python worker
+    busy in every task.
     """
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -118,7 +128,7 @@ def matched(packed: DataFrame, count: int, kind: str, settled: Callable[[np.ndar
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [(docs, np.frombuffer(values, kind)) for _, _, docs, values, _ in unpacked(batches)]
         if found:
-            yield by_document(*map(np.concatenate, zip(*found)))
+            yield rows(*map(np.concatenate, zip(*found)))
 
     back = packed.repartitionById(count, "part").mapInArrow(run, PACKED)
-    return back.repartitionById(count, "part").mapInArrow(collect, "doc_id long, _found binary")
+    return back.repartitionById(count, "part").mapInArrow(collect, schema)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ END_ID = 1
 WINDOW_TOKENS = 1_000_000
 #: Cost of a token by itself, and of each pair of tokens in one document.
 LINEAR, QUADRATIC = 1.0, 1.0 / CAPACITY
+#: Text encoded at a time; its chunks, as strings, take some ten times its bytes.
+ENCODED_BYTES = 1 << 20
 #: Encoded chunks of text a Python worker remembers before it starts anew.
 REMEMBERED = 2_000_000
 
@@ -52,7 +55,7 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids, as little-endian 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split) - self.known.keys()
+        new = set(filterfalse(self.known.__contains__, set().union(*split)))
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set().union(*split)
@@ -133,7 +136,7 @@ def packed(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(SparkFiles.get(name))
         window, tokens, sequence = [], 0, TaskContext.get().partitionId() << 40
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=ENCODED_BYTES):
             encoded = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 window.append((doc_id, ids + end))

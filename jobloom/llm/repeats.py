@@ -23,15 +23,21 @@ from jobloom.llm.tables import read
 from jobloom.llm.words import covered, text_slices, window_hashes, word_hashes
 
 WINDOW = 13
+#: Text whose words are held as objects at a time; they take some ten times its bytes.
+SPLIT_BYTES = 256 << 10
 SPACE = re.compile(r"([\x20\x09-\x0D]+)")
 
 
 def hashed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of every word of a batch: its hash, its row, and its place in the text."""
-    split = [text.encode("utf-8", "replace").split() if text else [] for text in batch.column("text").to_pylist()]
-    sizes = np.array([len(own) for own in split], np.int64)
-    row = np.repeat(np.arange(len(split)), sizes)
-    return word_hashes([word for own in split for word in own]), row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    hashes, sizes = [], []
+    for piece in text_slices(iter([batch]), limit=SPLIT_BYTES):
+        split = [text.encode("utf-8", "replace").split() if text else [] for text in piece.column("text").to_pylist()]
+        hashes.append(word_hashes([word for own in split for word in own]))
+        sizes += map(len, split)
+    sizes = np.array(sizes, np.int64)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    return np.concatenate(hashes), row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 def whole_windows(row: np.ndarray, size: int) -> np.ndarray:

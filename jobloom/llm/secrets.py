@@ -13,6 +13,7 @@ import random
 import re
 import string
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -244,14 +245,13 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network:
     return train(x[sure], y[sure], plain=plain[sure])
 
 
-def secret_spans(network: Network | None):
-    """A column function from a text to all its spans (code points, end exclusive).
+def span_finder(network: Network | None) -> Callable[[pd.Series], pd.Series]:
+    """A function from texts to all their spans (code points, end exclusive).
 
     A null text has none.  The network scores every candidate.  It adds those that no rule covers
     whole; a rule's span has the highest score of the candidates in it, or 1 if there are none.
     """
 
-    @F.pandas_udf(SPANS)
     def scan(texts: pd.Series) -> pd.Series:
         out, seen = [], []
 
@@ -281,26 +281,40 @@ def secret_spans(network: Network | None):
             score()
         return pd.Series([sorted(spans, key=lambda s: (s["start"], KINDS.index(s["kind"]))) for spans in out], dtype=object)
 
-    return scan.asNondeterministic()
+    return scan
+
+
+def secret_spans(network: Network | None):
+    """A column function from a text to the spans that :func:`span_finder` finds."""
+    find = span_finder(network)
+
+    @F.pandas_udf(SPANS)
+    def spans(texts: pd.Series) -> pd.Series:
+        return find(texts)
+
+    return spans.asNondeterministic()
 
 
 def redact(docs: DataFrame, network: Network | None, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every found span of ``text`` replaced by ``mark`` (a null text stays null)."""
-    spans = secret_spans(network)
+    """``docs`` with every found span of ``text`` replaced by ``mark`` (a null text stays null).
+
+    One function finds and replaces the spans, so each task needs one Python worker.
+    """
+    find = span_finder(network)
 
     @F.pandas_udf("string")
-    def without(texts: pd.Series, found: pd.Series) -> pd.Series:
+    def without(texts: pd.Series) -> pd.Series:
         out = []
-        for text, own in zip(texts, found):
+        for text, own in zip(texts, find(texts)):
             at, parts = 0, []
-            for span in own if text is not None and own is not None else []:
+            for span in own if text is not None else []:
                 if span["start"] >= at:
                     parts += [text[at : span["start"]], mark]
                 at = max(at, span["end"])
             out.append(text if not parts else "".join(parts) + text[at:])
         return pd.Series(out, dtype=object)
 
-    return docs.withColumn("text", without("text", spans("text")))
+    return docs.withColumn("text", without.asNondeterministic()("text"))
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -78,6 +78,17 @@ def summaries(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "known", summary("text").alias("s")).select("doc_id", "known", "s.*")
 
 
+def distinct_tokens(docs: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+    """One row for each document, with its distinct shingles."""
+    order = np.lexsort((found, docs))
+    docs, found = docs[order], found[order]
+    first = group_starts(docs, found)
+    docs, found = docs[first], found[first]
+    starts = group_starts(docs)
+    tokens = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(docs)], pa.int32()), pa.array(found.view("<i8"), pa.int64()))
+    return pa.record_batch([pa.array(docs[starts], pa.int64()), tokens], names=["doc_id", "tokens"])
+
+
 def shared_prefixes(docs: DataFrame) -> DataFrame:
     """For each document, the prefix shingles that another document's prefix has too."""
     count = part_count(docs)
@@ -106,13 +117,7 @@ def shared_prefixes(docs: DataFrame) -> DataFrame:
         return ids[order][shared], own[order][shared]
 
     packed = docs.select("doc_id", "text").mapInArrow(run, PACKED)
-    found = matched(packed, count, "<u8", lambda hashes, _: np.frombuffer(hashes, "<u8"), match)
-
-    @F.pandas_udf("array<long>")
-    def unpacked(column: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(np.frombuffer(own, "<i8")) for own in column], dtype=object)
-
-    return found.select("doc_id", unpacked.asNondeterministic()("_found").alias("tokens"))
+    return matched(packed, count, "<u8", lambda hashes, _: np.frombuffer(hashes, "<u8"), match, distinct_tokens, "doc_id long, tokens array<long>")
 
 
 def tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
